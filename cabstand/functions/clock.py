@@ -4,7 +4,7 @@
 zone, which moves times that lie in a daylight-saving gap. Subtraction and intervals don't.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 HOURS_PER_WEEK = 168
 
+# The first and last moment whose time key fits 32 signed bits.
+EARLIEST_KEYED = datetime(1901, 12, 13, 20, 45, 51, 500_000)
+LATEST_KEYED = datetime(2038, 1, 19, 3, 14, 7, 499_999)
+
 
 def wall_clock(moment: date) -> Column:
     """A date or naive datetime as a zoneless timestamp literal."""
@@ -51,6 +55,11 @@ def time_key(moment: Column) -> Column:
     return F.bround(seconds_between(_epoch(), moment)).cast("bigint")
 
 
+def has_time_key(moment: Column) -> Column:
+    """Whether a time's key fits 32 signed bits. Much cheaper than computing the key."""
+    return moment.between(wall_clock(EARLIEST_KEYED), wall_clock(LATEST_KEYED))
+
+
 def key_date(key: Column) -> Column:
     """The calendar date of a time key that fits 32 bits."""
     return F.date_from_unix_date(F.floor(key / SECONDS_PER_DAY).cast("int"))

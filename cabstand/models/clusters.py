@@ -53,13 +53,13 @@ def cluster_zones(
 ) -> DataFrame:
     """Each zone's `cluster_id` and `distance` from the cluster's mean profile, which is stored."""
     zones = materialize(daily_profiles(trips))
-    zone_count = zones.count()
-    if zone_count:
+    points = zones.groupBy("profile").count()
+    distinct = points.count()
+    if distinct > 1:
         # Starting points are drawn by position. Distinct profiles in a layout that depends only on
         # the data make them different from each other and the same in every run.
-        tasks = 1 + zone_count // PROFILES_PER_TASK
-        points = zones.groupBy("profile").count().repartition(tasks, "profile")
-        model = _best_fit(points.sortWithinPartitions("profile"), clusters, seed)
+        points = points.repartition(1 + distinct // PROFILES_PER_TASK, "profile")
+        model = _best_fit(points.sortWithinPartitions("profile"), min(clusters, distinct), seed)
         members = model.transform(_with_features(zones))
     else:
         members = zones.withColumn("cluster_id", F.lit(0))

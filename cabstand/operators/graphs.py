@@ -26,27 +26,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     `tolerance` of the probability.
     """
     leaving = F.sum("weight").over(Window.partitionBy("source"))
-    moves = materialize(edges.withColumn("chance", damping * F.col("weight") / leaving))
-    ends = moves.selectExpr("stack(2, source, chance, target, 0D)")
-    nodes = ends.toDF("node", "chance").groupBy("node").agg(F.sum("chance").alias("follows"))
-    state = materialize(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)}))
-    score = F.col("score")
+    followed = edges.select("source", "target", (damping * F.col("weight") / leaving).alias("chance"))
+    nodes = (
+        edges.selectExpr(f"stack(2, source, 1 - {damping}D, target, 1D) AS (source, jumps)")
+        .groupBy("source")
+        .agg(F.min("jumps").alias("jumps"))
+    )
+    # Each node also has a move to itself with no chance. It keeps the node in every step's result
+    # and carries `jumps`, the node's probability of jumping, so a step is just one join and one sum.
+    stays = nodes.withColumns({"target": F.col("source"), "chance": F.lit(0.0)})
+    moves = broadcast_if_small(materialize(followed.unionByName(stays, allowMissingColumns=True)))
+    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     while True:
-        total, jump, moved = state.agg(
-            F.sum(score),
-            F.avg(score * (1 - F.col("follows"))),
-            F.sum(F.abs(score - F.col("previous"))),
-        ).first()
+        figures = ("sum(score)", "avg(score * jumps)", "sum(abs(score - previous))")
+        total, arrives_by_jump, moved = state.selectExpr(*figures).first()
         if total is None or moved <= tolerance * total:
-            return state.select("node", (score / F.lit(total)).alias("score"))
-        jumps = state.withColumns({"previous": score, "score": F.lit(jump)})
+            return state.select("source", F.col("score") / F.lit(total)).toDF("node", "score")
+        state = state.withColumn("previous", F.col("score"))
         for _ in range(STEPS_PER_PASS):
-            followed = state.join(broadcast_if_small(moves), F.col("node") == F.col("source"))
-            arrivals = followed.selectExpr("target AS node", "score * chance AS score")
             state = (
-                arrivals.unionByName(jumps, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("follows", "score", "previous")])
+                state.drop("jumps")
+                .join(moves, "source")
+                .groupBy(F.col("target").alias("source"))
+                .agg(
+                    (F.expr("sum(score * chance)") + arrives_by_jump).alias("score"),
+                    F.expr("max(jumps) AS jumps"),
+                    F.expr("max(previous) FILTER (WHERE jumps IS NOT NULL) AS previous"),
+                )
             )
         state = materialize(state)
 
@@ -86,10 +92,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     # One integer, cost * scale + hops, orders paths by cost and then by hops.
     scale = nodes_of(edges).count() + 1
-    steps = edges.select("source", "target", (F.col("cost") * scale + 1).alias("length"))
-    onward = broadcast_if_small(steps.toDF("target", "next", "step"))
-    paths = steps.withColumn("improved", F.lit(True))
+    length = (F.col("cost") * scale + 1).alias("length")
+    paths = edges.where("source <> target").select("source", "target", length, F.expr("true improved"))
     while not paths.where("improved").isEmpty():
+        # An edge that a detour has beaten can't be part of any best path.
+        unbeaten = paths.where(f"length % {scale} = 1").drop("improved")
+        onward = broadcast_if_small(unbeaten.toDF("target", "next", "step"))
         extended = (
             paths.where("improved")
             .join(onward, "target")

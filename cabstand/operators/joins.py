@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cabstand.sources.filesystem import materialize
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+# Up to this size on disk a table is taken for small without counting it.
+TINY_BYTES = 256 * 1024
+# Beyond it, a broadcast needs both bounds: a few megabytes of Parquet can hold millions of keys.
+BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_ROWS = 1_000_000
+# Up to this many keys are tested with an IN list instead of a join.
+LISTED_KEYS = 500
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -15,64 +21,60 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows may be sent to every executor."""
-    return size_in_bytes(rows) <= BROADCAST_LIMIT_BYTES
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be sent to every executor."""
+    size = size_in_bytes(table)
+    return size <= TINY_BYTES or (size <= BROADCAST_BYTES and table.count() <= BROADCAST_ROWS)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is within the limit, else leave it to a shuffle join."""
-    return F.broadcast(table) if is_small(table) else table
+    """Mark a stored table for broadcast if it is small, else for a sort-merge join, which spills."""
+    return table.hint("broadcast" if is_small(table) else "merge")
+
+
+def _measurable(derived: DataFrame) -> DataFrame:
+    return derived if size_in_bytes(derived) <= TINY_BYTES else materialize(derived)
 
 
 def lookup_side(derived: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation or filter for use as the lookup side of a join.
 
-    If it comes from large input it is written out and measured. A small result is then broadcast,
-    and the other side isn't shuffled at all. A large one enters the shuffle join as a plain scan,
-    which matters: adaptive execution splits a hot key only if no aggregation feeds the join.
+    It is written out and measured. A small result is then broadcast, and the other side isn't
+    shuffled at all. A large one enters the shuffle join as a plain scan, which matters: adaptive
+    execution splits a hot key only if no aggregation feeds the join.
     """
-    return F.broadcast(derived) if is_small(derived) else broadcast_if_small(materialize(derived))
-
-
-def key_set(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of a column, named `key` and ready for the functions below."""
-    return lookup_side(rows.select(F.col(column).alias("key")).where("key IS NOT NULL").distinct())
-
-
-def flag_members(rows: DataFrame, keys: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """Add, per (flag, column) entry, whether the column's value is in a `key_set`. Never null."""
-    for flag, column in flags.items():
-        matched = rows.join(keys.toDF(flag), F.col(column) == F.col(flag), "left")
-        rows = matched.withColumn(flag, F.isnotnull(flag))
-    return rows
+    return broadcast_if_small(_measurable(derived))
 
 
-def keep_members(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose column holds a value of a `key_set`."""
-    return rows.join(keys.toDF("_member"), F.col(column) == F.col("_member"), "left_semi")
+class KeySet:
+    """The distinct non-null values of an integer column, for testing other columns against.
 
-
-def drop_members(rows: DataFrame, keys: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows in which none of the columns holds a value of a `key_set`."""
-    for column in columns:
-        rows = rows.join(keys.toDF("_member"), F.col(column) == F.col("_member"), "left_anti")
-    return rows
-
-
-def absent_keys(wanted: DataFrame, held: DataFrame) -> DataFrame:
-    """The non-null values of one single-column frame that another lacks: `key`, `occurrences`.
-
-    One aggregation over both inputs replaces a distinct and an anti-join. It sorts nothing, and
-    repeats on either side collapse before the shuffle, so no key can be hot.
+    Depending on their number the test is an IN list, a broadcast join or a shuffle join. Null is
+    never a member, and repeated values never multiply the tested rows.
     """
-    tagged = wanted.toDF("key").withColumn("held", F.lit(False)).unionByName(
-        held.toDF("key").withColumn("held", F.lit(True))
-    )
-    return (
-        tagged.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.bool_or("held").alias("held"), F.count("*").alias("occurrences"))
-        .where(~F.col("held"))
-        .drop("held")
-    )
+
+    def __init__(self, rows: DataFrame, column: str):
+        keys = _measurable(rows.where(F.isnotnull(column)).select(column).distinct())
+        first = [key for (key,) in keys.take(LISTED_KEYS + 1)]
+        self._table = broadcast_if_small(keys) if len(first) > LISTED_KEYS else None
+        self._listed = ", ".join(f"{key:d}L" for key in sorted(first)) or "NULL"
+
+    def flag(self, rows: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+        """Add, for each (flag, column) entry, whether the column's value is a member."""
+        for flag, column in flags.items():
+            if self._table is None:
+                rows = rows.withColumn(flag, F.expr(f"(`{column}` IN ({self._listed})) IS TRUE"))
+            else:
+                matched = rows.join(self._table.toDF(flag), F.col(column) == F.col(flag), "left")
+                rows = matched.withColumn(flag, F.isnotnull(flag))
+        return rows
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose column holds a member."""
+        return self.flag(rows, {"_member": column}).where("_member").drop("_member")
+
+    def drop(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """The rows in which none of the columns holds a member."""
+        for column in columns:
+            rows = self.flag(rows, {"_member": column}).where("NOT _member").drop("_member")
+        return rows

@@ -10,8 +10,9 @@ from cabstand.functions import labels
 from cabstand.functions.clock import calendar_parts, time_key
 from cabstand.functions.conditions import any_of
 from cabstand.functions.numbers import fits_int32
+from cabstand.operators.bitmaps import absent_keys
 from cabstand.operators.frames import literal_table, named
-from cabstand.operators.joins import absent_keys, broadcast_if_small
+from cabstand.operators.joins import broadcast_if_small
 from cabstand.schemas import DROPOFF, MAX_LABEL_LENGTH, PAYMENT, PICKUP, STAR_SCHEMAS, ZONE_LABELS
 from cabstand.sources.tables import Table
 from cabstand.sources.text_files import read_zone_file
@@ -48,13 +49,13 @@ def trip_time_keys(trips: DataFrame) -> DataFrame:
 def merge_vendors(dimension: Table, trips: DataFrame) -> DataFrame:
     """Add the vendors of the trips. A null id adds nothing."""
     unseen = absent_keys(trips.select("vendorid"), dimension.read().select("id_vendor"))
-    return dimension.append(vendor_members(unseen.select("key")))
+    return dimension.append(vendor_members(unseen))
 
 
 def merge_times(dimension: Table, trips: DataFrame) -> DataFrame:
     """Add the trips' pickup and dropoff seconds. Calendar values are computed after the shuffle."""
     unseen = absent_keys(trip_time_keys(trips), dimension.read().select("id_time"))
-    return dimension.append(time_members(unseen.select("key")))
+    return dimension.append(time_members(unseen))
 
 
 def merge_zones(dimension: Table, lookup: DataFrame) -> DataFrame:

@@ -35,9 +35,15 @@ class Lake:
         """Load newly landed files into the warehouse."""
         return warehouse.load_warehouse(self.landing.path, self.warehouse)
 
-    def load_star(self, zone_lookup: DataFrame) -> list[str]:
+    def load_star(self, zone_lookup: DataFrame, strict: bool = False) -> list[str]:
         """Load new warehouse files into the star schema."""
-        return star.load_star(self.star, self.warehouse.read(), zone_lookup)
+        return star.load_star(self.star, self.warehouse.read(), zone_lookup, strict=strict)
+
+    def reissue(self, source: DataFrame, zone_lookup: DataFrame, file_name: str) -> None:
+        """Take a new edition of one file through landing, warehouse and star."""
+        landing.land_file(source, self.landing, file_name)
+        warehouse.load_warehouse(self.landing.path, self.warehouse, reload=[file_name])
+        star.load_star(self.star, self.warehouse.read([file_name]), zone_lookup, reload=True)
 
     def check(self) -> DataFrame:
         """Run and store the quality checks. A failed check is logged and blocks nothing."""

@@ -5,6 +5,7 @@ were read from, because a replacement never touches the files it replaces.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +14,24 @@ from cabstand.errors import ConstraintViolation
 from cabstand.functions.clock import calendar_agrees, calendar_parts
 from cabstand.functions.conditions import holds
 from cabstand.functions.numbers import fits_int32
+from cabstand.operators.bitmaps import absent_keys
+from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import named
-from cabstand.operators.joins import (
-    absent_keys,
-    broadcast_if_small,
-    drop_members,
-    flag_members,
-    keep_members,
-    key_set,
-)
+from cabstand.operators.joins import KeySet
 from cabstand.plans.dimensions import time_members
-from cabstand.quality.integrity import fact_time_keys
-from cabstand.schemas import DIMENSION_KEYS, FACT, FOREIGN_KEYS, PAYMENT, TIME, VENDOR, ZONE, Star
+from cabstand.schemas import DIMENSION_KEYS, FACT, PAYMENT, TIME, VENDOR, ZONE, Star, roles_of
 from cabstand.sources.filesystem import materialize
 from cabstand.sources.star_store import StarStore
-from cabstand.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 CASCADING = (VENDOR, TIME, ZONE)
 
 
-def _removed_members(star: Star, requests: DataFrame, dimension: str) -> DataFrame:
-    """The key set of requested members that the dimension holds."""
+def _removed_members(star: Star, requests: DataFrame, dimension: str) -> KeySet:
+    """The requested members that the dimension holds."""
     key = DIMENSION_KEYS[dimension]
-    return key_set(keep_members(star[dimension].select(key), key_set(requests, key), key), key)
+    return KeySet(KeySet(requests, key).keep(star[dimension], key), key)
 
 
 def cascade_delete(star: Star, requests: DataFrame, target: StarStore) -> None:
@@ -46,12 +40,11 @@ def cascade_delete(star: Star, requests: DataFrame, target: StarStore) -> None:
     A request for a key that its dimension lacks removes nothing. The facts are written first, so a
     stop leaves no orphans and a rerun still finds the members to remove.
     """
+    members = map_together(target.spark, partial(_removed_members, star, requests), CASCADING)
     facts, dimensions = star[FACT], {}
-    for name in CASCADING:
-        removed = _removed_members(star, requests, name)
-        roles = [key for key, dimension in FOREIGN_KEYS.items() if dimension == name]
-        facts = drop_members(facts, removed, roles)
-        dimensions[name] = drop_members(star[name], removed, [DIMENSION_KEYS[name]])
+    for name, removed in zip(CASCADING, members):
+        facts = removed.drop(facts, roles_of(name))
+        dimensions[name] = removed.drop(star[name], [DIMENSION_KEYS[name]])
     target.replace({FACT: facts})
     target.replace(dimensions)
 
@@ -66,22 +59,23 @@ def set_null_delete(
     """
     key = DIMENSION_KEYS[PAYMENT]
     removed = _removed_members(star, requests, PAYMENT)
-    facts = flag_members(star[FACT], removed, {"cleared": key})
+    facts = removed.flag(star[FACT], {"cleared": key})
     facts = facts.withColumn(key, F.when(~F.col("cleared"), F.col(key)))
     cleared, lacking = facts.agg(F.count_if("cleared"), F.count_if(F.isnull(key))).first()
     if cleared and not allow_null:
         raise ConstraintViolation("removal of payment types", {"facts_using_them": cleared})
     target.replace({FACT: facts})
-    target.replace({PAYMENT: drop_members(star[PAYMENT], removed, [key])})
+    target.replace({PAYMENT: removed.drop(star[PAYMENT], [key])})
     if lacking:
         log.warning("%d facts now lack a payment type, %d through this removal", lacking, cleared)
     return facts
 
 
-def repair_times(times: DataFrame, repaired: Table, set_aside: Table) -> DataFrame:
+def repair_times(times: DataFrame, target: StarStore) -> DataFrame:
     """Write one true row per valid key, set the other rows aside, and return the keys that changed.
 
-    Rows are judged before the shuffle, which therefore carries only a key and two counts.
+    `invalid_times` shows the rows of the last repair that found any. Rows are judged before the
+    shuffle, which therefore carries only a key and two counts.
     """
     key = F.col("id_time")
     per_key = materialize(
@@ -89,15 +83,17 @@ def repair_times(times: DataFrame, repaired: Table, set_aside: Table) -> DataFra
         .groupBy(key)
         .agg(F.count("*").alias("stored_rows"), F.count_if(~calendar_agrees()).alias("wrong_rows"))
     )
-    set_aside.replace(times.where(~holds(fits_int32(key))))
-    repaired.replace(time_members(per_key.select(key)))
+    invalid = times.where(~holds(fits_int32(key)))
+    if not invalid.isEmpty():
+        target.invalid_times.replace(invalid)
+    target.replace({TIME: time_members(per_key.select(key))})
     changed = per_key.where("stored_rows > 1 OR wrong_rows > 0")
     return changed.select(key, *named(calendar_parts(key)), "stored_rows", "wrong_rows")
 
 
-def prune_times(times: DataFrame, facts: DataFrame, pruned: Table) -> DataFrame:
+def prune_times(times: DataFrame, facts: DataFrame, target: StarStore) -> DataFrame:
     """Write the time rows that some fact uses; return `rows_removed` per unused `id_time`."""
-    unused = materialize(absent_keys(times.select("id_time"), fact_time_keys(facts)))
-    keyed = times.where("id_time IS NOT NULL")
-    pruned.replace(drop_members(keyed, broadcast_if_small(unused.select("key")), ["id_time"]))
-    return unused.toDF("id_time", "rows_removed")
+    used = facts.select(F.explode(F.array(roles_of(TIME))))
+    unused = KeySet(absent_keys(times.select("id_time"), used), "key")
+    target.replace({TIME: unused.drop(times.where("id_time IS NOT NULL"), ["id_time"])})
+    return unused.keep(times, "id_time").groupBy("id_time").agg(F.count("*").alias("rows_removed"))

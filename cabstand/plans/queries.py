@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cabstand.errors import ConstraintViolation, RefusedInput
 from cabstand.functions.numbers import money_sum
 from cabstand.operators.frames import literal_table, source_files, union_all
+from cabstand.operators.joins import KeySet
 from cabstand.plans import csv_conversion, dimensions, facts, landing, maintenance, star, warehouse
 from cabstand.plans.end_to_end import Lake
 from cabstand.reports.browse import row_counts
@@ -68,7 +69,7 @@ def _star_copy(spark: SparkSession, data_dir: str, *names: str) -> StarStore:
 
 
 def _screened(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
-    return facts.screen(trips, dimensions.zone_members(read_zone_lookup(spark, data_dir)))
+    return facts.screen(trips, KeySet(read_zone_lookup(spark, data_dir), "locationid"))
 
 
 def _with_additions(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -132,6 +133,12 @@ def csv_trips_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_conversion.convert_delivery(lines, scratch_folder(spark, "converted"))
 
 
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the CSV conversion sets aside, and why, for sending back to the supplier."""
+    _, rejected = csv_conversion.split_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    return rejected
+
+
 def warehouse_database_append(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -283,12 +290,10 @@ def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repaired time dimension and list the keys that were wrong or repeated."""
-    target, times = _new_star(spark), read_table(spark, data_dir, TIME)
-    set_aside = Table(spark, f"{target.path}/invalid_times")
-    return maintenance.repair_times(times, target.dimensions[TIME], set_aside)
+    return maintenance.repair_times(read_table(spark, data_dir, TIME), _new_star(spark))
 
 
 def time_dimension_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time dimension without the seconds that no fact uses, and list those."""
     tables = read_star(spark, data_dir, [FACT, TIME])
-    return maintenance.prune_times(tables[TIME], tables[FACT], _new_star(spark).dimensions[TIME])
+    return maintenance.prune_times(tables[TIME], tables[FACT], _new_star(spark))

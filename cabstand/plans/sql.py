@@ -105,6 +105,13 @@ SELECT source_file, line_no, {", ".join(map(_csv_field, TRIP_KEYS + AMOUNTS))}
 FROM parts JOIN headers USING (source_file)
 WHERE line_no <> 1 AND len(fields) = len(names)"""
 
+REJECTED_CSV_LINES = """
+SELECT body.*, if(header.line_no IS NULL, 'no_header', 'field_count') AS reason
+FROM (FROM trip_csv_lines WHERE line_no <> 1) body
+LEFT JOIN (FROM trip_csv_lines WHERE line_no = 1) header ON header.source_file = body.source_file
+WHERE len(string_split(body.line_text, ','))
+    IS DISTINCT FROM len(string_split(header.line_text, ','))"""
+
 DATABASE_FILES = f"""
 SELECT source_file, count(*) AS row_count,
     count(*) FILTER {is_finite("total_amount")} AS total_count,

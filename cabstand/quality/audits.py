@@ -13,7 +13,7 @@ from cabstand.functions.filenames import file_month
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import of_files, source_files
-from cabstand.operators.joins import keep_members, lookup_side
+from cabstand.operators.joins import KeySet
 from cabstand.schemas import AMOUNTS, MONEY, PICKUP, SOURCE_FILE, TRIP_KEYS
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", *AMOUNTS)
@@ -27,9 +27,9 @@ def duplicates(trips: DataFrame) -> DataFrame:
     """
     values = [name for name in trips.columns if name != SOURCE_FILE]
     marked = trips.withColumn("fingerprint", F.xxhash64(*values))
-    repeated = marked.groupBy(F.col("fingerprint").alias("key")).count().where("count > 1")
+    repeated = KeySet(marked.groupBy("fingerprint").count().where("count > 1"), "fingerprint")
     return (
-        keep_members(marked, lookup_side(repeated.select("key")), "fingerprint")
+        repeated.keep(marked, "fingerprint")
         .groupBy(*values, SOURCE_FILE)
         .agg(F.count("*").alias("copies"))
         .groupBy(values)

@@ -7,7 +7,7 @@ from cabstand.functions.conditions import any_null
 from cabstand.functions.labels import is_standard_payment
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.frames import conform
-from cabstand.operators.joins import flag_members, key_set
+from cabstand.operators.joins import KeySet
 from cabstand.operators.repeats import repeat_rows
 from cabstand.schemas import DROPOFF, PICKUP, SOURCE_FILE, TEXT, TRIP_KEYS, struct
 from cabstand.sources.tables import SlicedTable
@@ -25,7 +25,7 @@ def with_verdicts(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     copies = trips.groupBy(trips.columns).agg(F.count("*").alias("copies"))
     numbered = repeat_rows(copies, "copies", number="copy_number")
     flags = {"pickup_zone_known": "pulocationid", "dropoff_zone_known": "dolocationid"}
-    looked_up = flag_members(numbered, key_set(zone_lookup, "locationid"), flags)
+    looked_up = KeySet(zone_lookup, "locationid").flag(numbered, flags)
     zones_known = F.col("pickup_zone_known") & F.col("dropoff_zone_known")
     verdict = (
         F.when(any_null(*TRIP_KEYS, "total_amount") | ~is_finite(F.col("total_amount")), "missing")

@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import time_key
+from cabstand.functions.clock import has_time_key
 from cabstand.functions.conditions import any_null, any_of, names_where
 from cabstand.functions.numbers import fits_int32, overflows_money
+from cabstand.operators.bitmaps import KeyBitmap
+from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import fan_out, literal_table, union_all
-from cabstand.operators.joins import absent_keys, flag_members, keep_members, key_set, lookup_side
+from cabstand.operators.joins import KeySet, is_small
 from cabstand.schemas import (
     AMOUNTS,
     DIMENSION_KEYS,
@@ -22,6 +24,7 @@ from cabstand.schemas import (
     ZONE,
     ZONE_LABELS,
     Star,
+    roles_of,
     struct,
 )
 
@@ -40,9 +43,9 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 
     Only the key column is shuffled in full. Whole rows are compared just for the repeated keys.
     """
-    counts = table.where(F.isnotnull(key)).groupBy(F.col(key).alias("key")).count()
+    repeated = KeySet(table.groupBy(F.col(key).alias("key")).count().where("count > 1"), "key")
     return (
-        keep_members(table, lookup_side(counts.where("count > 1").select("key")), key)
+        repeated.keep(table, key)
         .groupBy(table.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"))
@@ -52,10 +55,12 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 
 def repeated_dimension_keys(star: Star) -> DataFrame:
     """`repeated_keys` of all four dimensions, with the `table_name`."""
-    return union_all(
-        repeated_keys(star[name], key).select(F.lit(name).alias("table_name"), "*")
-        for name, key in DIMENSION_KEYS.items()
-    )
+
+    def find(name: str) -> DataFrame:
+        found = repeated_keys(star[name], DIMENSION_KEYS[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map_together(star[TIME].sparkSession, find, DIMENSION_KEYS))
 
 
 def null_keys(table: DataFrame, keys: Sequence[str] = tuple(FOREIGN_KEYS)) -> DataFrame:
@@ -64,33 +69,30 @@ def null_keys(table: DataFrame, keys: Sequence[str] = tuple(FOREIGN_KEYS)) -> Da
     return table.where(any_null(*keys)).withColumn("null_keys", lacking)
 
 
-def fact_time_keys(facts: DataFrame) -> DataFrame:
-    """The facts' time keys in both roles, with repeats, from one scan."""
-    return facts.select(F.explode(F.array("id_time_pickup", "id_time_dropoff")).alias("id_time"))
+class DimensionKeys:
+    """The keys of all four dimensions, prepared so that facts can be tested without a shuffle."""
 
+    def __init__(self, dimensions: Star):
+        def prepare(name: str) -> KeySet | KeyBitmap:
+            table, key = dimensions[name], DIMENSION_KEYS[name]
+            return KeySet(table, key) if is_small(table.select(key)) else KeyBitmap.of(table, key)
 
-def flag_orphans(facts: DataFrame, dimensions: Star) -> DataFrame:
-    """Add `<key>_orphan` for each foreign key: it isn't null, yet its dimension lacks it.
+        prepared = map_together(dimensions[TIME].sparkSession, prepare, DIMENSION_KEYS)
+        self._keys = dict(zip(DIMENSION_KEYS, prepared))
 
-    The time dimension is as large as the facts, so it is looked up the other way around. Keys alone
-    are shuffled to find the few that it lacks, and the facts are matched against those in place.
-    """
-    absent = absent_keys(fact_time_keys(facts), dimensions[TIME].select("id_time"))
-    for name, key in DIMENSION_KEYS.items():
-        flags = {f"{role}_orphan": role for role, target in FOREIGN_KEYS.items() if target == name}
-        if name == TIME:
-            facts = flag_members(facts, lookup_side(absent.select("key")), flags)
-        else:
+    def flag_orphans(self, facts: DataFrame) -> DataFrame:
+        """Add `<key>_orphan` for each foreign key: it isn't null, yet its dimension lacks it."""
+        for name, keys in self._keys.items():
+            flags = {f"{role}_orphan": role for role in roles_of(name)}
             unmatched = {flag: F.isnotnull(role) & ~F.col(flag) for flag, role in flags.items()}
-            facts = flag_members(facts, key_set(dimensions[name], key), flags)
-            facts = facts.withColumns(unmatched)
-    return facts
+            facts = keys.flag(facts, flags).withColumns(unmatched)
+        return facts
 
 
 def orphans(facts: DataFrame, dimensions: Star) -> DataFrame:
     """The facts with an orphaned key, with those keys' names in `orphan_keys`."""
     flags = {key: F.col(f"{key}_orphan") for key in FOREIGN_KEYS}
-    orphaned = flag_orphans(facts, dimensions).where(any_of(flags.values()))
+    orphaned = DimensionKeys(dimensions).flag_orphans(facts).where(any_of(flags.values()))
     return orphaned.select(*facts.columns, names_where(flags).alias("orphan_keys"))
 
 
@@ -102,7 +104,7 @@ def _too_large(table: DataFrame, column: str, rule: str) -> Column:
         return F.length(value) > MAX_LABEL_LENGTH
     if rule == "int32":
         is_time = table.schema[column].dataType == WALL_CLOCK
-        return ~fits_int32(time_key(value) if is_time else value)
+        return ~(has_time_key(value) if is_time else fits_int32(value))
     raise ValueError(f"unknown rule {rule!r} for column {column}")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cabstand.functions.labels import PAYMENT_METHODS
-from cabstand.operators.joins import flag_members, key_set
+from cabstand.operators.joins import KeySet
 from cabstand.quality.checks import (
     WARN,
     InRange,
@@ -105,5 +105,5 @@ MONTHLY_FILE_CHECKS = (
 def grade_files(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Run the monthly checks on each source file, all files in one scan."""
     flags = {"pickup_zone_known": "pulocationid", "dropoff_zone_known": "dolocationid"}
-    looked_up = flag_members(trips, key_set(zone_lookup, "locationid"), flags)
+    looked_up = KeySet(zone_lookup, "locationid").flag(trips, flags)
     return run_row_checks(looked_up, MONTHLY_FILE_CHECKS, per=[SOURCE_FILE])

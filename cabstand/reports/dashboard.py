@@ -15,7 +15,7 @@ from cabstand.schemas import TEXT, Star, struct
 from cabstand.sources.tables import Table
 
 TOP_ZONES = 10
-SIGNIFICANT_VENDOR_TRIPS = 200_000
+SIGNIFICANT_TRIPS = 200_000
 
 # The charted series and the column of the trip view that each one counts.
 SERIES = {
@@ -125,7 +125,7 @@ def weekday_counts(trips: DataFrame) -> DataFrame:
     return counts.select("weekday", labels.weekday_label(F.col("weekday")).alias("label"), "trip_count")
 
 
-def vendor_figures(view: DataFrame, threshold: int = SIGNIFICANT_VENDOR_TRIPS) -> DataFrame:
+def vendor_figures(view: DataFrame, threshold: int = SIGNIFICANT_TRIPS) -> DataFrame:
     """Trips and mean total per vendor name; `significant` vendors have `threshold` trips or more."""
     vendors = view.groupBy("vendor_name").agg(
         F.count("*").alias("trip_count"),
@@ -139,9 +139,9 @@ def vendor_figures(view: DataFrame, threshold: int = SIGNIFICANT_VENDOR_TRIPS) -
     )
 
 
-def significant_vendors(view: DataFrame, threshold: int = SIGNIFICANT_VENDOR_TRIPS) -> DataFrame:
-    """The trip chart's series, which shows only the significant vendors."""
-    return vendor_figures(view, threshold).where("significant").select("vendor_name", "trip_count")
+def significant_vendors(figures: DataFrame) -> DataFrame:
+    """The trip chart's series, which shows only the significant ones among `vendor_figures`."""
+    return figures.where("significant").select("vendor_name", "trip_count")
 
 
 def series_peaks(series: DataFrame) -> DataFrame:
@@ -167,6 +167,7 @@ class Dashboard:
         self.series = Table(spark, f"{path}/series")
         self.headline = Table(spark, f"{path}/headline")
         self.vendors = Table(spark, f"{path}/vendors")
+        self.vendor_chart = Table(spark, f"{path}/vendor_chart")
 
     def refresh(self, star: Star) -> DataFrame:
         """Join the star once, replace every figure from that snapshot and return the series."""
@@ -175,6 +176,12 @@ class Dashboard:
             self.spark,
             lambda: self.series.replace(chart_series(view)),
             lambda: self.headline.replace(headline_figures(view)),
-            lambda: self.vendors.replace(vendor_figures(view)),
+            lambda: self.refresh_vendors(view),
         )
         return series
+
+    def refresh_vendors(self, view: DataFrame, threshold: int = SIGNIFICANT_TRIPS) -> DataFrame:
+        """Replace the vendor figures and the trip chart drawn from them; return the figures."""
+        figures = self.vendors.replace(vendor_figures(view, threshold))
+        self.vendor_chart.replace(significant_vendors(figures))
+        return figures

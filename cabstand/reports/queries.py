@@ -40,8 +40,9 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and mean total per vendor, marking those large enough for the trip chart."""
-    return dashboard.vendor_figures(trip_view(spark, data_dir))
+    """Trips and mean total per vendor; the trip chart of the large ones is stored beside them."""
+    stored = dashboard.Dashboard(spark, scratch_folder(spark, "dashboard"))
+    return stored.refresh_vendors(trip_view(spark, data_dir))
 
 
 def zero_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def zero_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_view(spark, data_dir).where(dashboard.is_cancelled())
 
 
+def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the dashboard's eight charts, from a single pass over the trips."""
+    return dashboard.chart_series(trip_view(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the view and all figures for a dashboard, and give each series' size and peak."""
     stored = dashboard.Dashboard(spark, scratch_folder(spark, "dashboard"))

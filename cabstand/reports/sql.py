@@ -85,13 +85,16 @@ vendors AS (
 SELECT *, printf('%.2f', avg_amount) AS avg_text, vendor_name || ': ' || avg_text AS label
 FROM vendors"""
 
+DASHBOARD_SERIES = f"""
+SELECT series, ordinal, label, trip_count, place FROM ({TIME_TRENDS})
+UNION ALL SELECT zone_role || '_zone', NULL, name_zone, trip_count, place FROM ({TOP_ZONES})
+UNION ALL SELECT 'payment', NULL, payment_method, trip_count, place FROM ({PAYMENT_MIX})
+UNION ALL SELECT 'vendor', NULL, vendor_name, trip_count,
+    row_number() OVER (ORDER BY trip_count DESC, vendor_name)::INT
+FROM ({VENDOR_COMPARISON})"""
+
 SERIES_PEAKS = f"""
-WITH points AS (
-    SELECT series, trip_count AS n FROM ({TIME_TRENDS})
-    UNION ALL SELECT zone_role || '_zone', trip_count FROM ({TOP_ZONES})
-    UNION ALL SELECT 'payment', trip_count FROM ({PAYMENT_MIX})
-    UNION ALL SELECT 'vendor', trip_count FROM ({VENDOR_COMPARISON})
-)
+WITH points AS (SELECT series, trip_count AS n FROM ({DASHBOARD_SERIES}))
 SELECT series, count(n) AS group_count, coalesce(sum(n), 0)::BIGINT AS trip_count, max(n) AS peak
 FROM unnest(['month', 'week', 'day', 'hour', 'pickup_zone', 'dropoff_zone', 'payment', 'vendor'])
     AS charted(series)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import broadcast_if_small, is_small, size_in_bytes
+from cabstand.reports.time_join import PARTS, ROLES, TimeIndex, join_times
 from cabstand.schemas import FACT, PAYMENT, TIME, VENDOR, ZONE, Star
 
 TIME_PARTS = ("month", "week", "day", "hour")
@@ -15,39 +16,39 @@ VIEW_COLUMNS = (
     "total_amount",
     "payment_method",
 )
+# The time dimension stops growing at one row per second, and facts don't. From this ratio of their
+# sizes on, indexing the dimension is cheaper than shuffling the facts.
+INDEX_FROM_RATIO = 4
 
 
-def _with_calendar(facts: DataFrame, times: DataFrame) -> DataFrame:
-    # Both roles read the same columns, so Spark builds the dimension's exchange only once.
-    times = broadcast_if_small(times.select("id_time", "year", *TIME_PARTS))
-    for role in ("pickup", "dropoff"):
-        in_role = times.toDF(*[f"{name}_{role}" for name in times.columns])
-        facts = facts.join(in_role, f"id_time_{role}")
+def _with_calendar(facts: DataFrame, times: DataFrame, index: TimeIndex | None) -> DataFrame:
+    if index is None and size_in_bytes(facts) > INDEX_FROM_RATIO * size_in_bytes(times):
+        index = None if is_small(times) else TimeIndex(times)
+    joined = index.join(facts) if index else join_times(facts, times)
     parts = {part: F.coalesce(f"{part}_pickup", f"{part}_dropoff") for part in TIME_PARTS}
-    by_role = [f"{part}_{role}" for part in ("year", *TIME_PARTS) for role in ("pickup", "dropoff")]
-    return facts.withColumns({"year": F.col("year_pickup"), **parts}).drop(*by_role)
+    by_role = [f"{part}_{role}" for part in PARTS for role in ROLES]
+    return joined.withColumns({"year": F.col("year_pickup"), **parts}).drop(*by_role)
 
 
-def star_join(star: Star) -> DataFrame:
+def star_join(star: Star, time_index: TimeIndex | None = None) -> DataFrame:
     """Every fact with the labels and calendar values of its six keys.
 
     The joins are inner: a null or unmatched key drops the fact and a repeated dimension key
     multiplies it. `year` and `borough` are the pickup's; the other calendar values fall back to
     the dropoff's. Reports select what they need, and Spark reads no other column.
 
-    Only the time dimension grows with the trips. It is joined first, so that a shuffle carries
-    keys rather than labels.
+    Time is joined first, so that a shuffle carries keys rather than labels. Callers that join many
+    batches to the same dimensions pass a `time_index`.
     """
-    zones = star[ZONE]
+    origins = ("id_zone AS id_zone_pickup", "name_zone AS zone_pickup", "borough")
+    destinations = ("id_zone AS id_zone_dropoff", "name_zone AS zone_dropoff")
     labels = {
         "id_vendor": star[VENDOR].select("id_vendor", "vendor_name"),
         "id_payment_type": star[PAYMENT].select("id_payment_type", "payment_method"),
-        "id_zone_pickup": zones.selectExpr(
-            "id_zone AS id_zone_pickup", "name_zone AS zone_pickup", "borough"
-        ),
-        "id_zone_dropoff": zones.selectExpr("id_zone AS id_zone_dropoff", "name_zone AS zone_dropoff"),
+        "id_zone_pickup": star[ZONE].selectExpr(*origins),
+        "id_zone_dropoff": star[ZONE].selectExpr(*destinations),
     }
-    trips = _with_calendar(star[FACT], star[TIME])
+    trips = _with_calendar(star[FACT], star[TIME], time_index)
     for key, dimension in labels.items():
         trips = trips.join(broadcast_if_small(dimension), key)
     return trips

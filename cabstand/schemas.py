@@ -87,3 +87,8 @@ STAR_SCHEMAS = {
     PAYMENT: struct(id_payment_type=LONG, payment_method=TEXT),
     FACT: struct(**dict.fromkeys(FOREIGN_KEYS, LONG), **dict.fromkeys(AMOUNTS, MONEY)),
 }
+
+
+def roles_of(dimension: str) -> list[str]:
+    """The fact columns that refer to a dimension."""
+    return [key for key, target in FOREIGN_KEYS.items() if target == dimension]

@@ -4,9 +4,19 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.errors import MissingTables
 from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import conform
-from cabstand.schemas import DIMENSION_KEYS, FACT, SOURCE_FILE, STAR_SCHEMAS, TEXT, Star, struct
+from cabstand.schemas import (
+    DIMENSION_KEYS,
+    FACT,
+    SOURCE_FILE,
+    STAR_SCHEMAS,
+    TEXT,
+    TIME,
+    Star,
+    struct,
+)
 from cabstand.sources.tables import SlicedTable, Table
 
 STORED_FACT_SCHEMA = struct(STAR_SCHEMAS[FACT], source_file=TEXT)
@@ -23,6 +33,7 @@ class StarStore:
         }
         self.facts = SlicedTable(spark, f"{path}/{FACT}", STORED_FACT_SCHEMA)
         self.quarantine = SlicedTable(spark, f"{path}/quarantine")
+        self.invalid_times = Table(spark, f"{path}/invalid_times", STAR_SCHEMAS[TIME])
         self.tables = {**self.dimensions, FACT: self.facts}
 
     def create(self) -> None:
@@ -30,9 +41,15 @@ class StarStore:
         for table in self.tables.values():
             table.create()
 
+    def require_tables(self) -> None:
+        """Raise an error that names every table which doesn't exist."""
+        if missing := [name for name, table in self.tables.items() if not table.exists()]:
+            raise MissingTables(missing)
+
     def read(self) -> Star:
-        """The tables that exist, as they are now. Facts carry their `source_file`."""
-        return {name: table.read() for name, table in self.tables.items() if table.exists()}
+        """The five tables as they are now. Facts carry their `source_file`."""
+        self.require_tables()
+        return {name: table.read() for name, table in self.tables.items()}
 
     def read_facts(self) -> DataFrame:
         """The fact table with its 15 declared columns."""

@@ -10,7 +10,11 @@ from cabstand.sources.filesystem import absolute_path, materialize
 
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
-    """The publisher's zone CSV, text unchanged. A wrong header or a broken record is an error."""
+    """The publisher's zone CSV. A wrong header or a broken record is an error.
+
+    Text is unchanged, with one limit of Spark's parser: in a file whose lines end in CR LF, that
+    pair inside a quoted label reads as LF.
+    """
     return spark.read.csv(
         path,
         ZONE_LOOKUP_SCHEMA,

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import fan_out, literal_table
+from cabstand.operators.joins import is_small
 from cabstand.quality.checks import FAIL, PASS
-from cabstand.quality.integrity import flag_orphans
+from cabstand.quality.integrity import DimensionKeys
 from cabstand.reports.dashboard import (
     summed_takings,
     takings_by_vendor_and_payment,
     with_cancellation_rate,
 )
-from cabstand.reports.view import trip_view
-from cabstand.schemas import FACT, FOREIGN_KEYS, LONG, MONEY_TOTAL, TEXT, Star, struct
+from cabstand.reports.time_join import TimeIndex
+from cabstand.reports.view import star_join
+from cabstand.schemas import FACT, FOREIGN_KEYS, LONG, MONEY_TOTAL, TEXT, TIME, Star, struct
 from cabstand.sources.tables import SlicedTable, Table
 
 KEY_COUNTS = ("row_count", "missing_count", "orphan_count")
@@ -23,6 +25,7 @@ class LiveTakings:
 
     def __init__(self, spark: SparkSession, path: str, dimensions: Star):
         self.dimensions = dimensions
+        self.time_index = None if is_small(dimensions[TIME]) else TimeIndex(dimensions[TIME])
         groups = struct(vendor_name=TEXT, payment_method=TEXT)
         schema = struct(groups, trip_count=LONG, cancelled_count=LONG, revenue=MONEY_TOTAL)
         self.table = Table(spark, path, schema)
@@ -31,7 +34,8 @@ class LiveTakings:
         """Add a batch's takings to the stored ones, unless that has been done."""
         if self.table.has_load(tag):
             return
-        arrived = takings_by_vendor_and_payment(trip_view({**self.dimensions, FACT: facts}))
+        trips = star_join({**self.dimensions, FACT: facts}, self.time_index)
+        arrived = takings_by_vendor_and_payment(trips)
         groups = arrived.unionByName(self.table.read()).groupBy("vendor_name", "payment_method")
         self.table.replace(groups.agg(*summed_takings()), tag)
 
@@ -44,7 +48,7 @@ class KeyMonitor:
     """Missing and unknown foreign keys, counted and graded for every batch. It stops nothing."""
 
     def __init__(self, spark: SparkSession, path: str, dimensions: Star):
-        self.dimensions = dimensions
+        self.keys = DimensionKeys(dimensions)
         self.counts_schema = struct(column_name=TEXT, **dict.fromkeys(KEY_COUNTS, LONG))
         stored = struct(self.counts_schema, outcome=TEXT, batch=TEXT)
         self.batches = SlicedTable(spark, path, stored, key="batch")
@@ -60,7 +64,7 @@ class KeyMonitor:
             }
             for key in FOREIGN_KEYS
         ]
-        counts = flag_orphans(facts, self.dimensions).agg(fan_out(*per_key))
+        counts = self.keys.flag_orphans(facts).agg(fan_out(*per_key))
         self.batches.publish(_graded(counts).withColumn("batch", F.lit(tag)))
 
     def read(self) -> DataFrame:

@@ -1,13 +1,12 @@
 """Streams that keep the warehouse and the star schema current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.operators.concurrency import run_together
 from cabstand.plans import facts, star
-from cabstand.schemas import CORE_TRIP_SCHEMA, SOURCE_FILE
+from cabstand.schemas import CORE_TRIP_SCHEMA
 from cabstand.sources.star_store import StarStore
-from cabstand.streaming.runs import catch_up, read_arrivals
+from cabstand.streaming.runs import read_arrivals
 
 
 def ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str) -> int:
@@ -16,30 +15,39 @@ def ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str) -
     Spark's file sink records what each batch committed, and `spark.read.parquet(warehouse)` sees
     just that. Files are taken as they appear, so a reissued month belongs to the batch loader.
     """
-    name = F.coalesce(SOURCE_FILE, F.col("_metadata.file_name"))
-    trips = read_arrivals(spark, landing, CORE_TRIP_SCHEMA).withColumn(SOURCE_FILE, name)
+    trips = read_arrivals(spark, landing, CORE_TRIP_SCHEMA)
     writer = trips.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(warehouse, format="parquet")
     query.awaitTermination()
     return sum(progress.numInputRows for progress in query.recentProgress)
 
 
-def load_star_batch(store: StarStore, zone_lookup: DataFrame, trips: DataFrame, tag: str) -> None:
-    """Add a batch's vendors and seconds, then its facts and rejects as one slice each.
+class StarFeed:
+    """Loads batches of trips into a star. The same trips must not also be loaded by file.
 
-    A repeated batch finds its members present and replaces its own slices, so it doubles nothing.
+    Without a `zone_lookup`, the star must exist and its stored zones are the known ones.
     """
-    star.merge_observed_dimensions(store, trips)
-    screened = star.screen_for(store, trips, zone_lookup)
-    run_together(
-        store.spark,
-        lambda: store.quarantine.publish_as(facts.rejected(screened), tag),
-        lambda: store.facts.publish_as(facts.to_facts(facts.accepted(screened)), tag),
-    )
-
-
-def stream_star(trips: DataFrame, zone_lookup: DataFrame, store: StarStore, checkpoint: str) -> None:
-    """Load what a stream of trips has brought into a star that only this stream feeds."""
-    store.create()
-    star.merge_fixed_dimensions(store, zone_lookup)
-    catch_up(trips, checkpoint, lambda batch, tag: load_star_batch(store, zone_lookup, batch, tag))
+
+    def __init__(self, store: StarStore, zone_lookup: DataFrame | None = None):
+        if zone_lookup is not None:
+            star.prepare_star(store, zone_lookup)
+        store.require_tables()
+        self.store = store
+        self.known_codes = star.known_codes(store)
+
+    def absorb(self, trips: DataFrame, tag: str) -> None:
+        """Add a batch's vendors and seconds, then its facts and rejects as one slice each.
+
+        A repeated batch finds its members present and replaces its own slices, so nothing doubles.
+        """
+        star.merge_observed_dimensions(self.store, trips)
+        screened = facts.screen(trips, *self.known_codes)
+        run_together(
+            self.store.spark,
+            lambda: self.store.quarantine.publish_as(facts.rejected(screened), tag),
+            lambda: self.store.facts.publish_as(facts.to_facts(facts.accepted(screened)), tag),
+        )
+
+    def read(self) -> DataFrame:
+        """What the star holds so far: seconds and facts per calendar month."""
+        return star.monthly_coverage(self.store.read())

@@ -8,18 +8,27 @@ instead. Spark repeats a batch that was interrupted; the batch's tag makes that
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.schemas import SOURCE_FILE
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below a folder, however old they are."""
+    """A stream of the Parquet files that appear anywhere below a folder, however old they are.
+
+    If the schema has `source_file` and a file doesn't, the file's own name fills it.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     any_case = "*.[pP][aA][rR][qQ][uU][eE][tT]"
-    return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=any_case)
+    rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=any_case)
+    if SOURCE_FILE not in schema.names:
+        return rows
+    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, "_metadata.file_name"))
 
 
 def catch_up(stream: DataFrame, checkpoint: str, absorb: Callable[[DataFrame, str], None]) -> None:

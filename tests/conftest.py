@@ -31,6 +31,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The supplied tables at a size where rare events can be measured."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("awkward"))
@@ -41,7 +47,37 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, settings):
+    """Send small inputs down the paths that are meant for huge ones."""
+    for limit in ("TINY_BYTES", "BROADCAST_BYTES", "LISTED_KEYS"):
+        monkeypatch.setattr(f"cabstand.operators.joins.{limit}", 0)
+    monkeypatch.setattr("cabstand.operators.repeats.COPIES_PER_CHUNK", 2)
+    monkeypatch.setattr("cabstand.reports.view.INDEX_FROM_RATIO", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def awkward_dir_as_if_huge(awkward_dir, nothing_is_small) -> str:
+    return awkward_dir
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "awkward_dir_as_if_huge", "empty_dir"])
 def data_dir(request) -> str:
     """Each dataset folder in turn."""
     return request.getfixturevalue(request.param)

@@ -6,12 +6,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabstand.operators.frames import literal_table
 from cabstand.schemas import AMOUNTS, DROPOFF, PICKUP, TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA
 
 NOON = datetime(2024, 1, 10, 12)
+FAULT = "failure made up for the test"
 
 
 def monthly(month: str) -> str:
@@ -94,3 +97,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(rows: DataFrame, when: str = "true") -> DataFrame:
+    """The same rows, except that computing those that meet a condition fails the task."""
+    total = F.when(F.expr(when), F.raise_error(F.lit(FAULT))).otherwise(F.col("total_amount"))
+    return rows.withColumn("total_amount", total)
+
+
+def files_below(folder) -> dict[Path, int]:
+    """Every file and its modification time, to show that nothing was written or touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def write_parquet(path: Path, **columns: list | pa.Array) -> Path:
+    """A plain Parquet file, as a publisher would deliver it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+    return path
