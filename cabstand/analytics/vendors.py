@@ -77,8 +77,9 @@ def wait_gaps(trips: DataFrame, max_seconds: int = MAX_WAIT_SECONDS) -> DataFram
         instant = epoch_micros(F.col(moment))
         return {"zone_id": F.col(zone), "instant": instant, "is_pickup": F.lit(moment == PICKUP)}
 
+    both_ends = fan_out(event("pulocationid", PICKUP), event("dolocationid", DROPOFF))
     events = (
-        trips.select("vendorid", fan_out(event("pulocationid", PICKUP), event("dolocationid", DROPOFF)))
+        trips.select("vendorid", both_ends)
         .where(filled("vendorid", "zone_id", "instant"))
         .withColumn("dropoff", F.when(~F.col("is_pickup"), F.col("instant")))
     )

@@ -4,9 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from cabstand.analytics import queries as analytics_queries
 from cabstand.errors import RefusedInput
 from cabstand.functions.clock import wall_clock
 from cabstand.models import queries as model_queries
+from cabstand.operators.frames import literal_table
 from cabstand.plans import csv_conversion, dimensions, landing, maintenance, star, warehouse
 from cabstand.plans import queries as plan_queries
 from cabstand.plans.end_to_end import Lake
 from cabstand.quality import queries as quality_queries
 from cabstand.reports import browse
 from cabstand.reports import queries as report_queries
-from cabstand.schemas import CORE_TRIP_SCHEMA, FACT, SOURCE_FILE, STAR_SCHEMAS, TIME
+from cabstand.schemas import CORE_TRIP_SCHEMA, FACT, SOURCE_FILE, STAR_SCHEMAS, TEXT, TIME, struct
 from cabstand.session import build_session
 from cabstand.sources.database import Database
 from cabstand.sources.dataset import DECLARED_SCHEMAS
@@ -37,13 +39,20 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
 
-QUERY_MODULES = (plan_queries, quality_queries, report_queries, analytics_queries, model_queries)
-QUERIES = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    """The public functions that the modules define themselves, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(
+    [plan_queries, quality_queries, report_queries, analytics_queries, model_queries]
+)
 TRIP_STREAMS = {"demand": ZoneDemand, "spells": BusySpells}
 FACT_STREAMS = {"takings": LiveTakings, "keys": KeyMonitor}
 
@@ -128,7 +137,8 @@ def land_file(spark: SparkSession, args: Arguments) -> None:
 def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed files that the warehouse lacks."""
     lake = Lake(spark, args.lake)
-    report = warehouse.load_warehouse(args.store or lake.landing.path, lake.warehouse, args.tolerant)
+    store = args.store or lake.landing.path
+    report = warehouse.load_warehouse(store, lake.warehouse, args.tolerant)
     return warehouse.load_status(lake.warehouse, report)
 
 
@@ -205,6 +215,13 @@ def prune_times(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.prune_times(store.read()[TIME], store.facts.read(), store)
 
 
+@command("lake")
+def superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the replaced folders that a retention rule may remove."""
+    folders = [(folder,) for folder in Lake(spark, args.lake).superseded()]
+    return literal_table(spark, folders, struct(folder=TEXT))
+
+
 @command("lake", "url", "--properties")
 def export_warehouse(spark: SparkSession, args: Arguments) -> None:
     """Append the warehouse's trips to the table `warehouse` of a relational database."""
@@ -246,7 +263,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame | None:
         job, schema = TRIP_STREAMS[args.job](spark, result), CORE_TRIP_SCHEMA
     else:
         job, schema = StarFeed(store), CORE_TRIP_SCHEMA
-    catch_up(read_arrivals(spark, args.folder, schema, args.files_per_batch), checkpoint, job.absorb)
+    arrivals = read_arrivals(spark, args.folder, schema, args.files_per_batch)
+    catch_up(arrivals, checkpoint, job.absorb)
     return job.read()
 
 

@@ -18,9 +18,22 @@ PAYMENT_METHODS = {
 }
 CREDIT_CARD, NO_CHARGE, DISPUTE = 1, 3, 4
 
-# The dashboard's French abbreviations, from January and from Monday.
-MONTH_LABELS = ("Jan", "Fév", "Mar", "Avr", "Mai", "Juin", "Juil", "Aoû", "Sep", "Oct", "Nov", "Déc")
-WEEKDAY_LABELS = ("Lun", "Mar", "Mer", "Jeu", "Ven", "Sam", "Dim")
+# The dashboard's French abbreviations of months and weekdays.
+MONTH_LABELS = {
+    1: "Jan",
+    2: "Fév",
+    3: "Mar",
+    4: "Avr",
+    5: "Mai",
+    6: "Juin",
+    7: "Juil",
+    8: "Aoû",
+    9: "Sep",
+    10: "Oct",
+    11: "Nov",
+    12: "Déc",
+}
+WEEKDAY_LABELS = {1: "Lun", 2: "Mar", 3: "Mer", 4: "Jeu", 5: "Ven", 6: "Sam", 7: "Dim"}
 
 # What the zone file writes where it has no value.
 MISSING_TOKENS = ("", "N/A", "NA", "NaN", "NULL", "null")
@@ -43,12 +56,12 @@ def is_standard_payment(code: Column) -> Column:
 
 def month_label(month: Column) -> Column:
     """The label of months 1 to 12, else null."""
-    return _decode(month, dict(enumerate(MONTH_LABELS, start=1)))
+    return _decode(month, MONTH_LABELS)
 
 
 def weekday_label(weekday: Column) -> Column:
     """The label of weekdays 1 to 7, else null."""
-    return _decode(weekday, dict(enumerate(WEEKDAY_LABELS, start=1)))
+    return _decode(weekday, WEEKDAY_LABELS)
 
 
 def hour_label(hour: Column) -> Column:

@@ -71,9 +71,10 @@ def _score(measured: DataFrame, clouds: DataFrame) -> DataFrame:
     pulls = [sum(precision[3 * i + j] * offsets[j] for j in range(3)) for i in range(3)]
     surprises = [F.abs(pull) / F.sqrt(precision[4 * i]) for i, pull in enumerate(pulls)]
     greatest = F.greatest(*surprises)
+    oddest = [F.when(surprise == greatest, name) for surprise, name in zip(surprises, MEASURES)]
     findings = {
         "score": F.sqrt(F.abs(sum(pull * offset for pull, offset in zip(pulls, offsets)))),
-        "oddest": F.coalesce(*[F.when(s == greatest, name) for s, name in zip(surprises, MEASURES)]),
+        "oddest": F.coalesce(*oddest),
     }
     scored = measured.join(broadcast_if_small(clouds), "tariff", "left").withColumns(findings)
     return scored.select(*measured.columns, *findings)

@@ -60,8 +60,8 @@ def forecast_week(trips: DataFrame, store: ModelStore, start: date, cutoff: date
     grid = _weekly_grid(trips, start, cutoff).withColumns(
         {"hour": slot % 24, "part_of_day": F.floor(slot % 24 / 3), "weekend": slot >= 5 * 24}
     )
-    times_seen = F.ceil((hours - first_seen) / HOURS_PER_WEEK)
-    factors = store.parameters.replace(PICKUPS_PER_HOUR.fit(grid.withColumn("exposure", times_seen)))
+    history = grid.withColumn("exposure", F.ceil((hours - first_seen) / HOURS_PER_WEEK))
+    factors = store.parameters.replace(PICKUPS_PER_HOUR.fit(history))
     forecast = store.predictions.replace(
         PICKUPS_PER_HOUR.predict(factors, grid.withColumn("exposure", F.lit(1))).select(
             "pulocationid",

@@ -36,7 +36,7 @@ class Term:
         return " x ".join(self.columns)
 
     def apply(self, rows: DataFrame, factors: DataFrame) -> DataFrame:
-        """Multiply each row's `expected` by the factor of its level. Null is a level like others."""
+        """Multiply each row's `expected` by the factor of its level. Null is a level too."""
         levels = factors.select("factor", *[F.col(name).alias(f"_{name}") for name in self.columns])
         same_level = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.columns]
         return (
@@ -60,7 +60,8 @@ class RateModel:
         cells = materialize(rows.groupBy(columns).agg(*sums))
         observed, exposure = cells.agg(*sums).first()
         base = observed / exposure if observed else self.default_rate
-        tables = [literal_table(rows.sparkSession, [(BASE_TERM, base)], struct(term=TEXT, factor=DOUBLE))]
+        schema = struct(term=TEXT, factor=DOUBLE)
+        tables = [literal_table(rows.sparkSession, [(BASE_TERM, base)], schema)]
         cells = cells.withColumn("expected", F.col("exposure") * base)
         for term in self.terms:
             factor = (F.sum("observed") + term.prior) / (F.sum("expected") + term.prior)
@@ -70,7 +71,7 @@ class RateModel:
         return union_all(tables, fill_missing=True)
 
     def predict(self, factors: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add `expected`, finite and positive, to rows with the terms' columns and an `exposure`."""
+        """Add `expected`, finite and positive, to rows with the terms' columns and `exposure`."""
         base = factors.where(F.col("term") == BASE_TERM).select("factor").scalar()
         rows = rows.withColumn("expected", F.col("exposure") * base)
         for term in self.terms:

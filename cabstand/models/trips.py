@@ -47,8 +47,8 @@ class TripModel(ABC):
 
     def train(self, trips: DataFrame) -> None:
         """Fit the model to the usable trips and store it."""
-        rows = trips.where(self.usable()).withColumns({**self.features(), "observed": self.observed()})
-        self.store.parameters.replace(self.rates.fit(rows))
+        rows = trips.where(self.usable()).withColumns(self.features())
+        self.store.parameters.replace(self.rates.fit(rows.withColumn("observed", self.observed())))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with the stored model's `expected` value. No row is dropped or shuffled."""

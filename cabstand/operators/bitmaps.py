@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.conditions import holds
-from cabstand.operators.joins import lookup_side
+from cabstand.operators.joins import KeySet, is_small, lookup_side
 
 WORDS_PER_BLOCK = 16
 
@@ -75,3 +75,8 @@ class KeyBitmap:
                 .drop("_block", "_words")
             )
         return rows
+
+
+def members_of(table: DataFrame, column: str) -> KeySet | KeyBitmap:
+    """A column's values, ready for `flag`: as they are if the table is small, else as a bitmap."""
+    return KeySet(table, column) if is_small(table.select(column)) else KeyBitmap.of(table, column)

@@ -50,7 +50,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns and types. Names match in any case; absent columns are null."""
     stored = {name.lower(): name for name in rows.columns}
     values = {name: F.col(stored[name]) if name in stored else F.lit(None) for name in schema.names}
-    return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in schema])
+    return rows.select(named({f.name: values[f.name].cast(f.dataType) for f in schema}))
 
 
 def source_files(rows: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.sources.filesystem import materialize
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 10
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -18,22 +18,22 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The long-run probability, `score`, of each `node` under a random walk along weighted edges.
 
     With probability `damping` the walk follows an edge in proportion to its `weight`; otherwise,
     and always from a node without edges, it jumps to any node. It ends when a pass moves less than
     `tolerance` of the probability.
     """
-    leaving = F.sum("weight").over(Window.partitionBy("source"))
-    followed = edges.select("source", "target", (damping * F.col("weight") / leaving).alias("chance"))
+    chance = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
+    followed = edges.select("source", "target", chance.alias("chance"))
     nodes = (
         edges.selectExpr(f"stack(2, source, 1 - {damping}D, target, 1D) AS (source, jumps)")
         .groupBy("source")
         .agg(F.min("jumps").alias("jumps"))
     )
     # Each node also has a move to itself with no chance. It keeps the node in every step's result
-    # and carries `jumps`, the node's probability of jumping, so a step is just one join and one sum.
+    # and carries `jumps`, the node's probability of jumping, so a step is one join and one sum.
     stays = nodes.withColumns({"target": F.col("source"), "chance": F.lit(0.0)})
     moves = broadcast_if_small(materialize(followed.unionByName(stays, allowMissingColumns=True)))
     state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
@@ -93,7 +93,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     # One integer, cost * scale + hops, orders paths by cost and then by hops.
     scale = nodes_of(edges).count() + 1
     length = (F.col("cost") * scale + 1).alias("length")
-    paths = edges.where("source <> target").select("source", "target", length, F.expr("true improved"))
+    improved = F.lit(True).alias("improved")
+    paths = edges.where("source <> target").select("source", "target", length, improved)
     while not paths.where("improved").isEmpty():
         # An edge that a detour has beaten can't be part of any best path.
         unbeaten = paths.where(f"length % {scale} = 1").drop("improved")

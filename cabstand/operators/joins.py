@@ -28,7 +28,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small, else for a sort-merge join, which spills."""
+    """Mark a stored table for broadcast if it is small, else for a sort-merge join."""
     return table.hint("broadcast" if is_small(table) else "merge")
 
 

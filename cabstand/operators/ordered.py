@@ -68,7 +68,7 @@ def exact_percentiles(
     """
     part, ranged = [*keys, "_range"], with_range(rows.select(*keys, value), value)
     whole = Window.partitionBy(*keys)
-    ranks = {name: F.expr(f"(row_count * {share} + 99) DIV 100") for name, share in percents.items()}
+    ranks = {name: F.expr(f"(row_count * {p} + 99) DIV 100") for name, p in percents.items()}
     below, size = F.col("_below"), F.col("_size")
     deciding = (
         ranged.groupBy(part)

@@ -56,6 +56,12 @@ class Lake:
         """Takings per vendor and payment method from the stored star."""
         return takings_by_vendor_and_payment(trip_view(self.star.read()))
 
+    def superseded(self) -> list[str]:
+        """The folders that replacements have left behind and new readers no longer open."""
+        tables = [self.landing, self.warehouse, self.quality_report, *self.dashboard.tables()]
+        tables += [*self.star.tables.values(), self.star.quarantine, self.star.invalid_times]
+        return sorted(folder for table in tables for folder in table.superseded())
+
     def run(self, source: DataFrame, zone_lookup: DataFrame) -> DataFrame:
         """Run every stage. Stages skip finished work, so a restart gives the same result."""
         self.land(source)

@@ -14,7 +14,7 @@ from cabstand.errors import ConstraintViolation
 from cabstand.functions.clock import calendar_agrees, calendar_parts
 from cabstand.functions.conditions import holds
 from cabstand.functions.numbers import fits_int32
-from cabstand.operators.bitmaps import absent_keys
+from cabstand.operators.bitmaps import members_of
 from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import named
 from cabstand.operators.joins import KeySet
@@ -93,7 +93,7 @@ def repair_times(times: DataFrame, target: StarStore) -> DataFrame:
 
 def prune_times(times: DataFrame, facts: DataFrame, target: StarStore) -> DataFrame:
     """Write the time rows that some fact uses; return `rows_removed` per unused `id_time`."""
-    used = facts.select(F.explode(F.array(roles_of(TIME))))
-    unused = KeySet(absent_keys(times.select("id_time"), used), "key")
-    target.replace({TIME: unused.drop(times.where("id_time IS NOT NULL"), ["id_time"])})
-    return unused.keep(times, "id_time").groupBy("id_time").agg(F.count("*").alias("rows_removed"))
+    used = members_of(facts.select(F.explode(F.array(roles_of(TIME))).alias("key")), "key")
+    flagged = used.flag(times.where("id_time IS NOT NULL"), {"used": "id_time"})
+    target.replace({TIME: flagged.where("used")})
+    return flagged.where("NOT used").groupBy("id_time").agg(F.count("*").alias("rows_removed"))

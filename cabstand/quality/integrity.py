@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import has_time_key
 from cabstand.functions.conditions import any_null, any_of, names_where
 from cabstand.functions.numbers import fits_int32, overflows_money
-from cabstand.operators.bitmaps import KeyBitmap
+from cabstand.operators.bitmaps import members_of
 from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import fan_out, literal_table, union_all
-from cabstand.operators.joins import KeySet, is_small
+from cabstand.operators.joins import KeySet
 from cabstand.schemas import (
     AMOUNTS,
     DIMENSION_KEYS,
@@ -73,11 +73,11 @@ class DimensionKeys:
     """The keys of all four dimensions, prepared so that facts can be tested without a shuffle."""
 
     def __init__(self, dimensions: Star):
-        def prepare(name: str) -> KeySet | KeyBitmap:
-            table, key = dimensions[name], DIMENSION_KEYS[name]
-            return KeySet(table, key) if is_small(table.select(key)) else KeyBitmap.of(table, key)
-
-        prepared = map_together(dimensions[TIME].sparkSession, prepare, DIMENSION_KEYS)
+        prepared = map_together(
+            dimensions[TIME].sparkSession,
+            lambda name: members_of(dimensions[name], DIMENSION_KEYS[name]),
+            DIMENSION_KEYS,
+        )
         self._keys = dict(zip(DIMENSION_KEYS, prepared))
 
     def flag_orphans(self, facts: DataFrame) -> DataFrame:

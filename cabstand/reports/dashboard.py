@@ -122,11 +122,12 @@ def weekday_counts(trips: DataFrame) -> DataFrame:
     """Trips of the star join per true day of the week, which comes from the pickup key."""
     weekday = key_weekday(F.col("id_time_pickup")).alias("weekday")
     counts = trips.groupBy(weekday).agg(F.count("*").alias("trip_count"))
-    return counts.select("weekday", labels.weekday_label(F.col("weekday")).alias("label"), "trip_count")
+    label = labels.weekday_label(F.col("weekday")).alias("label")
+    return counts.select("weekday", label, "trip_count")
 
 
 def vendor_figures(view: DataFrame, threshold: int = SIGNIFICANT_TRIPS) -> DataFrame:
-    """Trips and mean total per vendor name; `significant` vendors have `threshold` trips or more."""
+    """Trips and mean total per vendor name; `significant` from `threshold` trips on."""
     vendors = view.groupBy("vendor_name").agg(
         F.count("*").alias("trip_count"),
         (F.count("*") >= threshold).alias("significant"),
@@ -169,6 +170,10 @@ class Dashboard:
         self.vendors = Table(spark, f"{path}/vendors")
         self.vendor_chart = Table(spark, f"{path}/vendor_chart")
 
+    def tables(self) -> list[Table]:
+        """All of the dashboard's tables."""
+        return [self.view, self.series, self.headline, self.vendors, self.vendor_chart]
+
     def refresh(self, star: Star) -> DataFrame:
         """Join the star once, replace every figure from that snapshot and return the series."""
         view = self.view.replace(trip_view(star))

@@ -46,9 +46,10 @@ class TimeIndex:
                 F.bit_or(F.when(calendar_agrees(), 0).otherwise(bit)).alias("wrong"),
             )
         )
-        # Keys with an odd number of rows have just one if the word has no more rows than that needs.
+        # An odd number of rows means just one, if the word has no rows beyond singles and pairs.
         no_triples = "row_count = 2 * bit_count(present) - bit_count(odd)"
-        self._regular = KeyBitmap(words.selectExpr("word", f"if({no_triples}, odd & ~wrong, 0) bits"))
+        regular = words.selectExpr("word", f"if({no_triples}, odd & ~wrong, 0) AS bits")
+        self._regular = KeyBitmap(regular)
         flagged = self._regular.flag(times.where("id_time IS NOT NULL"), {"regular": "id_time"})
         self._others = materialize(flagged.where("NOT regular").select("id_time", *PARTS))
 

@@ -114,4 +114,5 @@ class BusySpells:
         near = _months(pickups, F.col(PICKUP) - F.lit(self.gap), F.col(PICKUP) + F.lit(self.gap))
         first, last = _month(F.col("first_pickup")), _month(F.col("last_pickup"))
         reaches = F.exists(F.lit(sorted(near)).cast("array<int>"), lambda m: m.between(first, last))
-        return near | _months(self.table.read().where((first < last) & reaches), F.col("first_pickup"))
+        reaching = self.table.read().where((first < last) & reaches)
+        return near | _months(reaching, F.col("first_pickup"))

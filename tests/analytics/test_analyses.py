@@ -1,4 +1,5 @@
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import datetime, timedelta
 from math import nan
 
@@ -50,9 +51,10 @@ def test_new_and_reissued_files_update_the_sketches_on_their_own(spark, tmp_path
 def test_amount_quantiles_are_totals_of_nearly_the_right_rank(spark, data_dir):
     per_zone = f"""SELECT pulocationid, list_sort(list(total_amount)) FROM yellow_trips
         WHERE pulocationid IS NOT NULL AND {is_finite("total_amount")} GROUP BY 1"""
-    true, found = dict(sql_rows(per_zone, data_dir)), queries.approx_amount_quantiles(spark, data_dir)
-    assert dict(rows_of(found, "pulocationid", "trip_count")) == {z: len(t) for z, t in true.items()}
-    for zone, count, *quantiles in rows_of(found):
+    true = dict(sql_rows(per_zone, data_dir))
+    found = rows_of(queries.approx_amount_quantiles(spark, data_dir))
+    assert dict(row[:2] for row in found) == {zone: len(totals) for zone, totals in true.items()}
+    for zone, count, *quantiles in found:
         for share, value in zip(estimates.AMOUNT_QUANTILES.values(), quantiles):
             assert value in true[zone]
             assert bisect_left(true[zone], value) <= (share + 0.005) * count + 1
@@ -61,20 +63,22 @@ def test_amount_quantiles_are_totals_of_nearly_the_right_rank(spark, data_dir):
 
 def test_a_spike_lies_strictly_above_the_baseline(spark):
     per_day = {0: 5, 28: 10, 35: 1, 100: 5, 101: 4}
-    trips = [trip(NOON + timedelta(days=day)) for day, count in per_day.items() for _ in range(count)]
+    trips = [trip(NOON + timedelta(days=day)) for day in Counter(per_day).elements()]
     spikes = demand.spikes(trips_frame(spark, *trips))
     assert rows_of(spikes, "trip_count", "baseline") == [(5, 0.0), (10, 0.75)]
 
 
 def test_a_trip_is_under_way_for_days_but_not_at_its_dropoff(spark):
-    trips = [trip(datetime(2024, 1, 8), seconds=5 * 86_400), trip(), trip(NOON + timedelta(minutes=10))]
+    back_to_back = [trip(), trip(NOON + timedelta(minutes=10))]
+    trips = [trip(datetime(2024, 1, 8), seconds=5 * 86_400), *back_to_back]
     peaks = vendors.daily_peaks(trips_frame(spark, *trips))
     expected = [(1, 1, datetime(2024, 1, 8)), (2, 2, NOON)]
     assert rows_of(peaks, "trip_count", "peak_trips", "peak_at") == expected
 
 
 def test_satisfaction_weighs_evidence_and_ignores_cash_tips(spark):
-    large = [trip(fare_amount=10.0, tip_amount=2.0)] * 90 + [trip(payment_type=2, tip_amount=0.0)] * 6
+    large = [trip(fare_amount=10.0, tip_amount=2.0)] * 90
+    large += [trip(payment_type=2, tip_amount=0.0)] * 6
     large += [trip(total_amount=0.0), trip(total_amount=0.0, payment_type=4), trip(payment_type=3)]
     large += [trip(payment_type=None), trip(total_amount=-10.0), trip(total_amount=nan)]
     lucky, refunds_only = trip(vendorid=2, tip_amount=1e9), trip(vendorid=7, total_amount=-1.0)
@@ -82,4 +86,4 @@ def test_satisfaction_weighs_evidence_and_ignores_cash_tips(spark):
     first, second = ranked.orderBy("place").collect()
     assert first[1:8] == pytest.approx((100, 0.02, 0.02, 0.01, 1.0, 0.2, 0.97))
     assert first[8:10] == pytest.approx((0.9155, 0.9897), abs=1e-4)
-    assert (second.vendor_name, second.satisfaction, second.mean_tip_rate) == ("VeriFone Inc.", 1, 1)
+    assert (second.ride_count, second.satisfaction, second.mean_tip_rate) == (2, 1, 1)

@@ -36,21 +36,31 @@ ODD_TIMES = [
     datetime(2038, 1, 19, 3, 14, 7, 500_000),
     datetime(2087, 5, 17),
 ]
-ODD_AMOUNTS = [None, nan, inf, -inf, -0.0, 1.005, -0.125, 2.675, 99_999_999.994, 99_999_999.995, 1e19]
-LABELS = ["Alder", "alder", "Alder ", "Café", "Café", 'a "b", c', "x\ny", "\U0001f695", "Ａ"]
-ODD_LABELS = [None, "", "N/A", "NaN", "null", " NA", "back\\slash", "\U0001f695" * 255]
-KEYS = [-(2**31), -86_401, -1, 0, 1_704_067_199, 1_704_067_200, 1_710_037_800, 1_735_603_200, 2**31 - 1]
+ODD_AMOUNTS = [None, nan, inf, -inf, -0.0, 1.005, -0.125, 2.675, 99999999.994, 99999999.995, 1e19]
+LABELS = ["Alder", "alder", "Alder ", "Caf\u00e9", "Cafe\u0301", "\U0001f695", "\uff21"]
+LABELS += ['a "b", c', '"', "x\ny", "x\r\ny", "x\ry", "back\\slash", "\t"]
+ODD_LABELS = [None, "", "N/A", "NaN", "null", " NA", "\U0001f695" * 255]
+KEYS = [-(2**31), -86401, -1, 0, 1704067199, 1704067200, 1710037800, 1735603200, 2**31 - 1]
 CSV_HEADERS = [
     "VendorID, tpep_pickup_datetime ,TOTAL_AMOUNT,total_amount",
     "payment_type,tpep_dropoff_datetime,Airport_fee,",
 ]
 CSV_INTEGERS = ["1", " +007 ", "-9223372036854775808", "9223372036854775808", "1.0", "", "٣", "\t2"]
-CSV_NUMBERS = ["5", ".5", "5.", "-1.5E+2", "1e999", "NaN", "$5", "1d", "0x10", "Infinity", ".", " 2.675"]
-CSV_TIMES = ["2024-03-10 02:30:00", "2025-02-29 10:00:00", "2024-02-29 24:00:00", "2024-2-29 10:00:00"]
-CSV_TIMES += ["2024-02-29T10:00:00", "2024-12-31 23:59:60", "0000-01-01 00:00:00", " 2024-02-29 10:00:00"]
+CSV_NUMBERS = ["5", ".5", "5.", "-1.5E+2", "1e999", "NaN", "$5", "1d", "0x10", "inf", ".", " 2.675"]
+CSV_TIMES = [
+    "2024-03-10 02:30:00",
+    " 2024-02-29 10:00:00",
+    "2025-02-29 10:00:00",
+    "2024-02-29 24:00:00",
+    "2024-2-29 10:00:00",
+    "2024-02-29T10:00:00",
+    "2024-12-31 23:59:60",
+    "0000-01-01 00:00:00",
+]
 
 _KEPT = {field.name: field.dataType for field in TRIP_SCHEMA if field.name != "airport_fee"}
-EARLY_SCHEMA = struct(**_KEPT | {"passenger_count": DOUBLE, "ratecodeid": LONG, "booking_fee": DOUBLE})
+_CHANGED = {"passenger_count": DOUBLE, "ratecodeid": LONG, "booking_fee": DOUBLE}
+EARLY_SCHEMA = struct(**_KEPT | _CHANGED)
 
 
 class _Draw(random.Random):
@@ -83,14 +93,16 @@ class _Draw(random.Random):
             total = original["total_amount"]
             for _ in range(self.randrange(1, 7)):
                 signed = None if total is None else self.choice([total, -total])
-                rows.append(original | {"source_file": self.choice(FILES[1:4]), "total_amount": signed})
+                name = self.choice(FILES[1:4])
+                rows.append(original | {"source_file": name, "total_amount": signed})
         return rows
 
     def early_trips(self, trips: list[dict]) -> list[dict]:
         reissued = [trip for trip in trips if trip["source_file"] in (FILES[1], ODD_FILES[3])]
         rows = self.choices(reissued, k=len(reissued))
         rows += [self.trip() | {"source_file": self.choice(FILES[:2])} for _ in range(40)]
-        return [row | {"booking_fee": self.choice([None, 1.5]), "passenger_count": 1.5} for row in rows]
+        fees = self.choices([None, 1.5], k=len(rows))
+        return [row | {"booking_fee": fee, "passenger_count": 1.5} for row, fee in zip(rows, fees)]
 
     def calendar(self, key: int | None) -> dict:
         moment = EPOCH + timedelta(seconds=key if key in KEYS else 0)
@@ -139,7 +151,8 @@ def build_tables(seed: int = 0) -> dict[str, list[dict]]:
     trips, facts = draw.trips(), [draw.fact() for _ in range(400)]
     lookup = [{"locationid": zone, **draw.zone(ODD_LABELS)} for zone in range(1, 26)]
     zones = [row | {"id_zone": row["locationid"]} for row in lookup[:15]]
-    zones += [{"id_zone": zone, **draw.zone(["y" * 256])} for zone in (None, 0, 1, 2, 16, 17, 18, 19)]
+    zones += [{"id_zone": zone, **draw.zone(["y" * 256])} for zone in (None, 0, 1, 2, 16, 17, 19)]
+    seconds = [*KEYS, 0, 0, -1, None, 77, 77, 2**31, 2**62]
     vendors = [(1, "One"), (2, "Two"), (2, "two"), (3, "One"), (4, None), (None, "Nobody")]
     payments = [(1, "Card"), (2, "Cash"), (2, "Cash"), (3, None), (7, "Card"), (None, "None")]
     published = [datetime(2024, 10, 2), datetime(2024, 11, 1), datetime(2025, 1, 9), None]
@@ -160,10 +173,10 @@ def build_tables(seed: int = 0) -> dict[str, list[dict]]:
             for size, key in enumerate([*objects, ".parquet", "x.parquet/", *ODD_FILES[4:]])
         ],
         "fact_yellow_taxi": facts + facts[:30],
-        "dimension_time": [draw.calendar(key) for key in [*KEYS, 0, 0, -1, None, 77, 77, 2**31, 2**62]],
+        "dimension_time": [draw.calendar(key) for key in seconds],
         "dimension_zone": zones,
-        "dimension_vendor": [dict(zip(("id_vendor", "vendor_name"), row)) for row in vendors],
-        "dimension_payment": [dict(zip(("id_payment_type", "payment_method"), row)) for row in payments],
+        "dimension_vendor": [{"id_vendor": key, "vendor_name": name} for key, name in vendors],
+        "dimension_payment": [{"id_payment_type": key, "payment_method": m} for key, m in payments],
         "dimension_deletes": [{"request_id": index, **row} for index, row in enumerate(deletes)],
     }
 

@@ -60,7 +60,8 @@ def test_weekday_of_any_key(apply):
 
 def test_money_rounds_from_the_shortest_decimal_form(apply):
     draw = random.Random(0)
-    amounts = [1.005, -0.125, 2.675, *(draw.randrange(-(10**10), 10**10) / 1000 for _ in range(2000))]
+    amounts = [1.005, -0.125, 2.675]
+    amounts += [draw.randrange(-(10**10), 10**10) / 1000 for _ in range(2000)]
     expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in amounts]
     assert apply(numbers.to_money, DOUBLE, amounts) == expected
 
@@ -100,7 +101,8 @@ def test_other_vendors_are_unknown(apply):
 def test_only_exact_monthly_names_have_a_month(apply):
     exact = "yellow_tripdata_2024-09.parquet"
     near_misses = [exact.upper(), f"{exact}\n", f"x/{exact}", exact.replace("09", "9")]
-    assert apply(filenames.file_month, TEXT, [exact, *near_misses]) == [date(2024, 9, 1), *[None] * 4]
+    months = apply(filenames.file_month, TEXT, [exact, *near_misses])
+    assert months == [date(2024, 9, 1), *[None] * 4]
 
 
 def test_paths_are_decoded_and_made_relative(apply):
@@ -113,7 +115,7 @@ def test_paths_are_decoded_and_made_relative(apply):
     ("parse", "accepted", "refused"),
     [
         (parsing.parse_integer, {"+007": 7, "-1": -1}, ["1.0", "", "1 ", "9" * 19, "٣"]),
-        (parsing.parse_number, {".5": 0.5, "5.": 5.0, "-1E+2": -100.0}, ["1e999", "NaN", "1d", "."]),
+        (parsing.parse_number, {".5": 0.5, "5.": 5, "-1E+2": -100}, ["1e999", "NaN", "1d", "."]),
         (
             parsing.parse_timestamp,
             {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)},

@@ -38,7 +38,8 @@ def trip(pickup: datetime | None = NOON, seconds: float = 600, **changes) -> dic
 
 def frame(spark, schema, *records: dict) -> DataFrame:
     """Rows given as mappings; columns left out are null."""
-    return literal_table(spark, [[row.get(name) for name in schema.names] for row in records], schema)
+    rows = [[record.get(name) for name in schema.names] for record in records]
+    return literal_table(spark, rows, schema)
 
 
 def trips_frame(spark, *trips: dict) -> DataFrame:

@@ -19,7 +19,8 @@ HELD_OUT = {
     queries.trip_duration_model: f"""pulocationid IS NOT NULL AND dolocationid IS NOT NULL
         AND {TRIP_MICROS} BETWEEN 60e6 AND 10800e6""",
     queries.fare_estimate_model: f"""{is_finite("fare_amount")} AND {is_finite("trip_distance")}
-        AND fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100""",
+        AND fare_amount > 0 AND fare_amount <= 500
+        AND trip_distance > 0 AND trip_distance <= 100""",
     queries.cancellation_risk_model: is_finite("total_amount"),
 }
 
@@ -39,8 +40,8 @@ def test_factors_shrink_rare_levels_and_leave_unseen_ones_alone(spark):
     schema = struct(zone=LONG, exposure=DOUBLE, observed=DOUBLE)
     factors = model.fit(literal_table(spark, [(1, 9.0, 10.0), (None, 1.0, 10.0)], schema))
     asked = literal_table(spark, [(zone, 1.0, None) for zone in (None, 1, 2)], schema)
-    expected = {None: 2 * 12 / 4, 1: 2 * 12 / 20, 2: 2.0}
-    assert dict(rows_of(model.predict(factors, asked), "zone", "expected")) == pytest.approx(expected)
+    predicted = dict(rows_of(model.predict(factors, asked), "zone", "expected"))
+    assert predicted == pytest.approx({None: 2 * 12 / 4, 1: 2 * 12 / 20, 2: 2.0})
 
 
 @pytest.mark.parametrize("query", HELD_OUT)
@@ -74,20 +75,27 @@ def test_cancellation_risks_rank_and_add_up(spark, store, large_dir):
 @pytest.mark.parametrize("kind", [DurationModel, FareModel, CancellationModel])
 def test_a_stored_model_owes_nothing_to_held_out_rows_or_outcomes(spark, store, awkward_dir, kind):
     trips = read_trips(spark, awkward_dir)
-    at_pickup = trips.select(PICKUP, "vendorid", "pulocationid", "dolocationid", "ratecodeid", "trip_distance")
+    known = [PICKUP, "vendorid", "pulocationid", "dolocationid", "ratecodeid", "trip_distance"]
+
+    def predictions():
+        reopened = kind(ModelStore(spark, store.path))
+        return [row.expected for row in reopened.predict(trips.select(known)).collect()]
+
     kind(store).backtest(trips, CUTOFF)
-    first = [row.expected for row in kind(ModelStore(spark, store.path)).predict(at_pickup).collect()]
+    first = predictions()
     kind(store).train(trips.where(f"{PICKUP} < '{CUTOFF}'"))
-    assert [row.expected for row in kind(store).predict(at_pickup).collect()] == pytest.approx(first)
+    assert predictions() == pytest.approx(first)
 
 
 def test_the_forecast_beats_each_zones_flat_mean(store, sample, sample_dir):
     start, cutoff = queries.FORECAST_HISTORY_FROM, queries.FORECAST_FROM
     forecast = demand.forecast_week(sample, store, start, cutoff).toPandas()
     flat = f"""SELECT pulocationid, count(*) / {(cutoff - start).days * 24} FROM yellow_trips
-        WHERE pulocationid IS NOT NULL AND {PICKUP} >= '{start}' AND {PICKUP} < '{cutoff}' GROUP BY 1"""
+        WHERE pulocationid IS NOT NULL AND {PICKUP} >= '{start}' AND {PICKUP} < '{cutoff}'
+        GROUP BY 1"""
     means, actual = dict(sql_rows(flat, sample_dir)), forecast.actual_trips
-    assert forecast.groupby("pulocationid").hour_start.nunique().to_dict() == dict.fromkeys(means, 168)
+    hours_per_zone = forecast.groupby("pulocationid").hour_start.nunique()
+    assert hours_per_zone.to_dict() == dict.fromkeys(means, 168)
     errors = [
         2 * (actual * np.log(actual.clip(lower=1) / guess) - actual + guess).mean()
         for guess in (forecast.predicted_trips, forecast.pulocationid.map(means))
@@ -101,12 +109,14 @@ def test_the_forecast_learns_a_weekly_peak_from_the_training_period_only(spark,
     history = [trip(peak - timedelta(weeks=weeks)) for weeks in range(1, 9)] * 50
     outside = [trip(peak + timedelta(minutes=59))] * 3 + [trip(datetime(2024, 3, 14))]
     outside += [trip(peak, pulocationid=2), trip(datetime(2023, 1, 1)), trip(None)]
+    start, cutoff = date(2024, 1, 10), date(2024, 3, 7)
     blind, informed = (
-        rows_of(demand.forecast_week(trips_frame(spark, *trips), store, date(2024, 1, 10), date(2024, 3, 7)))
+        rows_of(demand.forecast_week(trips_frame(spark, *trips), store, start, cutoff))
         for trips in (history, history + outside)
     )
     assert [row[3] for row in informed] == pytest.approx([row[3] for row in blind])
-    assert [row[1] for row in informed] == [datetime(2024, 3, 7) + timedelta(hours=h) for h in range(168)]
+    week = [datetime(2024, 3, 7) + timedelta(hours=hours) for hours in range(168)]
+    assert [row[1] for row in informed] == week
     assert [row[1:] for row in informed if row[2]] == [(peak, 3, pytest.approx(50, rel=0.1))]
 
 
@@ -142,8 +152,9 @@ def test_odd_combinations_stand_out_although_each_value_is_ordinary(spark, store
         return trip(seconds=seconds, fare_amount=fare, **columns)
 
     trips = [ride(draw.uniform(1, 20), ratecodeid=draw.choice([1, 1, 2])) for _ in range(2000)]
-    trips += [ride(5.0, fare=2, vendorid=2), ride(5.0, pace=3, vendorid=3), ride(5.0, fare=1e6, vendorid=4)]
-    trips += [ride(0.0, vendorid=5), ride(5.0, ratecodeid=5, vendorid=6)]
+    trips += [ride(5.0, fare=2, vendorid=2), ride(5.0, pace=3, vendorid=3)]
+    trips += [ride(5.0, fare=1e6, vendorid=4), ride(0.0, vendorid=5)]
+    trips += [ride(5.0, ratecodeid=5, vendorid=6)]
     anomalies.learn_ordinary_trips(trips_frame(spark, *trips), store)
     scored = anomalies.score_trips(trips_frame(spark, *trips), store)
     assert scored.count() == len(trips)

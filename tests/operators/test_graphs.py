@@ -34,6 +34,7 @@ def test_components_follow_long_chains_and_long_cycles(spark):
     chain, cycle, alone = names[:100], names[100:170], names[170]
     pointers = [*zip(chain, chain[1:]), (chain[-1], chain[-2]), (alone, alone)]
     pointers += zip(cycle, cycle[1:] + cycle[:1])
-    found = graphs.pointer_components(literal_table(spark, pointers, struct(node=LONG, target=LONG)))
+    schema = struct(node=LONG, target=LONG)
+    found = graphs.pointer_components(literal_table(spark, pointers, schema))
     expected = dict.fromkeys(chain, min(chain[-2:])) | dict.fromkeys(cycle, min(cycle))
     assert dict(rows_of(found)) == expected | {alone: alone}

@@ -13,9 +13,11 @@ from tests.helpers import rows_of
 def skewed_events() -> list[tuple[int, int, int]]:
     """Most events belong to one group, and a third of them happen at one instant."""
     draw = random.Random(0)
-    groups = draw.choices([1, 2, 3], [20, 4, 1], k=900)
-    instants = [draw.choice([500, draw.randrange(1000), draw.randrange(-(10**15), 10**15)]) for _ in groups]
-    return [(4, 0, 1), *((g, i, draw.randrange(-9, 9)) for g, i in zip(groups, instants))]
+    events = [(4, 0, 1)]
+    for group in draw.choices([1, 2, 3], [20, 4, 1], k=900):
+        instant = draw.choice([500, draw.randrange(1000), draw.randrange(-(10**15), 10**15)])
+        events.append((group, instant, draw.randrange(-9, 9)))
+    return events
 
 
 def test_running_aggregates_agree_with_brute_force(spark):
@@ -27,7 +29,8 @@ def test_running_aggregates_agree_with_brute_force(spark):
         for group, instant in sorted({event[:2] for event in events}):
             earlier = [v for g, i, v in events if g == group and i < instant]
             now = [v for g, i, v in events if g == group and i == instant]
-            expected.append((group, instant, plain(now), len(now), plain(earlier) if earlier else None))
+            preceding = plain(earlier) if earlier else None
+            expected.append((group, instant, plain(now), len(now), preceding))
         assert rows_of(result) == expected
 
 

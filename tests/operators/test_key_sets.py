@@ -50,8 +50,8 @@ def test_bitmaps_agree_with_python_sets(spark, seed):
     draw = random.Random(seed)
     pool = EDGES + list(range(-200, 2200, 7))
     wanted, held = EDGES + draw.choices(pool, k=300), draw.choices(pool, k=300)
-    absent = sorted(set(wanted) - set(held) - {None})
-    assert rows_of(absent_keys(keys(spark, wanted), keys(spark, held))) == [(key,) for key in absent]
+    absent = [(key,) for key in sorted(set(wanted) - set(held) - {None})]
+    assert rows_of(absent_keys(keys(spark, wanted), keys(spark, held))) == absent
     flagged = KeyBitmap.of(keys(spark, held), "key").flag(keys(spark, wanted), {"known": "key"})
     assert flagged.count() == len(wanted)
     assert dict(rows_of(flagged)) == {key: key is not None and key in held for key in wanted}

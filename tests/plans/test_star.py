@@ -61,7 +61,7 @@ def test_bad_trips_are_quarantined_and_still_feed_the_dimensions(spark, store, t
 
 
 @pytest.mark.parametrize("stopped_at", [TIME, FACT, "quarantine"])
-def test_a_stopped_load_leaves_no_orphan_and_is_completed(spark, store, trips, tmp_path, stopped_at):
+def test_a_stopped_load_leaves_no_orphan_and_resumes(spark, store, trips, tmp_path, stopped_at):
     table = store.tables.get(stopped_at, store.quarantine)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match=FAULT):
         patch.setattr(table, "append" if stopped_at == TIME else "publish", fail)
@@ -86,7 +86,8 @@ def test_a_reissued_file_replaces_its_facts_even_if_none_is_accepted(spark, stor
     load_star(store, trips_frame(spark, trip(), trip(source_file="other")), zones_frame(spark))
     load_star(store, trips_frame(spark, trip(vendorid=None)), zones_frame(spark), reload=True)
     assert rows_of(store.facts.read(), "source_file") == [("other",)]
-    load_star(store, trips_frame(spark, trip()).drop("airport_fee"), zones_frame(spark), reload=True)
+    older_layout = trips_frame(spark, trip()).drop("airport_fee")
+    load_star(store, older_layout, zones_frame(spark), reload=True)
     assert rows_of(store.facts.read(), "airport_fee") == [(None,), (Decimal("1.00"),)]
     assert store.quarantine.read().isEmpty()
 
@@ -136,10 +137,12 @@ def test_one_bad_zone_refuses_the_whole_file(store, tmp_path, line, rule):
 
 def test_converting_a_delivery_twice_doubles_nothing(spark, tmp_path):
     lines = [("a.csv", 1, "VendorID,extra"), ("a.csv", 2, " 2 ,$5"), ("a.csv", 3, "cut")]
+    delivery = literal_table(spark, lines, DECLARED_SCHEMAS["trip_csv_lines"])
     for _ in range(2):
-        convert_delivery(literal_table(spark, lines, DECLARED_SCHEMAS["trip_csv_lines"]), str(tmp_path))
+        convert_delivery(delivery, str(tmp_path))
     assert rows_of(Table(spark, f"{tmp_path}/trips").read(), "vendorid", "extra") == [(2, None)]
-    assert rows_of(Table(spark, f"{tmp_path}/rejected_lines").read()) == [(*lines[2], "field_count")]
+    rejected = Table(spark, f"{tmp_path}/rejected_lines").read()
+    assert rows_of(rejected) == [(*lines[2], "field_count")]
 
 
 @pytest.mark.parametrize("stopped_at", ["load_warehouse", "load_star", "check", "report"])
@@ -148,6 +151,7 @@ def test_a_restart_after_any_stage_gives_the_same_figures(spark, trips, tmp_path
         patch.setattr(Lake, stopped_at, fail)
         Lake(spark, str(tmp_path)).run(trips, zones_frame(spark))
     lake = Lake(spark, str(tmp_path))
-    assert rows_of(lake.run(trips, zones_frame(spark)), "trip_count", "revenue") == [(2, Decimal(20))]
+    figures = lake.run(trips, zones_frame(spark))
+    assert rows_of(figures, "trip_count", "revenue") == [(2, Decimal(20))]
     assert lake.quality_report.read().count() == 36
     assert lake.landing.missing([monthly("2024-01")]) == []

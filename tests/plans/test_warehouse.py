@@ -77,7 +77,7 @@ def test_a_failed_load_keeps_its_finished_batches_and_is_completed(spark, store,
 
 
 def test_unreadable_objects_are_an_error_unless_tolerated(store, warehouse):
-    sound = write_parquet(store / "broken.parquet", fare=[float(n) for n in range(500)]).read_bytes()
+    sound = write_parquet(store / "broken.parquet", fare=list(range(500))).read_bytes()
     # Deliberately corrupted for the test; the last one keeps its footer and loses a page.
     corrupt = {
         "0_text.parquet": b"plain text",

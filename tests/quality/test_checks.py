@@ -37,7 +37,8 @@ def test_checks_count_and_grade_any_table(spark):
         InRange("month", low=1, high=12),
         Satisfies("label", condition="label = 'a'"),
     ]
-    assert rows_of(run_suite(literal_table(spark, rows, struct(Label=TEXT, month=INT)), checks)) == [
+    table = literal_table(spark, rows, struct(Label=TEXT, month=INT))
+    assert rows_of(run_suite(table, checks)) == [
         ("duplicate_count", "label", 1, "warn"),
         ("duplicate_count", "month", 0, "pass"),
         ("invalid_count", "label", 1, "fail"),
@@ -83,7 +84,8 @@ def test_oversized_values_come_with_their_column_and_row(spark):
 
 
 def test_copies_are_equal_in_nan_null_and_zero_but_not_by_hash_alone(spark):
-    copies = [trip(source_file=f, extra=zero, tip_amount=nan) for f, zero in zip("bab", (0.0, -0.0, 0.0))]
+    zeros = [("b", 0.0), ("a", -0.0), ("b", 0.0)]
+    copies = [trip(source_file=name, extra=zero, tip_amount=nan) for name, zero in zeros]
     same_hash = [trip(mta_tax=None, extra=5.0), trip(mta_tax=5.0, extra=None)]
     groups = audits.duplicates(trips_frame(spark, *copies, *same_hash))
     assert rows_of(groups, "copies", "file_count", "first_file") == [(3, 2, "a")]
@@ -92,7 +94,7 @@ def test_copies_are_equal_in_nan_null_and_zero_but_not_by_hash_alone(spark):
 def test_the_kth_refund_takes_the_kth_charge(spark):
     refunds = [trip(source_file=name, total_amount=-10.0) for name in "cbbbd"]
     charges = [trip(source_file=name) for name in "eaae"]
-    unknown_ride = [trip(source_file="f", vendorid=None, total_amount=total) for total in (1.0, -1.0)]
+    unknown_ride = [trip(source_file="f", vendorid=None, total_amount=t) for t in (1.0, -1.0)]
     matched = match_refunds(trips_frame(spark, *refunds, *charges, *unknown_ride))
     expected = [("b", "a"), ("b", "a"), ("b", "e"), ("c", "e"), ("d", None), ("f", None)]
     assert rows_of(matched, "refund_file", "charge_file") == expected

@@ -85,7 +85,7 @@ def test_live_takings_equal_the_batch_figures(spark, follow, awkward_dir_as_if_h
     assert rows_of(live.read()) == rows_of(expected)
 
 
-def test_the_monitor_stores_every_batch_and_goes_on_after_failures(spark, follow, awkward_dir, tmp_path):
+def test_the_monitor_stores_every_batch_despite_failures(spark, follow, awkward_dir, tmp_path):
     star = read_star(spark, awkward_dir)
     monitor = follow(lambda: KeyMonitor(spark, str(tmp_path / "result"), star), star[FACT])
     facts = star[FACT].collect()
@@ -123,10 +123,12 @@ def test_spells_equal_those_found_by_sorting(spark, follow, tmp_path):
     pickups = [(draw.choice([1, 1, 2]), moment) for moment in moments]
     pickups += [(3, datetime(1969, 12, 31, 23, 50) + step * 10 * MINUTE) for step in range(3)]
     pickups += [(3, datetime(1970, 1, 1, 0, 20, 0, 1)), (3, datetime(2087, 1, 1))]
-    trips = [trip(moment, pulocationid=zone) for zone, moment in [*pickups, (1, None), (None, moments[0])]]
+    trips = [trip(moment, pulocationid=zone) for zone, moment in pickups]
+    trips += [trip(None), trip(pulocationid=None)]
     spells = follow(lambda: BusySpells(spark, str(tmp_path / "result")), trips_frame(spark, *trips))
-    assert rows_of(spells.read(min_pickups=1)) == spells_by_sorting(pickups)
-    assert rows_of(spells.read()) == [spell for spell in spells_by_sorting(pickups) if spell[3] >= 3]
+    expected = spells_by_sorting(pickups)
+    assert rows_of(spells.read(min_pickups=1)) == expected
+    assert rows_of(spells.read()) == [spell for spell in expected if spell[3] >= 3]
 
 
 def test_a_late_pickup_joins_spells_across_months_and_rewrites_only_those(spark, tmp_path):

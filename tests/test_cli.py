@@ -1,5 +1,4 @@
 from datetime import datetime
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,8 +25,8 @@ def call(spark, tmp_path_factory):
 @pytest.fixture
 def deliver(spark, tmp_path):
     def write(month, *trips):
-        table = trips_frame(spark, *trips).drop("source_file").withColumnRenamed("vendorid", "VendorID")
-        pq.write_table(table.toArrow(), tmp_path / "source" / monthly(month))
+        table = trips_frame(spark, *trips).withColumnRenamed("vendorid", "VendorID")
+        pq.write_table(table.drop("source_file").toArrow(), tmp_path / "source" / monthly(month))
 
     return write
 
@@ -56,6 +55,7 @@ def test_the_stages_one_by_one(spark, call, inputs, deliver):
     assert rows_of(call("check", lake), "outcome") == [("pass",)] * 36
     deliver("2024-02", trip(total_amount=1000.0))
     call("reissue", lake, *source, *zones, "--file", monthly("2024-02"))
+    assert call("superseded", lake).count() == 4
     assert rows_of(call("refresh", lake), "trip_count", "revenue_text") == [(3, "1,020$")]
     assert rows_of(call("preview", lake, FACT, "--rows", 1), "table_rows") == [(3,)]
     call("register", lake, "from_command_line")
@@ -64,10 +64,11 @@ def test_the_stages_one_by_one(spark, call, inputs, deliver):
 
 def test_a_full_run_and_its_maintenance(spark, call, inputs, tmp_path):
     lake, source, zones = inputs
-    assert rows_of(call("run", lake, *source, *zones), "revenue") == [(Decimal(10),), (Decimal(20),)]
+    assert rows_of(call("run", lake, *source, *zones), "revenue") == [(10,), (20,)]
     requests = write_parquet(tmp_path / "requests.parquet", id_vendor=[1], id_payment_type=[2])
     assert (FACT, 3, -2, 1) in rows_of(call("remove-members", lake, requests, "--allow-null"))
-    assert rows_of(call("sql", lake, f"SELECT id_vendor, id_payment_type FROM {FACT}")) == [(2, None)]
+    remaining = call("sql", lake, f"SELECT id_vendor, id_payment_type FROM {FACT}")
+    assert rows_of(remaining) == [(2, None)]
     assert call("prune-times", lake).count() == 4
     assert call("repair-times", lake).isEmpty()
     assert Lake(spark, str(lake)).star.read()[TIME].count() == 2
