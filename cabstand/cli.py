@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.analytics import queries as analytics_queries
-from cabstand.errors import RefusedInput
+from cabstand.errors import ConstraintViolation, RefusedInput
 from cabstand.functions.clock import wall_clock
 from cabstand.models import queries as model_queries
 from cabstand.operators.frames import literal_table
@@ -75,7 +75,7 @@ ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "date of the run; by default now"},
     "--store": {"help": "load this folder tree instead of the lake's landing store"},
     "--tolerant": {"action": "store_true", "help": "skip and report unreadable files"},
-    "--strict": {"action": "store_true", "help": "refuse the load if any trip is bad"},
+    "--strict": {"action": "store_true", "help": "end in error if any rule is broken"},
     "--allow-null": {"action": "store_true", "help": "let facts lose their payment type"},
     "--properties": {"type": Path, "help": "JSON file of connection properties"},
     "--rows": {"type": int, "default": browse.DEFAULT_PREVIEW_ROWS},
@@ -158,9 +158,19 @@ def reissue(spark: SparkSession, args: Arguments) -> None:
 
 
 @command("lake")
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare each warehouse file's rows with its facts and rejects."""
+    lake = Lake(spark, args.lake)
+    return star.reconcile(lake.star, lake.warehouse.read())
+
+
+@command("lake", "--strict")
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run and store the daily quality checks."""
-    return Lake(spark, args.lake).check()
+    report = Lake(spark, args.lake).check()
+    if args.strict and (failed := report.where("outcome = 'fail'").count()):
+        raise ConstraintViolation("star schema", {"failed_checks": failed})
+    return report
 
 
 @command("lake")

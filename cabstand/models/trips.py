@@ -27,7 +27,7 @@ class TripModel(ABC):
 
     @abstractmethod
     def usable(self) -> Column:
-        """Whether a finished trip is sound enough to learn from or to be judged on."""
+        """Whether a finished trip is sound enough to learn from or to be tested on."""
 
     @abstractmethod
     def observed(self) -> Column:
@@ -57,7 +57,7 @@ class TripModel(ABC):
         return self.rates.predict(self.store.parameters.read(), rows).drop(*features)
 
     def backtest(self, trips: DataFrame, cutoff: date) -> DataFrame:
-        """Train on pickups before the cutoff; store, judge and return predictions for the rest."""
+        """Train on pickups before the cutoff; store, score and return predictions for the rest."""
         usable, earlier = trips.where(self.usable()), F.col(PICKUP) < wall_clock(cutoff)
         self.train(trips.where(earlier))
         held_out = self.predict(usable.where(~earlier)).withColumn("observed", self.observed())

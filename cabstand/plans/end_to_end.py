@@ -36,8 +36,9 @@ class Lake:
         return warehouse.load_warehouse(self.landing.path, self.warehouse)
 
     def load_star(self, zone_lookup: DataFrame, strict: bool = False) -> list[str]:
-        """Load new warehouse files into the star schema."""
-        return star.load_star(self.star, self.warehouse.read(), zone_lookup, strict=strict)
+        """Load new warehouse files into the star schema, without opening the older ones."""
+        new_trips = self.warehouse.read(self.star.missing(self.warehouse.editions()))
+        return star.load_star(self.star, new_trips, zone_lookup, strict=strict)
 
     def reissue(self, source: DataFrame, zone_lookup: DataFrame, file_name: str) -> None:
         """Take a new edition of one file through landing, warehouse and star."""

@@ -74,7 +74,7 @@ def set_null_delete(
 def repair_times(times: DataFrame, target: StarStore) -> DataFrame:
     """Write one true row per valid key, set the other rows aside, and return the keys that changed.
 
-    `invalid_times` shows the rows of the last repair that found any. Rows are judged before the
+    `invalid_times` shows the rows of the last repair that found any. Rows are tested before the
     shuffle, which therefore carries only a key and two counts.
     """
     key = F.col("id_time")

@@ -180,6 +180,13 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([fact_figures, row_counts(tables)], fill_missing=True)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts, then prove per file that every trip is stored as a fact or as a reject."""
+    store, trips = _new_star(spark), read_trips(spark, data_dir)
+    facts.load_facts(store, _screened(spark, data_dir, trips), source_files(trips))
+    return star.reconcile(store, trips)
+
+
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trips into a copy of the stored star and show how each table grew."""
     store = _star_copy(spark, data_dir, VENDOR, TIME, ZONE, PAYMENT, FACT)

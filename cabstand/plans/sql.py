@@ -149,6 +149,12 @@ UNION ALL SELECT 'dimension_zone', count(*), NULL FROM zone_lookup
 UNION ALL SELECT 'dimension_payment', 6, NULL
 UNION ALL SELECT 'quarantine', count(*), NULL FROM screened WHERE rejected"""
 
+RECONCILED_FILES = f"""
+WITH {LOADED_TRIPS}
+SELECT source_file, count(*) AS trips, count(*) FILTER (NOT rejected) AS facts,
+    count(*) FILTER (rejected) AS rejects, true AS balanced
+FROM screened GROUP BY source_file"""
+
 STAR_GROWTH = f"""
 WITH {LOADED_TRIPS},
 zones AS (SELECT id_zone FROM dimension_zone UNION SELECT locationid FROM zone_lookup),

@@ -44,7 +44,7 @@ class CleanedTrips:
         self.table = SlicedTable(spark, path, key="verdict")
 
     def write(self, trips: DataFrame, zone_lookup: DataFrame) -> None:
-        """Judge the trips and replace what is stored."""
+        """Give the trips their verdicts and replace what is stored."""
         self.table.replace(with_verdicts(trips, zone_lookup))
 
     def clean(self) -> DataFrame:

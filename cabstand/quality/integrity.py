@@ -39,9 +39,10 @@ DOMAINS = {
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """Non-null keys in several rows: `key_value`, `row_count` and the distinct `version_count`.
+    """Integer keys in several rows: `key_value`, `row_count` and the distinct `version_count`.
 
-    Only the key column is shuffled in full. Whole rows are compared just for the repeated keys.
+    Null keys don't conflict. Only the key column is shuffled in full; whole rows are compared just
+    for the repeated keys.
     """
     repeated = KeySet(table.groupBy(F.col(key).alias("key")).count().where("count > 1"), "key")
     return (

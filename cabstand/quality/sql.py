@@ -216,7 +216,7 @@ COLUMN_PROFILE = _UNION.join(
 )
 
 CLEANING_ACCOUNT = f"""
-WITH judged AS (
+WITH verdicts AS (
     SELECT source_file, CASE
         WHEN {" OR ".join(f"{key} IS NULL" for key in TRIP_KEYS)}
             OR {is_finite("total_amount")} IS NOT TRUE THEN 'missing'
@@ -227,4 +227,4 @@ WITH judged AS (
         ELSE 'kept' END AS verdict
     FROM yellow_trips trip
 )
-SELECT source_file, verdict, count(*) AS row_count FROM judged GROUP BY ALL"""
+SELECT source_file, verdict, count(*) AS row_count FROM verdicts GROUP BY ALL"""

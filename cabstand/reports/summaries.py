@@ -27,35 +27,30 @@ def summary_cube(trips: DataFrame) -> DataFrame:
 def daily_revenue(facts: DataFrame) -> DataFrame:
     """Trips and revenue for every date in the facts' span, with 7-day and year-to-date sums.
 
-    The windows run over dates, of which 32-bit time keys allow fewer than 50,000.
+    Facts are first summed per date, and 32-bit time keys allow fewer than 50,000 dates.
     """
-    key, day = F.col("id_time_pickup"), F.col("pickup_date")
+    key, day, own = F.col("id_time_pickup"), F.col("pickup_date"), F.col("age") == 0
     daily = (
         facts.where(fits_int32(key))
-        .groupBy(key_date(key).alias("day_with_trips"))
-        .agg(F.count("*").alias("trip_count"), money_sum("total_amount").alias("revenue"))
+        .groupBy(F.unix_date(key_date(key)).alias("day"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total"))
     )
-    # Each date with trips also yields the empty dates that follow it.
-    own = F.col("day_with_trips")
-    until = F.coalesce(F.date_sub(F.lead(own).over(Window.orderBy(own)), 1), own)
-    calendar = (
-        daily.withColumn("until", until)
-        .withColumn("pickup_date", F.explode(F.sequence(F.unix_date(own), F.unix_date("until"))))
-        .withColumn("pickup_date", F.date_from_unix_date(day))
-        .select(
-            day,
-            F.when(day == own, F.col("trip_count")).otherwise(0).alias("trip_count"),
-            F.when(day == own, F.col("revenue")).otherwise(0).alias("revenue"),
+    calendar = daily.selectExpr("explode(sequence(min(day), max(day))) AS day", "0 AS age")
+    # A date's takings count towards its own week and those of the six dates that follow.
+    days = (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy(F.date_from_unix_date(F.col("day") + F.col("age")).alias("pickup_date"))
+        .agg(
+            F.coalesce(F.sum(F.when(own, F.col("trips"))), F.lit(0)).alias("trip_count"),
+            money_sum(F.when(own, F.col("total"))).alias("revenue"),
+            money_sum("total").alias("revenue_7d"),
+            F.bool_or(own).alias("in_span"),
         )
     )
-    week = Window.orderBy(day).rowsBetween(-6, 0)
-    year = Window.partitionBy(F.year(day)).orderBy(day)
-    return calendar.withColumns(
-        {
-            "revenue_7d": F.sum("revenue").over(week).cast(MONEY_TOTAL),
-            "revenue_ytd": F.sum("revenue").over(year).cast(MONEY_TOTAL),
-        }
-    )
+    this_year = F.sum("revenue").over(Window.partitionBy(F.year(day)).orderBy(day))
+    in_span = days.where("in_span").drop("in_span")
+    return in_span.withColumn("revenue_ytd", this_year.cast(MONEY_TOTAL))
 
 
 def payment_shares(trips: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cabstand.functions.filenames import PARQUET_SUFFIX, base_name, file_month,
 from cabstand.operators.frames import literal_table
 from cabstand.schemas import LONG, TEXT, struct
 from cabstand.sources import filesystem
-from cabstand.sources.tables import LOAD_FOLDER, SlicedTable, slice_id
+from cabstand.sources.tables import LOAD_FOLDER, SlicedTable
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,6 @@ class StoredObject:
     size_bytes: int
     published: bool = False
 
-    @property
-    def slice(self) -> str:
-        """The id of the slice that holds this object's rows in a table."""
-        return self.key if self.published else slice_id(self.key)
-
     @property
     def holds_trips(self) -> bool:
         """Whether it is named as Parquet. Names that start with _ or . mark work in progress."""

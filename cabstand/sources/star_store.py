@@ -1,6 +1,7 @@
 """The star schema as stored: four dimensions, the facts by source file, and a quarantine."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,10 @@ class StarStore:
         """The fact table with its 15 declared columns."""
         return self.facts.read().drop(SOURCE_FILE)
 
+    def missing(self, files: Collection[str]) -> list[str]:
+        """The files that aren't loaded yet, which takes both their facts and their rejects."""
+        return sorted({*self.facts.missing(files), *self.quarantine.missing(files)})
+
     def replace(self, star: Star) -> None:
         """Replace the content of the given tables, which may have been read from this store."""
 

@@ -25,11 +25,16 @@ from cabstand.sources.layouts import read_layouts
 
 LOAD_FOLDER = r"load-[0-9]{8}-[0-9a-f]{8}[^/]*"
 _LOAD_GLOB = "load-" + "[0-9]" * 8 + "-*"
-_PLAIN_NAME = r"[a-z0-9-][a-z0-9._-]{0,99}"
+_PLAIN_NAME = r"(?:[a-z0-9-][a-z0-9._-]{0,99}|~[0-9a-f]{64})"
+# After this many appends a table is rewritten as one load, so that it stays quick to list.
+MAX_APPENDS = 64
 
 
 def slice_id(name: str) -> str:
-    """The folder name of a slice: the name itself if any file system can hold it, else a digest."""
+    """The folder name of a slice: the name itself if any file system can hold it, else a digest.
+
+    An id is its own id, so it can be used wherever a name is asked for.
+    """
     if re.fullmatch(_PLAIN_NAME, name):
         return name
     return "~" + hashlib.sha256(name.encode()).hexdigest()
@@ -61,6 +66,11 @@ class LoadFolders:
         markers = filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
+    def abandoned(self) -> list[str]:
+        """The folders of loads that never committed, but for the newest, which may be running."""
+        earlier = filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}")[:-1]
+        return sorted(set(earlier) - set(self.loads()))
+
     def has_load(self, tag: str) -> bool:
         """Whether a load with this tag has been committed."""
         return bool(filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}.{tag}/_SUCCESS"))
@@ -97,6 +107,9 @@ class Table(LoadFolders):
         current = self.location()
         if current is None:
             return self.replace(rows)
+        if len(self._appends(current)) >= MAX_APPENDS:
+            self.replace(self.read())
+            current = self.location()
         return self._write(rows, f"{current}/added-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
@@ -105,14 +118,17 @@ class Table(LoadFolders):
         if current:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             # Spark takes scans of the same paths for equal, so each append is named explicitly.
-            return reader.parquet(current, *filesystem.glob(self.spark, f"{current}/added-*"))
+            return reader.parquet(current, *self._appends(current))
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return literal_table(self.spark, [], self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
-        return self.loads()[:-1]
+        return sorted(self.loads()[:-1] + self.abandoned())
+
+    def _appends(self, load: str) -> list[str]:
+        return filesystem.glob(self.spark, f"{load}/added-*")
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         self._writer(rows).parquet(folder)
@@ -150,7 +166,8 @@ class SlicedTable(LoadFolders):
         """The folders that new readers no longer open."""
         editions = self._all_editions()
         current = dict(editions)
-        return [folder for name, folder in editions if folder != current[name]]
+        replaced = [folder for name, folder in editions if folder != current[name]]
+        return sorted(replaced + self.abandoned())
 
     def missing(self, names: Iterable[str]) -> list[str]:
         """Those of the named slices that the table doesn't hold."""

@@ -13,7 +13,8 @@ def ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str) -
     """Append newly landed files to a warehouse folder exactly once; return the rows taken in.
 
     Spark's file sink records what each batch committed, and `spark.read.parquet(warehouse)` sees
-    just that. Files are taken as they appear, so a reissued month belongs to the batch loader.
+    just that. Editions replaced before the run are passed over. The folder can only grow, so a
+    month that is reissued after it was taken in belongs to the batch loader.
     """
     trips = read_arrivals(spark, landing, CORE_TRIP_SCHEMA)
     writer = trips.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)

@@ -5,6 +5,7 @@ without one Spark's own state would grow forever. The jobs here merge each batch
 instead. Spark repeats a batch that was interrupted; the batch's tag makes that harmless.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.schemas import SOURCE_FILE
+from cabstand.sources.tables import SlicedTable
 
 
 def read_arrivals(
@@ -19,13 +21,18 @@ def read_arrivals(
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below a folder, however old they are.
 
-    If the schema has `source_file` and a file doesn't, the file's own name fills it.
+    What a landing job has replaced or abandoned there by now is left out. If the schema has
+    `source_file` and a file doesn't, the file's own name fills it.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     any_case = "*.[pP][aA][rR][qQ][uU][eE][tT]"
     rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=any_case)
+    stale = [path.rpartition("/load-")[2] for path in SlicedTable(spark, folder).superseded()]
+    if stale:
+        in_stale_folder = f"/load-({'|'.join(map(re.escape, stale))})/"
+        rows = rows.where(~F.col("_metadata.file_path").rlike(in_stale_folder))
     if SOURCE_FILE not in schema.names:
         return rows
     return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, "_metadata.file_name"))

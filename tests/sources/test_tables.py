@@ -39,6 +39,15 @@ def test_readings_before_and_after_an_append_stay_apart_in_one_query(spark, tmp_
     assert rows_of(before.groupBy().count().union(table.read().groupBy().count())) == [(1,), (2,)]
 
 
+def test_many_appends_are_folded_into_one_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cabstand.sources.tables.MAX_APPENDS", 2)
+    table = Table(spark, str(tmp_path), TRIP_SCHEMA)
+    for name in "abcde":
+        assert rows_of(table.append(totals(spark, **{name: 1.0})), "source_file") == [(name,)]
+    assert content(table) == [(name, 1.0) for name in "abcde"]
+    assert len(table.loads()) == 2
+
+
 def test_an_unwritten_table_without_a_schema_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
@@ -53,6 +62,7 @@ def test_a_failed_replacement_changes_nothing(spark, tmp_path, kind):
     assert content(table) == [("a", 1.0)]
     table.replace(totals(spark, b=4.0))
     assert content(table) == [("b", 4.0)]
+    assert len(table.superseded()) == 2
 
 
 def test_a_load_that_stopped_while_committing_is_invisible(spark, tmp_path):

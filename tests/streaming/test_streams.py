@@ -68,6 +68,17 @@ def test_each_landed_file_is_ingested_once_however_late(spark, tmp_path):
     assert stored == [("new", 1), ("new", 1), ("old.PARQUET", 7)]
 
 
+def test_replaced_and_abandoned_editions_are_not_ingested(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("landing", "warehouse", "checkpoint")]
+    for vendor, names in enumerate([["a", "B"], ["a", "B"], ["B"]]):
+        trips = [trip(source_file=name, vendorid=vendor) for name in names]
+        SlicedTable(spark, folders[0]).publish(trips_frame(spark, *trips))
+    min(tmp_path.glob("landing/*/_SUCCESS")).unlink()
+    ingest(spark, *folders)
+    stored = rows_of(spark.read.parquet(folders[1]), "source_file", "vendorid")
+    assert stored == [("B", 2), ("a", 1)]
+
+
 def test_a_streamed_star_equals_one_loaded_at_once(spark, follow, awkward_dir, tmp_path):
     trips, zones = read_trips(spark, awkward_dir), read_zone_lookup(spark, awkward_dir)
     streamed, loaded = (StarStore(spark, str(tmp_path / name)) for name in ("streamed", "loaded"))

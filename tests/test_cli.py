@@ -51,8 +51,10 @@ def test_the_stages_one_by_one(spark, call, inputs, deliver):
     assert call("manifest", lake / "landing").count() == 2
     assert rows_of(call("load-warehouse", lake), "status", "row_count") == [("loaded", 2)] * 2
     assert cli.main(list(map(str, ["load-star", lake, *zones, "--strict"]))) == 1
+    assert rows_of(call("reconcile", lake), "balanced") == [(False,)] * 2
     assert (FACT, 3) in rows_of(call("load-star", lake, *zones))
-    assert rows_of(call("check", lake), "outcome") == [("pass",)] * 36
+    assert rows_of(call("reconcile", lake), "rejects", "balanced") == [(0, True), (1, True)]
+    assert rows_of(call("check", lake, "--strict"), "outcome") == [("pass",)] * 36
     deliver("2024-02", trip(total_amount=1000.0))
     call("reissue", lake, *source, *zones, "--file", monthly("2024-02"))
     assert call("superseded", lake).count() == 4
@@ -87,6 +89,12 @@ def test_streams(spark, call, inputs, tmp_path):
     assert rows_of(call("stream", lake, "keys", tmp_path / "facts"), "outcome") == [("pass",)] * 6
 
 
+def test_a_failed_check_is_an_error_only_if_asked(spark, tmp_path):
+    Lake(spark, str(tmp_path)).star.create()
+    assert cli.main(["check", str(tmp_path)]) == 0
+    assert cli.main(["check", str(tmp_path), "--strict"]) == 1
+
+
 def test_csv_files_are_converted(call, tmp_path):
     (tmp_path / "a.csv").write_text("VendorID,extra\n1,2\n3\n")
     assert rows_of(call("convert-csv", tmp_path, tmp_path / "converted")) == [("a.csv", 1)]
