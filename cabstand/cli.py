@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
 
@@ -16,6 +16,9 @@ from cabstand.analytics import queries as analytics_queries
 from cabstand.errors import ConstraintViolation, RefusedInput
 from cabstand.functions.clock import wall_clock
 from cabstand.models import queries as model_queries
+from cabstand.models.demand import forecast_week
+from cabstand.models.store import ModelStore
+from cabstand.models.trips import CancellationModel, DurationModel, FareModel
 from cabstand.operators.frames import literal_table
 from cabstand.plans import csv_conversion, dimensions, landing, maintenance, star, warehouse
 from cabstand.plans import queries as plan_queries
@@ -23,6 +26,8 @@ from cabstand.plans.end_to_end import Lake
 from cabstand.quality import queries as quality_queries
 from cabstand.reports import browse
 from cabstand.reports import queries as report_queries
+from cabstand.reports.summaries import summary_cube
+from cabstand.reports.view import star_join
 from cabstand.schemas import CORE_TRIP_SCHEMA, FACT, SOURCE_FILE, STAR_SCHEMAS, TEXT, TIME, struct
 from cabstand.session import build_session
 from cabstand.sources.database import Database
@@ -53,6 +58,8 @@ def public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable]:
 QUERIES = public_functions(
     [plan_queries, quality_queries, report_queries, analytics_queries, model_queries]
 )
+TRIP_MODELS = {"duration": DurationModel, "fare": FareModel, "cancellation": CancellationModel}
+FORECAST_HISTORY = timedelta(weeks=52)
 TRIP_STREAMS = {"demand": ZoneDemand, "spells": BusySpells}
 FACT_STREAMS = {"takings": LiveTakings, "keys": KeyMonitor}
 
@@ -65,6 +72,7 @@ ARGUMENTS = {
     "database": {"help": "name of the catalog database"},
     "requests": {"help": "Parquet table with id_vendor, id_time, id_zone and id_payment_type"},
     "job": {"choices": ["ingest", "star", *TRIP_STREAMS, *FACT_STREAMS]},
+    "model": {"choices": ["demand", *TRIP_MODELS]},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "url": {"help": "JDBC address"},
@@ -73,6 +81,7 @@ ARGUMENTS = {
     "--months": {"choices": ["missing", "all", "latest", "backfill"], "default": "missing"},
     "--file": {"required": True, "help": "name of a monthly file"},
     "--as-of": {"type": datetime.fromisoformat, "help": "date of the run; by default now"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first day not to learn"},
     "--store": {"help": "load this folder tree instead of the lake's landing store"},
     "--tolerant": {"action": "store_true", "help": "skip and report unreadable files"},
     "--strict": {"action": "store_true", "help": "end in error if any rule is broken"},
@@ -181,6 +190,32 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return lake.dashboard.headline.read()
 
 
+@command("lake")
+def summarize(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the stored takings by year, borough, vendor and payment method."""
+    lake = Lake(spark, args.lake)
+    return lake.summary.replace(summary_cube(star_join(lake.star.read())))
+
+
+@command("lake", "--zones")
+def clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the cleaned copy of the warehouse and account for the rows left out."""
+    lake = Lake(spark, args.lake)
+    lake.cleaned.write(lake.warehouse.read(), _zones(spark, args))
+    return lake.cleaned.account()
+
+
+@command("lake", "model", "target", "--cutoff")
+def train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and store a model on the warehouse's earlier trips; report its error on later ones."""
+    trips, store = Lake(spark, args.lake).warehouse.read(), ModelStore(spark, args.target)
+    if args.model in TRIP_MODELS:
+        TRIP_MODELS[args.model](store).backtest(trips, args.cutoff)
+    else:
+        forecast_week(trips, store, args.cutoff - FORECAST_HISTORY, args.cutoff)
+    return store.evaluation.read()
+
+
 @command("lake", "database")
 def register(spark: SparkSession, args: Arguments) -> DataFrame:
     """Create or update the star schema's tables in the Spark catalog."""

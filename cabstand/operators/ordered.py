@@ -17,12 +17,15 @@ from cabstand.operators.frames import named
 from cabstand.operators.joins import lookup_side
 
 RANGES_PER_TASK = 4
+# More ranges would make the quantile summaries that tasks exchange too large.
+MAX_RANGES = 2_048
 
 
 def with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add `_range`, which rises with a non-null numeric column and splits the rows about evenly."""
-    ranges = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(column, [step / ranges for step in range(ranges)], 0.25 / ranges)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(RANGES_PER_TASK * tasks, MAX_RANGES)
+    cuts = rows.approxQuantile(column, [step / ranges for step in range(ranges)], 0.5 / ranges)
     splits = [-inf, *sorted(set(cuts) or [0.0]), inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
 

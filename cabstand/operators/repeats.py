@@ -12,7 +12,9 @@ def repeat_rows(counted: DataFrame, count: str, number: str | None = None) -> Da
     A row's first chunk of copies is made where the row is. Further chunks are dealt out over the
     cluster first, so a row that stands for a third of a table doesn't expand inside one task.
     """
-    copies, first, size = F.col(count), F.col("_first"), F.lit(COPIES_PER_CHUNK).cast("bigint")
+    copies, first = F.col(count), F.col("_first")
+    # Both a chunk and the list of chunks are arrays; the square root keeps both short.
+    size = F.greatest(F.lit(COPIES_PER_CHUNK), F.ceil(F.sqrt(copies)))
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_chunks = counted.where(copies > 0).withColumn("_first", F.lit(0).cast("bigint"))
     further_starts = F.when(copies > size, F.sequence(size, copies - 1, size))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans import landing, star, warehouse
 from cabstand.quality.checks import run_suites
+from cabstand.quality.cleaning import CleanedTrips
 from cabstand.quality.suites import STAR_SUITES
 from cabstand.reports.dashboard import Dashboard, takings_by_vendor_and_payment
 from cabstand.reports.view import trip_view
@@ -26,6 +27,8 @@ class Lake:
         self.star = StarStore(spark, f"{root}/star")
         self.quality_report = Table(spark, f"{root}/quality_report")
         self.dashboard = Dashboard(spark, f"{root}/dashboard")
+        self.summary = Table(spark, f"{root}/summary")
+        self.cleaned = CleanedTrips(spark, f"{root}/cleaned")
 
     def land(self, source: DataFrame) -> DataFrame:
         """Land the source's files that the lake lacks."""
@@ -59,8 +62,9 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders that replacements have left behind and new readers no longer open."""
-        tables = [self.landing, self.warehouse, self.quality_report, *self.dashboard.tables()]
+        tables = [self.landing, self.warehouse, self.cleaned.table]
         tables += [*self.star.tables.values(), self.star.quarantine, self.star.invalid_times]
+        tables += [self.quality_report, self.summary, *self.dashboard.tables()]
         return sorted(folder for table in tables for folder in table.superseded())
 
     def run(self, source: DataFrame, zone_lookup: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ were read from, because a replacement never touches the files it replaces.
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ log = logging.getLogger(__name__)
 CASCADING = (VENDOR, TIME, ZONE)
 
 
+class ClearedFacts(NamedTuple):
+    """All `facts`, with `cleared` true where a removal took their key, and how many now lack it."""
+
+    facts: DataFrame
+    lacking: int
+
+
 def _removed_members(star: Star, requests: DataFrame, dimension: str) -> KeySet:
     """The requested members that the dimension holds."""
     key = DIMENSION_KEYS[dimension]
@@ -51,11 +59,10 @@ def cascade_delete(star: Star, requests: DataFrame, target: StarStore) -> None:
 
 def set_null_delete(
     star: Star, requests: DataFrame, target: StarStore, allow_null: bool = False
-) -> DataFrame:
+) -> ClearedFacts:
     """Remove requested payment types and clear that key in their facts.
 
-    The key is mandatory, so removing a code in use is refused unless `allow_null` is set. Returns
-    all facts, with `cleared` true where this run removed the key.
+    The key is mandatory, so removing a code in use is refused unless `allow_null` is set.
     """
     key = DIMENSION_KEYS[PAYMENT]
     removed = _removed_members(star, requests, PAYMENT)
@@ -68,7 +75,7 @@ def set_null_delete(
     target.replace({PAYMENT: removed.drop(star[PAYMENT], [key])})
     if lacking:
         log.warning("%d facts now lack a payment type, %d through this removal", lacking, cleared)
-    return facts
+    return ClearedFacts(facts, lacking)
 
 
 def repair_times(times: DataFrame, target: StarStore) -> DataFrame:

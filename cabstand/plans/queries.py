@@ -292,7 +292,7 @@ def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts once the requested payment types are removed and their keys cleared."""
     tables = read_star(spark, data_dir, [FACT, PAYMENT])
     requests = read_table(spark, data_dir, "dimension_deletes")
-    return maintenance.set_null_delete(tables, requests, _new_star(spark), allow_null=True)
+    return maintenance.set_null_delete(tables, requests, _new_star(spark), allow_null=True).facts
 
 
 def time_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:

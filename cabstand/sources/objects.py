@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.errors import RefusedInput
 from cabstand.functions.filenames import PARQUET_SUFFIX, base_name, file_month, has_parquet_suffix
 from cabstand.operators.frames import literal_table
 from cabstand.schemas import LONG, TEXT, struct
@@ -41,6 +42,8 @@ def _walk(spark: SparkSession, store: str, prefix: str = "") -> Iterator[StoredO
 
 def stored_objects(spark: SparkSession, store: str) -> list[StoredObject]:
     """Every object at any depth. A published file is one entry, however many parts it has."""
+    if not filesystem.exists(spark, store):
+        raise RefusedInput(f"there is no folder {store}")
     published = [
         StoredObject(key, folder, filesystem.total_size(spark, folder), published=True)
         for key, folder in SlicedTable(spark, store).editions().items()

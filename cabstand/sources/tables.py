@@ -3,8 +3,8 @@
 Every write is one Spark job into a new numbered folder below the table, called a load. Spark puts
 a `_SUCCESS` file there when the job commits, and only then does the load replace anything. So a
 reader never sees half a replacement, a stopped job can simply be started again, a table can be
-rebuilt from itself, and nothing depends on renaming folders, which object stores can't do
-atomically. Nothing is deleted either: `superseded` lists what a retention rule may remove.
+rebuilt from itself, and no step needs an atomic rename, which object stores lack. Nothing is
+deleted either: `superseded` lists what a retention rule may remove.
 
 A table has one writer at a time.
 """
@@ -14,7 +14,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,7 +82,7 @@ class LoadFolders:
         return f"{folder}.{tag}" if tag else folder
 
     @staticmethod
-    def _writer(rows: DataFrame):
+    def _writer(rows: DataFrame) -> DataFrameWriter:
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
         return rows.write.mode("append").option(marker, "true")
 

@@ -40,18 +40,18 @@ def test_a_cascade_that_stopped_after_the_facts_is_completed_in_place(store, req
     assert rows_of(after[FACT]) == rows_of(before[FACT].where(f"({uses_one}) IS NOT TRUE"))
 
 
-def test_a_payment_type_in_use_is_removed_only_if_nulls_are_allowed(store, requests, caplog):
+def test_a_payment_type_in_use_is_removed_only_if_nulls_are_allowed(store, requests):
     untouched, before = files_below(store.path), store.read()
     with pytest.raises(ConstraintViolation):
         maintenance.set_null_delete(before, requests, store)
     assert files_below(store.path) == untouched
-    maintenance.set_null_delete(before, requests, store, allow_null=True)
+    outcome = maintenance.set_null_delete(before, requests, store, allow_null=True)
     after = store.read()
     lacking = before[FACT].where("id_payment_type IS NULL OR id_payment_type = 2").count()
     assert after[FACT].count() == before[FACT].count()
     assert after[FACT].where("id_payment_type IS NULL").count() == lacking
     assert rows_of(after[PAYMENT], "id_payment_type") == [(None,), (1,), (3,), (7,)]
-    assert f"{lacking} facts now lack a payment type" in caplog.text
+    assert outcome.lacking == lacking
 
 
 def test_a_repaired_dimension_needs_no_repair(store):

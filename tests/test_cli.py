@@ -44,6 +44,7 @@ def inputs(tmp_path, deliver):
 def test_the_stages_one_by_one(spark, call, inputs, deliver):
     lake, source, zones = inputs
     assert cli.main(["check", str(lake)]) == 1
+    assert cli.main(["load-warehouse", str(lake)]) == 1
     latest = call("land", lake, *source, "--months", "latest", "--as-of", "2024-02-15")
     assert rows_of(latest, "file_name", "rows_written") == [(monthly("2024-01"), 2)]
     backfill = call("land", lake, *source, "--months", "backfill", "--as-of", "2024-02-15")
@@ -79,6 +80,17 @@ def test_a_full_run_and_its_maintenance(spark, call, inputs, tmp_path):
     assert (FACT, 3) in rows_of(call("import-warehouse", tmp_path / "other", url, *zones))
 
 
+def test_summaries_cleaning_and_models_work_on_the_lake(call, inputs, tmp_path):
+    lake, source, zones = inputs
+    call("run", lake, *source, *zones)
+    assert rows_of(call("summarize", lake).where("rolled_up = 15"), "trip_count") == [(3,)]
+    verdicts = rows_of(call("clean", lake, *zones), "verdict", "row_count")
+    assert verdicts == [("kept", 1), ("kept", 2), ("unknown_code", 1)]
+    for model in ("demand", "duration"):
+        evaluation = call("train", lake, model, tmp_path / model, "--cutoff", "2024-02-01")
+        assert rows_of(evaluation, "held_out_rows") == [(2,)]
+
+
 def test_streams(spark, call, inputs, tmp_path):
     lake, source, zones = inputs
     call("run", lake, *source, *zones)
