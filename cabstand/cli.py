@@ -241,8 +241,7 @@ def remove_members(spark: SparkSession, args: Arguments) -> DataFrame:
     store = Lake(spark, args.lake).star
     requests = spark.read.schema(DECLARED_SCHEMAS["dimension_deletes"]).parquet(args.requests)
     before = store.read()
-    maintenance.set_null_delete(before, requests, store, args.allow_null)
-    maintenance.cascade_delete(store.read(), requests, store)
+    maintenance.remove_members(store, requests, args.allow_null)
     return star.growth(before, store.read())
 
 

@@ -25,7 +25,7 @@ class MissingTables(RefusedInput):
 
 
 class ColumnCollision(RefusedInput):
-    """Two columns have the same name once lower-cased."""
+    """Two columns have the same name once lower-cased, or a column has a reserved name."""
 
 
 class UnreadableObjects(RefusedInput):

@@ -61,3 +61,8 @@ def source_files(rows: DataFrame) -> list[str]:
 def of_files(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows of the named files. The filter lets Parquet skip the other files' row groups."""
     return rows.where(F.col(SOURCE_FILE).isin(list(names)))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,10 +7,13 @@ pass at most. Every loop runs until its answer is exact or within the stated tol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.frames import shuffle_tasks
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.sources.filesystem import materialize
 
 STEPS_PER_PASS = 10
+# Up to this many nodes, extending paths by whole paths is cheap and saves most of the passes.
+DOUBLING_NODES = 400
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -96,11 +99,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     improved = F.lit(True).alias("improved")
     paths = edges.where("source <> target").select("source", "target", length, improved)
     while not paths.where("improved").isEmpty():
-        # An edge that a detour has beaten can't be part of any best path.
-        unbeaten = paths.where(f"length % {scale} = 1").drop("improved")
-        onward = broadcast_if_small(unbeaten.toDF("target", "next", "step"))
+        # In a large graph, paths grow only by those single edges that no detour has beaten.
+        steps = paths if scale <= DOUBLING_NODES else paths.where(f"length % {scale} = 1")
+        onward = broadcast_if_small(steps.drop("improved").toDF("target", "next", "step"))
         extended = (
             paths.where("improved")
+            .repartition(shuffle_tasks(paths), "source")
             .join(onward, "target")
             .where("source <> next")
             .selectExpr("source", "next AS target", "length + step AS length")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.conditions import any_of
-from cabstand.operators.frames import named
+from cabstand.operators.frames import named, shuffle_tasks
 from cabstand.operators.joins import lookup_side
 
 RANGES_PER_TASK = 4
@@ -23,8 +23,7 @@ MAX_RANGES = 2_048
 
 def with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add `_range`, which rises with a non-null numeric column and splits the rows about evenly."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(RANGES_PER_TASK * tasks, MAX_RANGES)
+    ranges = min(RANGES_PER_TASK * shuffle_tasks(rows), MAX_RANGES)
     cuts = rows.approxQuantile(column, [step / ranges for step in range(ranges)], 0.5 / ranges)
     splits = [-inf, *sorted(set(cuts) or [0.0]), inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)

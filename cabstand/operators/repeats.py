@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.frames import shuffle_tasks
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -15,7 +17,7 @@ def repeat_rows(counted: DataFrame, count: str, number: str | None = None) -> Da
     copies, first = F.col(count), F.col("_first")
     # Both a chunk and the list of chunks are arrays; the square root keeps both short.
     size = F.greatest(F.lit(COPIES_PER_CHUNK), F.ceil(F.sqrt(copies)))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(counted)
     first_chunks = counted.where(copies > 0).withColumn("_first", F.lit(0).cast("bigint"))
     further_starts = F.when(copies > size, F.sequence(size, copies - 1, size))
     further_chunks = counted.withColumn("_first", F.explode(further_starts)).repartition(tasks)

@@ -78,6 +78,19 @@ def set_null_delete(
     return ClearedFacts(facts, lacking)
 
 
+def remove_members(store: StarStore, requests: DataFrame, allow_null: bool = False) -> None:
+    """Apply both kinds of removal in place, skipping a kind that no request names."""
+
+    def requested(*dimensions: str) -> bool:
+        keys = [DIMENSION_KEYS[name] for name in dimensions]
+        return not requests.dropna(how="all", subset=keys).isEmpty()
+
+    if requested(PAYMENT):
+        set_null_delete(store.read(), requests, store, allow_null)
+    if requested(*CASCADING):
+        cascade_delete(store.read(), requests, store)
+
+
 def repair_times(times: DataFrame, target: StarStore) -> DataFrame:
     """Write one true row per valid key, set the other rows aside, and return the keys that changed.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.errors import ColumnCollision
 from cabstand.operators.frames import literal_table
 from cabstand.schemas import SOURCE_FILE, TEXT, struct
 from cabstand.sources import filesystem
@@ -204,6 +205,8 @@ class SlicedTable(LoadFolders):
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, key: Column, slice_ids: Iterable[str], tag: str = "") -> None:
+        if "slice" in map(str.lower, rows.columns):
+            raise ColumnCollision(f"{self.path} can't store a column named slice")
         folder = self._next_load(tag)
         for name in slice_ids:
             filesystem.make_folder(self.spark, f"{folder}/slice={name}")

@@ -4,7 +4,6 @@ Both tables are stored by month. A batch rewrites only the months that it touche
 rewrites is bounded by zones and calendar time, however many trips there have been.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,9 +25,12 @@ def _month(moment: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def _months(rows: DataFrame, *moments: Column) -> set[int]:
-    months = rows.select(F.explode(F.array([_month(moment) for moment in moments]))).distinct()
-    return {month for (month,) in months.collect()}
+def _months(rows: DataFrame, moment: str, margin: timedelta = timedelta()) -> set[int]:
+    """The months that lie within `margin` of any of the rows' moments."""
+    ends = _month(F.col(moment) - F.lit(margin)), _month(F.col(moment) + F.lit(margin))
+    spans = rows.select(*ends).toDF("first", "last").distinct().collect()
+    numbers = {number for first, last in spans for number in range(first, last + 1)}
+    return {number for number in numbers if 1 <= number % 100 <= 12}
 
 
 class ZoneDemand:
@@ -51,7 +53,7 @@ class ZoneDemand:
             F.when(is_cancelled(), 1).otherwise(0).alias("cancelled_count"),
         )
         updated = (
-            arrived.unionByName(self.table.read(map(str, _months(arrived, start))))
+            arrived.unionByName(self.table.read(map(str, _months(arrived, "window_start"))))
             .groupBy("pulocationid", start)
             .agg(*[F.sum(name).alias(name) for name in ("trip_count", "cancelled_count")])
         )
@@ -62,9 +64,9 @@ class ZoneDemand:
         return self.table.read()
 
 
-def merge_spells(spells: DataFrame, gap: timedelta, within: Sequence[Column] = ()) -> DataFrame:
+def merge_spells(spells: DataFrame, gap: timedelta) -> DataFrame:
     """Join a zone's spells wherever one begins at most `gap` after all earlier ones have ended."""
-    order = Window.partitionBy("pulocationid", *within).orderBy("first_pickup")
+    order = Window.partitionBy("pulocationid").orderBy("first_pickup")
     ended = F.max("last_pickup").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = ended.isNull() | (F.col("first_pickup") > ended + F.lit(gap))
     return (
@@ -111,8 +113,8 @@ class BusySpells:
 
     def _affected_months(self, pickups: DataFrame) -> set[int]:
         """The months near the pickups, and those in which a spell began that reaches into them."""
-        near = _months(pickups, F.col(PICKUP) - F.lit(self.gap), F.col(PICKUP) + F.lit(self.gap))
+        near = _months(pickups, PICKUP, self.gap)
         first, last = _month(F.col("first_pickup")), _month(F.col("last_pickup"))
         reaches = F.exists(F.lit(sorted(near)).cast("array<int>"), lambda m: m.between(first, last))
         reaching = self.table.read().where((first < last) & reaches)
-        return near | _months(reaching, F.col("first_pickup"))
+        return near | _months(reaching, "first_pickup")

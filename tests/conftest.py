@@ -1,8 +1,11 @@
 """The Spark session and the dataset folders that the tests run on."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cabstand.session import build_session
@@ -71,6 +74,7 @@ def nothing_is_small(monkeypatch, settings):
     for limit in ("TINY_BYTES", "BROADCAST_BYTES", "LISTED_KEYS"):
         monkeypatch.setattr(f"cabstand.operators.joins.{limit}", 0)
     monkeypatch.setattr("cabstand.operators.repeats.COPIES_PER_CHUNK", 2)
+    monkeypatch.setattr("cabstand.operators.graphs.DOUBLING_NODES", 0)
     monkeypatch.setattr("cabstand.reports.view.INDEX_FROM_RATIO", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
@@ -84,3 +88,21 @@ def awkward_dir_as_if_huge(awkward_dir, nothing_is_small) -> str:
 def data_dir(request) -> str:
     """Each dataset folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def pending_results() -> dict[str, dict[Callable, Future]]:
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, data_dir, query, pending_results) -> pa.Table:
+    """The rows of `query`. A module's `CASES` run side by side, as they mostly wait on Spark."""
+    dataset = request.node.callspec.params["data_dir"]
+    if dataset not in pending_results:
+        with ThreadPoolExecutor(4) as pool:
+            pending_results[dataset] = {
+                case: pool.submit(lambda run: run(spark, data_dir).toArrow(), case)
+                for case in request.module.CASES
+            }
+    return pending_results[dataset][query].result()

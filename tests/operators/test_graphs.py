@@ -29,6 +29,16 @@ def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, name):
     assert rows_of(graphs.shortest_paths(edges)) == brute_force.shortest_paths(GRAPHS[name])
 
 
+@pytest.mark.parametrize("doubling_nodes", [0, 100])
+def test_both_ways_of_growing_paths_find_the_best_ones(spark, monkeypatch, doubling_nodes):
+    monkeypatch.setattr(graphs, "DOUBLING_NODES", doubling_nodes)
+    draw = random.Random(0)
+    pairs = {(draw.randrange(25), draw.randrange(25)) for _ in range(70)}
+    legs = [(*pair, draw.choice([1, 2, 3, 30])) for pair in sorted(pairs)]
+    edges = literal_table(spark, legs, struct(source=LONG, target=LONG, cost=LONG))
+    assert rows_of(graphs.shortest_paths(edges)) == brute_force.shortest_paths(legs)
+
+
 def test_components_follow_long_chains_and_long_cycles(spark):
     names = random.Random(0).sample(range(-500, 500), 171)
     chain, cycle, alone = names[:100], names[100:170], names[170]

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.errors import ColumnCollision
 from cabstand.schemas import TRIP_SCHEMA
 from cabstand.sources import filesystem
 from cabstand.sources.tables import SlicedTable, Table, slice_id
@@ -95,6 +96,11 @@ def test_any_name_makes_a_slice_that_can_be_read_alone(spark, tmp_path):
         assert spark.read.parquet(table.editions()[slice_id(name)]).columns == TRIP_SCHEMA.names
 
 
+def test_a_column_named_like_the_slice_folders_is_refused_not_lost(spark, tmp_path):
+    with pytest.raises(ColumnCollision):
+        SlicedTable(spark, str(tmp_path)).publish(totals(spark).withColumn("Slice", F.lit(1)))
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = (filesystem.scratch_folder(spark, "work") for _ in range(2))
     shared = spark.conf.get(filesystem.CHECKPOINT_SETTING, None)

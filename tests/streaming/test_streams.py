@@ -142,6 +142,13 @@ def test_spells_equal_those_found_by_sorting(spark, follow, tmp_path):
     assert rows_of(spells.read()) == [spell for spell in expected if spell[3] >= 3]
 
 
+def test_a_gap_that_spans_a_whole_month_loses_none_of_its_spells(spark, tmp_path):
+    spells = BusySpells(spark, str(tmp_path), gap=timedelta(days=20))
+    for zone in (1, 2):
+        spells.absorb(trips_frame(spark, trip(datetime(2024, 1, 15), pulocationid=zone)), str(zone))
+    assert rows_of(spells.read(min_pickups=1), "pulocationid") == [(1,), (2,)]
+
+
 def test_a_late_pickup_joins_spells_across_months_and_rewrites_only_those(spark, tmp_path):
     spells = BusySpells(spark, str(tmp_path), gap=timedelta(days=20))
     days = [datetime(2024, 1, 10) + timedelta(days=20 * step) for step in range(8)]
