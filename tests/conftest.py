@@ -11,6 +11,9 @@ import pytest
 from cabstand.session import build_session
 from tests import awkward
 
+# Thousands of tiny jobs never run long enough for the optimising compiler to pay.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
-            # Thousands of tiny jobs never run long enough for the optimising compiler to pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "3g",
         },
     )

@@ -15,7 +15,8 @@ from cabstand.sources.dataset import read_trips
 from tests.helpers import rows_of, sql_rows, trip, trips_frame
 
 CUTOFF = queries.HELD_OUT_FROM
-HELD_OUT = {
+# Which trips each model is tried on.
+CASES = {
     queries.trip_duration_model: f"""pulocationid IS NOT NULL AND dolocationid IS NOT NULL
         AND {TRIP_MICROS} BETWEEN 60e6 AND 10800e6""",
     queries.fare_estimate_model: f"""{is_finite("fare_amount")} AND {is_finite("trip_distance")}
@@ -44,10 +45,10 @@ def test_factors_shrink_rare_levels_and_leave_unseen_ones_alone(spark):
     assert predicted == pytest.approx({None: 2 * 12 / 4, 1: 2 * 12 / 20, 2: 2.0})
 
 
-@pytest.mark.parametrize("query", HELD_OUT)
-def test_every_held_out_row_gets_a_finite_positive_prediction(spark, data_dir, query):
-    wanted = f"SELECT count(*) FROM yellow_trips WHERE {PICKUP} >= '{CUTOFF}' AND {HELD_OUT[query]}"
-    predicted = np.array([row[-1] for row in query(spark, data_dir).collect()], dtype=float)
+@pytest.mark.parametrize("query", CASES)
+def test_every_held_out_row_gets_a_finite_positive_prediction(result, data_dir, query):
+    wanted = f"SELECT count(*) FROM yellow_trips WHERE {PICKUP} >= '{CUTOFF}' AND {CASES[query]}"
+    predicted = result.columns[-1].to_numpy()
     assert [(len(predicted),)] == sql_rows(wanted, data_dir)
     assert (np.isfinite(predicted) & (predicted > 0)).all()
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from cabstand.operators import graphs
+from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import literal_table
 from cabstand.schemas import LONG, struct
 from tests import brute_force
@@ -16,11 +17,13 @@ GRAPHS = {
 }
 
 
-@pytest.mark.parametrize("name", GRAPHS)
-def test_page_rank_solves_the_walk(spark, name):
-    edges = literal_table(spark, GRAPHS[name], struct(source=LONG, target=LONG, weight=LONG))
-    scores = dict(rows_of(graphs.page_rank(edges)))
-    assert scores == pytest.approx(brute_force.page_rank(GRAPHS[name]), abs=1e-9)
+def test_page_rank_solves_the_walk(spark):
+    def solve(edges):
+        table = literal_table(spark, edges, struct(source=LONG, target=LONG, weight=LONG))
+        return dict(rows_of(graphs.page_rank(table)))
+
+    for name, scores in zip(GRAPHS, map_together(spark, solve, GRAPHS.values())):
+        assert scores == pytest.approx(brute_force.page_rank(GRAPHS[name]), abs=1e-9), name
 
 
 @pytest.mark.parametrize("name", GRAPHS)
