@@ -3,11 +3,17 @@
 Long outputs, such as ids and texts, are reported as digests, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.bpe import BytePairCodec
+from cabstand.llm.katz import KatzModel
+from cabstand.llm.language_id import LanguageIdentifier
+from cabstand.llm.near_duplicates import NearDuplicates
 from cabstand.llm.packing import pack_documents
+from cabstand.llm.quality_classifier import MIN_SCORE, QualityClassifier
+from cabstand.llm.quality_rules import QualityRules
+from cabstand.llm.repeated_spans import remove_repeated_spans
 from cabstand.llm.token_store import TokenStore
 from cabstand.llm.tokenizing import ID_TYPE, DocumentEncoder, tokenizer_path
 from cabstand.sources.dataset import read_table
@@ -21,11 +27,68 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def trained_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """A classifier fitted to the dataset's `labels`, of which a fifth are held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return QualityClassifier.fit(docs, labels.where(~in_fold(0, 5)))
+
+
 def packing_encoder() -> DocumentEncoder:
     """The tokenizer of the packed training sequences."""
     return DocumentEncoder(tokenizer_path("byte_bpe_50k.json"), END_ID)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return NearDuplicates().classes(read_documents(spark, data_dir))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what removing all repeated strings of 200 bytes takes, and what it leaves."""
+    return remove_repeated_spans(read_documents(spark, data_dir)).select(
+        "document.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a Katz model of the corpus less a held-out seventh."""
+    model, scores = KatzModel.fit_and_score(read_documents(spark, data_dir), ~in_fold(2, 7))
+    held_out = (~F.col("trained")).alias("held_out")
+    total = F.lit(model.unigram.total).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", total, "base_score", "score")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that never saw a held-out quarter of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict("text").alias("predicted")
+    return docs.select("doc_id", held_out, predicted).select("doc_id", "held_out", "predicted.*")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and 1 as `predicted` if it is high enough to keep."""
+    docs = read_documents(spark, data_dir)
+    score = trained_quality_classifier(docs, data_dir).score("text").alias("score")
+    scored = docs.select("doc_id", in_fold(0, 5), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and line counts, its share of content, and whether the rules keep it."""
+    docs = read_documents(spark, data_dir)
+    verdict = QualityRules.fit(docs).judge("text").alias("verdict")
+    return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of ids and digests of the ids and of the bytes they decode to."""
     codec = BytePairCodec(tokenizer_path("byte_bpe_multi_50k.tiktoken"))

@@ -105,7 +105,7 @@ def map_blocks(function: Callable[..., pa.Array], result_type: str, *columns: Co
     return F.arrow_udf(apply, result_type)(*columns)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, and free the shuffle files that led to them.
 
     Otherwise those files stay until the JVM happens to collect garbage, and a job of several steps
@@ -115,6 +115,6 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
