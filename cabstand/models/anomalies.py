@@ -7,7 +7,7 @@ trips far from the first fit, so gross errors don't widen it enough to hide them
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import trip_seconds
@@ -19,9 +19,12 @@ from cabstand.schemas import PICKUP, SOURCE_FILE
 from cabstand.sources.filesystem import materialize
 
 MEASURES = ("fare_amount", "trip_distance", "duration_seconds")
+# Smaller values count as these: a dollar, a twentieth of a mile, ten seconds.
+FLOORS = (1.0, 0.05, 10.0)
 LOGS = tuple(f"log_{name}" for name in MEASURES)
 # Metered, flat and agreed fares. Every other code, and null, is pooled as tariff 0.
 TARIFFS = (1, 2, 5)
+# A tariff with fewer trips than this is judged by the cloud of all trips together.
 MIN_TRIPS_PER_TARIFF = 30
 # No measure is taken to vary by less than this share, not even a flat fare.
 LEAST_SPREAD = 0.02
@@ -30,18 +33,27 @@ ANOMALOUS_SCORE = 6.0
 
 
 def _measured(trips: DataFrame) -> DataFrame:
-    """The trips with their `tariff` and the logarithms of their measures, null unless positive."""
+    """The trips with their `tariff` and the logarithms of their measures, null unless finite.
+
+    A refund is measured as the fare that it pays back.
+    """
     tariff = F.when(F.col("ratecodeid").isin(*TARIFFS), F.col("ratecodeid")).otherwise(0)
-    logs = {log: F.when(is_finite(F.col(name)), F.log(name)) for log, name in zip(LOGS, MEASURES)}
+    values = [F.abs(MEASURES[0]), *map(F.col, MEASURES[1:])]
+    logs = {
+        log: F.when(is_finite(value), F.log(F.greatest(value, F.lit(floor))))
+        for log, value, floor in zip(LOGS, values, FLOORS)
+    }
     timed = trips.withColumn("duration_seconds", trip_seconds().cast("double"))
     return timed.withColumns({"tariff": tariff, **logs})
 
 
 def _fit(measured: DataFrame) -> DataFrame:
     """Per tariff, the `center` of the cloud and the inverse of its covariance, row by row."""
+    pooled = F.isnull("tariff")
+    served = F.when(pooled, F.lit([0, *TARIFFS])).otherwise(F.array("tariff"))
     moments = (
-        measured.where(filled(*LOGS))
-        .groupBy("tariff")
+        measured.where(filled(*LOGS) & (F.least(*MEASURES) > 0))
+        .rollup("tariff")
         .agg(
             F.count("*").alias("fitted_trips"),
             F.array([F.avg(log) for log in LOGS]).alias("center"),
@@ -50,7 +62,11 @@ def _fit(measured: DataFrame) -> DataFrame:
                 for i, j in combinations_with_replacement(range(3), 2)
             ],
         )
-        .where(F.col("fitted_trips") >= MIN_TRIPS_PER_TARIFF)
+        .where(pooled | (F.col("fitted_trips") >= MIN_TRIPS_PER_TARIFF))
+        .withColumn("pooled", pooled)
+        .withColumn("tariff", F.explode(served))
+        .withColumn("choice", F.row_number().over(Window.partitionBy("tariff").orderBy("pooled")))
+        .where("choice = 1")
     )
 
     def entry(i: int, j: int) -> Column:
@@ -61,7 +77,7 @@ def _fit(measured: DataFrame) -> DataFrame:
 
     determinant = sum(entry(0, j) * cofactor(0, j) for j in range(3))
     inverse = F.array([cofactor(i, j) / determinant for i in range(3) for j in range(3)])
-    return moments.select("tariff", "fitted_trips", "center", inverse.alias("precision"))
+    return moments.select("tariff", "pooled", "fitted_trips", "center", inverse.alias("precision"))
 
 
 def _score(measured: DataFrame, clouds: DataFrame) -> DataFrame:
@@ -90,8 +106,8 @@ def learn_ordinary_trips(trips: DataFrame, store: ModelStore) -> None:
 def score_trips(trips: DataFrame, store: ModelStore) -> DataFrame:
     """Every trip with its `score`, whether that is `anomalous`, and if so the `odd_measure`.
 
-    The score is null where a measure is missing or not positive, which the fixed checks cover, and
-    where the tariff had too few trips to learn from.
+    The score is null only where a measure is missing or not finite, or if no trip at all was fit to
+    learn from. A fare for no distance, or for no time, is scored like any other.
     """
     anomalous = F.col("score") > ANOMALOUS_SCORE
     return _score(_measured(trips), store.parameters.read()).select(

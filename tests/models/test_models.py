@@ -154,8 +154,9 @@ def test_odd_combinations_stand_out_although_each_value_is_ordinary(spark, store
 
     trips = [ride(draw.uniform(1, 20), ratecodeid=draw.choice([1, 1, 2])) for _ in range(2000)]
     trips += [ride(5.0, fare=2, vendorid=2), ride(5.0, pace=3, vendorid=3)]
-    trips += [ride(5.0, fare=1e6, vendorid=4), ride(0.0, vendorid=5)]
-    trips += [ride(5.0, ratecodeid=5, vendorid=6)]
+    trips += [ride(5.0, fare=1e6, vendorid=4), ride(5.0, pace=0, vendorid=5)]
+    trips += [ride(20.0, vendorid=6) | {"trip_distance": 0.0}, ride(5.0, fare=-1)]
+    trips += [ride(15.0, ratecodeid=5), ride(15.0, fare=1e3, ratecodeid=5, vendorid=7)]
     anomalies.learn_ordinary_trips(trips_frame(spark, *trips), store)
     scored = anomalies.score_trips(trips_frame(spark, *trips), store)
     assert scored.count() == len(trips)
@@ -163,12 +164,15 @@ def test_odd_combinations_stand_out_although_each_value_is_ordinary(spark, store
         (2, "fare_amount"),
         (3, "duration_seconds"),
         (4, "fare_amount"),
-        (5, None),
-        (6, None),
+        (5, "duration_seconds"),
+        (6, "trip_distance"),
+        (7, "fare_amount"),
     ]
 
 
-def test_every_trip_is_scored_or_marked_as_unscorable(spark, data_dir):
-    scores = [row.score for row in queries.trip_anomaly_scores(spark, data_dir).collect()]
-    assert len(scores) == read_trips(spark, data_dir).count()
-    assert all(score is None or 0 <= score < np.inf for score in scores)
+def test_every_trip_with_three_finite_measures_is_scored(spark, data_dir):
+    rows = queries.trip_anomaly_scores(spark, data_dir).collect()
+    assert len(rows) == read_trips(spark, data_dir).count()
+    for row in rows:
+        measured = all(row[name] is not None and np.isfinite(row[name]) for name in anomalies.MEASURES)
+        assert 0 <= row.score < np.inf if measured else row.score is None
