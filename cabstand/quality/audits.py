@@ -13,7 +13,6 @@ from cabstand.functions.filenames import file_month
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import of_files, source_files
-from cabstand.operators.joins import KeySet
 from cabstand.schemas import AMOUNTS, MONEY, PICKUP, SOURCE_FILE, TRIP_KEYS
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", *AMOUNTS)
@@ -22,20 +21,13 @@ PROFILED_COLUMNS = ("passenger_count", "trip_distance", *AMOUNTS)
 def duplicates(trips: DataFrame) -> DataFrame:
     """Groups of rows equal in all but `source_file`, with `copies`, `file_count` and `first_file`.
 
-    A first pass shuffles one hash per row. Only rows whose hash repeats are compared in full, so
-    a collision costs a little time and changes nothing.
+    There is one scan and one shuffle, before which each task has merged the copies that it holds.
     """
-    values = [name for name in trips.columns if name != SOURCE_FILE]
-    marked = trips.withColumn("fingerprint", F.xxhash64(*values))
-    repeated = KeySet(marked.groupBy("fingerprint").count().where("count > 1"), "fingerprint")
     return (
-        repeated.keep(marked, "fingerprint")
-        .groupBy(*values, SOURCE_FILE)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(values)
+        trips.groupBy([name for name in trips.columns if name != SOURCE_FILE])
         .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("file_count"),
+            F.count("*").alias("copies"),
+            F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("file_count"),
             F.min(SOURCE_FILE).alias("first_file"),
         )
         .where("copies > 1")

@@ -1,7 +1,7 @@
 import pytest
 
 from cabstand.quality import queries, sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 CASES = {
     queries.quality_report: sql.QUALITY_REPORT,
@@ -24,3 +24,8 @@ CASES = {
 @pytest.mark.parametrize("query", CASES)
 def test_query_matches_its_sql(result, data_dir, query):
     assert_matches_sql(result, CASES[query], data_dir)
+
+
+def test_duplicates_are_found_with_one_scan_and_one_shuffle(spark, sample_dir):
+    plan = plan_of(queries.duplicate_trips(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), "Join" in plan) == (1, 1, False)
