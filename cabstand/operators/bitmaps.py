@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.conditions import holds
-from cabstand.operators.joins import KeySet, is_small, lookup_side
+from cabstand.operators.joins import KeySet, Members, is_small, lookup_side
 
 WORDS_PER_BLOCK = 16
 
@@ -45,7 +45,7 @@ def absent_keys(wanted: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-class KeyBitmap:
+class KeyBitmap(Members):
     """A set given as rows of `word` and `bits`, small enough to broadcast where its keys are not.
 
     Words are packed into blocks of 1,024 keys. All the seconds of a year make 31,000 such rows.
@@ -77,6 +77,6 @@ class KeyBitmap:
         return rows
 
 
-def members_of(table: DataFrame, column: str) -> KeySet | KeyBitmap:
+def members_of(table: DataFrame, column: str) -> Members:
     """A column's values, ready for `flag`: as they are if the table is small, else as a bitmap."""
     return KeySet(table, column) if is_small(table.select(column)) else KeyBitmap.of(table, column)

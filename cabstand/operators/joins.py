@@ -1,5 +1,6 @@
 """Joins against lookup tables whose size isn't known in advance."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,25 @@ def lookup_side(derived: DataFrame) -> DataFrame:
     return broadcast_if_small(_measurable(derived))
 
 
-class KeySet:
+class Members(ABC):
+    """A set of integer keys against which columns are tested. Null is never a member."""
+
+    @abstractmethod
+    def flag(self, rows: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+        """Add, for each (flag, column) entry, whether the column's value is a member."""
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose column holds a member."""
+        return self.flag(rows, {"_member": column}).where("_member").drop("_member")
+
+    def drop(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """The rows in which none of the columns holds a member."""
+        for column in columns:
+            rows = self.flag(rows, {"_member": column}).where("NOT _member").drop("_member")
+        return rows
+
+
+class KeySet(Members):
     """The distinct non-null values of an integer column, for testing other columns against.
 
     Depending on their number the test is an IN list, a broadcast join or a shuffle join. Null is
@@ -68,13 +87,3 @@ class KeySet:
                 matched = rows.join(self._table.toDF(flag), F.col(column) == F.col(flag), "left")
                 rows = matched.withColumn(flag, F.isnotnull(flag))
         return rows
-
-    def keep(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose column holds a member."""
-        return self.flag(rows, {"_member": column}).where("_member").drop("_member")
-
-    def drop(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """The rows in which none of the columns holds a member."""
-        for column in columns:
-            rows = self.flag(rows, {"_member": column}).where("NOT _member").drop("_member")
-        return rows

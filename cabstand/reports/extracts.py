@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.conditions import any_of
+from cabstand.operators.concurrency import map_together
+from cabstand.operators.joins import KeySet, Members
 from cabstand.operators.repeats import repeat_rows
 from cabstand.reports.view import VIEW_COLUMNS, star_join, trip_view
-from cabstand.schemas import FACT, Star
+from cabstand.schemas import DIMENSION_KEYS, FACT, FOREIGN_KEYS, Star, roles_of
 from cabstand.sources.filesystem import materialize
 
 MAX_EXTRACT_ROWS = 1_000_000
@@ -15,21 +18,19 @@ SAMPLE_ONE_IN = 10
 def capped_view(star: Star, max_rows: int = MAX_EXTRACT_ROWS) -> DataFrame:
     """`max_rows` trips, or all if there are fewer; `capped` tells whether any were left out.
 
-    A large fact table is thinned before the joins, so the cost follows the size of the extract. If
-    the joins leave too few trips, more facts are taken, in the end all of them.
+    The view is stored once. The extract is some of its files, and the first rows of one more, so it
+    is as parallel as the view and stays the same however often it is read.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
-    facts = star[FACT]
-    fraction = 2 * max_rows / max(facts.count(), 1)
-    while True:
-        taken = facts.sample(fraction, seed=0) if fraction < 1 else facts
-        trips = materialize(trip_view({**star, FACT: taken}))
-        if trips.count() > max_rows:
-            return trips.limit(max_rows).withColumn("capped", F.lit(True))
-        if fraction >= 1:
-            return trips.withColumn("capped", F.lit(False))
-        fraction *= 4
+    trips, file = materialize(trip_view(star)), F.col("_metadata.file_name")
+    wanted = max_rows
+    for name, rows in sorted(trips.groupBy(file).count().collect()):
+        if rows > wanted:
+            kept = (file <= name) & ((file < name) | (F.col("_metadata.row_index") < wanted))
+            return trips.where(kept).withColumn("capped", F.lit(True))
+        wanted -= rows
+    return trips.withColumn("capped", F.lit(False))
 
 
 def fair_sample(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
@@ -47,8 +48,27 @@ def fair_sample(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
 
 
 def sample_trips(star: Star, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:
-    """A fair sample of the trip view, with the pickup's year."""
-    return fair_sample(star_join(star).select("year", *VIEW_COLUMNS), one_in, seed)
+    """A fair sample of the trip view, with the pickup's year.
+
+    Facts are drawn before the joins, which so see only their share. A fact that meets a repeated
+    dimension key stands for several trips; those few are drawn one by one afterwards.
+    """
+
+    def repeated_keys(name: str) -> Members:
+        key = DIMENSION_KEYS[name]
+        return KeySet(star[name].groupBy(key).count().where("count > 1"), key)
+
+    facts, columns = star[FACT], [*FOREIGN_KEYS, "total_amount"]
+    repeated = map_together(facts.sparkSession, repeated_keys, DIMENSION_KEYS)
+    for name, keys in zip(DIMENSION_KEYS, repeated):
+        facts = keys.flag(facts, {f"{role}_repeats": role for role in roles_of(name)})
+    several = any_of(F.col(f"{role}_repeats") for role in FOREIGN_KEYS).alias("several")
+    facts = facts.select(*columns, several)
+    drawn = fair_sample(facts.where("NOT several"), one_in, seed).union(facts.where("several"))
+    joined = star_join({**star, FACT: materialize(drawn)})
+    trips = materialize(joined.select("year", *VIEW_COLUMNS, "several"))
+    late = fair_sample(trips.where("several"), one_in, seed)
+    return trips.where("NOT several").union(late).drop("several")
 
 
 def estimate_yearly_trips(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:

@@ -47,7 +47,7 @@ def vendor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancelled trips. The filter reaches the fact scan, ahead of the joins."""
-    return trip_view(spark, data_dir).where(dashboard.is_cancelled())
+    return view.trip_view(view.narrowed(read_star(spark, data_dir), dashboard.is_cancelled()))
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:

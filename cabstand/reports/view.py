@@ -1,11 +1,13 @@
 """The star join behind every report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.bitmaps import KeyBitmap
 from cabstand.operators.joins import broadcast_if_small, is_small, size_in_bytes
 from cabstand.reports.time_join import PARTS, ROLES, TimeIndex, join_times
-from cabstand.schemas import FACT, PAYMENT, TIME, VENDOR, ZONE, Star
+from cabstand.schemas import FACT, PAYMENT, TIME, VENDOR, ZONE, Star, roles_of
+from cabstand.sources.filesystem import materialize
 
 TIME_PARTS = ("month", "week", "day", "hour")
 VIEW_COLUMNS = (
@@ -54,6 +56,15 @@ def star_join(star: Star, time_index: TimeIndex | None = None) -> DataFrame:
     return trips
 
 
+def narrowed(star: Star, condition: Column) -> Star:
+    """The star with the few facts that meet a condition, and of many seconds only theirs."""
+    facts, times = star[FACT].where(condition), star[TIME]
+    if not is_small(times):
+        used = facts.select(F.explode(F.array(roles_of(TIME))).alias("key"))
+        times = materialize(KeyBitmap.of(used, "key").keep(times, "id_time"))
+    return {**star, FACT: facts, TIME: times}
+
+
 def trip_view(star: Star) -> DataFrame:
     """The nine columns that the dashboard works on, one row per trip."""
     return star_join(star).select(*VIEW_COLUMNS)

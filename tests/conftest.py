@@ -33,16 +33,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at a size where the models have enough rows to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The supplied tables at a size where rare events can be measured."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

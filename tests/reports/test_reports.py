@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.plans.star import load_star
 from cabstand.reports import browse, dashboard, extracts, queries, sql
 from cabstand.reports.view import star_join, trip_view
-from cabstand.schemas import FACT, STAR_SCHEMAS
+from cabstand.schemas import FACT, STAR_SCHEMAS, VENDOR
 from cabstand.sources.dataset import read_star
 from cabstand.sources.star_store import StarStore
 from tests.helpers import rows_of, sql_rows, trip, trips_frame, zones_frame
@@ -66,6 +66,33 @@ def test_a_capped_view_is_a_part_of_the_view_of_just_the_right_size(spark, awkwa
         assert Counter(rows_of(extract.drop("capped"))) <= everything
 
 
+def test_a_capped_view_passes_through_no_single_task(spark, sample_dir):
+    star = read_star(spark, sample_dir)
+    extract = extracts.capped_view({**star, FACT: star[FACT].repartition(6)}, 9_000)
+    assert extract.count() == 9_000
+    assert extract.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_trips_of_one_fact_are_sampled_independently(spark, wednesdays):
+    vendors = wednesdays[VENDOR].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_000))))
+    sample = extracts.sample_trips({**wednesdays, VENDOR: vendors.drop("copy")})
+    counts = rows_of(sample.groupBy("total_amount").count(), "count")
+    assert len(counts) == 4 and all(60 < count < 140 for (count,) in counts)
+
+
+def test_facts_are_sampled_before_they_are_joined(spark, sample_dir, monkeypatch):
+    joined = []
+
+    def counting_join(star):
+        joined.append(star[FACT].count())
+        return star_join(star)
+
+    monkeypatch.setattr(extracts, "star_join", counting_join)
+    star = read_star(spark, sample_dir)
+    extracts.sample_trips(star)
+    assert joined[0] < star[FACT].count() / 5
+
+
 def test_copies_are_sampled_independently_and_alike_under_any_partitioning(spark):
     rows = spark.range(60_000).selectExpr("if(id < 30000, NULL, id) AS value")
     sample = rows_of(extracts.fair_sample(rows, 10, seed=1))
