@@ -10,19 +10,19 @@ from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.analytics import queries as analytics_queries
 from cabstand.errors import ConstraintViolation, RefusedInput
-from cabstand.functions.clock import wall_clock
 from cabstand.models import queries as model_queries
 from cabstand.models.demand import forecast_week
 from cabstand.models.store import ModelStore
 from cabstand.models.trips import CancellationModel, DurationModel, FareModel
 from cabstand.operators.frames import literal_table
-from cabstand.plans import csv_conversion, dimensions, landing, maintenance, star, warehouse
+from cabstand.plans import csv_conversion, dimensions, maintenance, star, transfers, warehouse
 from cabstand.plans import queries as plan_queries
 from cabstand.plans.end_to_end import Lake
+from cabstand.plans.recovery import recover_quarantine
+from cabstand.plans.sync import sync_files
 from cabstand.quality import queries as quality_queries
 from cabstand.reports import browse
 from cabstand.reports import queries as report_queries
@@ -117,34 +117,26 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
 @command("lake", "--source", "--zones")
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take new monthly files through landing, warehouse, star schema and checks."""
-    return Lake(spark, args.lake).run(warehouse.read_store(spark, args.source), _zones(spark, args))
+    return Lake(spark, args.lake).run(args.source, _zones(spark, args))
 
 
 @command("lake", "--source", "--months", "--as-of")
 def land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land the missing files, all files, the latest month or the year so far."""
-    source, store = warehouse.read_store(spark, args.source), Lake(spark, args.lake).landing
-    if args.months == "missing":
-        return landing.land_missing(source, store)
-    if args.months == "all":
-        return landing.land_all(source, store)
-    published = list_objects(spark, args.source).select(
-        F.col("object_key").alias("file_name"), wall_clock(date.min).alias("published_at")
-    )
-    job = landing.land_latest if args.months == "latest" else landing.land_backfill
-    return job(published, source, store, args.as_of or datetime.now())
+    store = Lake(spark, args.lake).landing
+    outcomes = transfers.land_folder(args.source, store, args.months, args.as_of)
+    return transfers.describe_landing(store, outcomes).drop("columns")
 
 
 @command("lake", "--source", "--file")
 def land_file(spark: SparkSession, args: Arguments) -> None:
     """Land one file, replacing any earlier edition of it."""
-    source = warehouse.read_store(spark, args.source)
-    landing.land_file(source, Lake(spark, args.lake).landing, args.file)
+    transfers.land_one(args.source, Lake(spark, args.lake).landing, args.file)
 
 
 @command("lake", "--store", "--tolerant")
 def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the landed files that the warehouse lacks."""
+    """Load the landed files that the warehouse lacks, and list those that were republished."""
     lake = Lake(spark, args.lake)
     store = args.store or lake.landing.path
     report = warehouse.load_warehouse(store, lake.warehouse, args.tolerant)
@@ -153,7 +145,7 @@ def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("lake", "--zones", "--strict")
 def load_star(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the warehouse files that the star schema lacks."""
+    """Load the warehouse files that the star schema lacks, or holds in an older edition."""
     lake = Lake(spark, args.lake)
     lake.load_star(_zones(spark, args), args.strict)
     return browse.row_counts(lake.star.read())
@@ -162,8 +154,25 @@ def load_star(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("lake", "--source", "--zones", "--file")
 def reissue(spark: SparkSession, args: Arguments) -> None:
     """Replace one month in the landing store, the warehouse and the star schema."""
-    source = warehouse.read_store(spark, args.source)
-    Lake(spark, args.lake).reissue(source, _zones(spark, args), args.file)
+    Lake(spark, args.lake).reissue(args.source, _zones(spark, args), args.file)
+
+
+@command("lake", "--zones")
+def sync(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Carry every new or republished landed file through to the warehouse and the star schema."""
+    lake = Lake(spark, args.lake)
+    actions = sync_files(lake.landing.path, lake.warehouse, lake.star, _zones(spark, args))
+    return literal_table(spark, sorted(actions.items()), struct(source_file=TEXT, action=TEXT))
+
+
+@command("lake", "--zones")
+def recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the zone file's new zones, then move quarantined trips that now pass into the facts."""
+    store = Lake(spark, args.lake).star
+    before = store.read()
+    star.prepare_star(store, _zones(spark, args))
+    recover_quarantine(store)
+    return star.growth(before, store.read())
 
 
 @command("lake")
@@ -299,7 +308,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame | None:
     store, home = Lake(spark, args.lake).star, f"{args.lake}/streams/{args.job}"
     result, checkpoint = f"{home}/result", f"{home}/checkpoint"
     if args.job == "ingest":
-        log.info("took in %d rows", ingest(spark, args.folder, result, checkpoint))
+        taken = ingest(args.folder, Lake(spark, args.lake).warehouse, checkpoint)
+        log.info("took in %d files", len(taken))
         return None
     if args.job in FACT_STREAMS:
         job, schema = FACT_STREAMS[args.job](spark, result, store.read()), STAR_SCHEMAS[FACT]

@@ -10,9 +10,10 @@ from cabstand.functions import labels
 from cabstand.functions.clock import calendar_parts, time_key
 from cabstand.functions.conditions import any_of
 from cabstand.functions.numbers import fits_int32
+from cabstand.operators import joins
 from cabstand.operators.bitmaps import absent_keys
 from cabstand.operators.frames import literal_table, named
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import broadcast_if_small, size_in_bytes
 from cabstand.schemas import DROPOFF, MAX_LABEL_LENGTH, PAYMENT, PICKUP, STAR_SCHEMAS, ZONE_LABELS
 from cabstand.sources.tables import Table
 from cabstand.sources.text_files import read_zone_file
@@ -54,8 +55,12 @@ def merge_vendors(dimension: Table, trips: DataFrame) -> DataFrame:
 
 def merge_times(dimension: Table, trips: DataFrame) -> DataFrame:
     """Add the trips' pickup and dropoff seconds. Calendar values are computed after the shuffle."""
-    unseen = absent_keys(trip_time_keys(trips), dimension.read().select("id_time"))
-    return dimension.append(time_members(unseen))
+    wanted, held = trip_time_keys(trips), dimension.read().select("id_time")
+    if size_in_bytes(held) > joins.BROADCAST_BYTES:
+        # Only the periods that the trips touch are compared. There are 2,048 of them, of 24 days.
+        period = F.shiftright("id_time", 21)
+        held = held.where(period.isin([p for (p,) in wanted.select(period).distinct().collect()]))
+    return dimension.append(time_members(absent_keys(wanted, held)))
 
 
 def merge_zones(dimension: Table, lookup: DataFrame) -> DataFrame:

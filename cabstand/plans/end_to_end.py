@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.plans import landing, star, warehouse
+from cabstand.plans import landing, sync, transfers, warehouse
 from cabstand.quality.checks import run_suites
 from cabstand.quality.cleaning import CleanedTrips
 from cabstand.quality.suites import STAR_SUITES
@@ -30,24 +30,26 @@ class Lake:
         self.summary = Table(spark, f"{root}/summary")
         self.cleaned = CleanedTrips(spark, f"{root}/cleaned")
 
-    def land(self, source: DataFrame) -> DataFrame:
-        """Land the source's files that the lake lacks."""
-        return landing.land_missing(source, self.landing)
+    def land(self, source: DataFrame | str) -> None:
+        """Land the files that the lake lacks, from a folder or from rows with a `source_file`."""
+        if isinstance(source, str):
+            transfers.land_folder(source, self.landing, "missing")
+        else:
+            landing.land_missing(source, self.landing)
 
     def load_warehouse(self) -> warehouse.LoadReport:
-        """Load newly landed files into the warehouse."""
-        return warehouse.load_warehouse(self.landing.path, self.warehouse)
+        """Load new and republished files into the warehouse."""
+        return warehouse.load_warehouse(self.landing.path, self.warehouse, reload=True)
 
-    def load_star(self, zone_lookup: DataFrame, strict: bool = False) -> list[str]:
-        """Load new warehouse files into the star schema, without opening the older ones."""
-        new_trips = self.warehouse.read(self.star.missing(self.warehouse.editions()))
-        return star.load_star(self.star, new_trips, zone_lookup, strict=strict)
+    def load_star(self, zone_lookup: DataFrame, strict: bool = False) -> dict[str, str]:
+        """Load new and replaced warehouse files into the star, without opening the other ones."""
+        return sync.sync_star(self.warehouse, self.star, zone_lookup, strict)
 
-    def reissue(self, source: DataFrame, zone_lookup: DataFrame, file_name: str) -> None:
+    def reissue(self, folder: str, zone_lookup: DataFrame, file_name: str) -> None:
         """Take a new edition of one file through landing, warehouse and star."""
-        landing.land_file(source, self.landing, file_name)
+        transfers.land_one(folder, self.landing, file_name)
         warehouse.load_warehouse(self.landing.path, self.warehouse, reload=[file_name])
-        star.load_star(self.star, self.warehouse.read([file_name]), zone_lookup, reload=True)
+        self.load_star(zone_lookup)
 
     def check(self) -> DataFrame:
         """Run and store the quality checks. A failed check is logged and blocks nothing."""
@@ -62,12 +64,12 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders that replacements have left behind and new readers no longer open."""
-        tables = [self.landing, self.warehouse, self.cleaned.table]
+        tables = [self.landing, self.warehouse, self.cleaned.table, self.star.still_rejected]
         tables += [*self.star.tables.values(), self.star.quarantine, self.star.invalid_times]
         tables += [self.quality_report, self.summary, *self.dashboard.tables()]
         return sorted(folder for table in tables for folder in table.superseded())
 
-    def run(self, source: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    def run(self, source: DataFrame | str, zone_lookup: DataFrame) -> DataFrame:
         """Run every stage. Stages skip finished work, so a restart gives the same result."""
         self.land(source)
         self.load_warehouse()

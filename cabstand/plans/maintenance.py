@@ -5,6 +5,7 @@ were read from, because a replacement never touches the files it replaces.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -13,21 +14,36 @@ from pyspark.sql import functions as F
 
 from cabstand.errors import ConstraintViolation
 from cabstand.functions.clock import calendar_agrees, calendar_parts
-from cabstand.functions.conditions import holds
+from cabstand.functions.conditions import any_of, holds
 from cabstand.functions.numbers import fits_int32
-from cabstand.operators.bitmaps import members_of
+from cabstand.operators.bitmaps import KeyBitmap, members_of
 from cabstand.operators.concurrency import map_together
-from cabstand.operators.frames import named
-from cabstand.operators.joins import KeySet
+from cabstand.operators.frames import conform, named
+from cabstand.operators.joins import KeySet, Members
 from cabstand.plans.dimensions import time_members
-from cabstand.schemas import DIMENSION_KEYS, FACT, PAYMENT, TIME, VENDOR, ZONE, Star, roles_of
+from cabstand.schemas import (
+    BOOLEAN,
+    DIMENSION_KEYS,
+    FACT,
+    PAYMENT,
+    SOURCE_FILE,
+    TIME,
+    VENDOR,
+    ZONE,
+    Star,
+    roles_of,
+    struct,
+)
 from cabstand.sources.filesystem import materialize
 from cabstand.sources.star_store import StarStore
+from cabstand.sources.tables import SlicedTable, slice_id
 
 log = logging.getLogger(__name__)
 
 CASCADING = (VENDOR, TIME, ZONE)
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class ClearedFacts(NamedTuple):
     """All `facts`, with `cleared` true where a removal took their key, and how many now lack it."""
@@ -36,45 +52,80 @@ class ClearedFacts(NamedTuple):
     lacking: int
 
 
-def _removed_members(star: Star, requests: DataFrame, dimension: str) -> KeySet:
-    """The requested members that the dimension holds."""
+def _removed_members(star: Star, requests: DataFrame, dimension: str) -> Members:
+    """The requested members that the dimension holds. Many become a bitmap, not a join's side."""
     key = DIMENSION_KEYS[dimension]
-    return KeySet(KeySet(requests, key).keep(star[dimension], key), key)
+    requested = members_of(requests, key)
+    held = requested.keep(star[dimension], key)
+    return KeySet(held, key) if isinstance(requested, KeySet) else KeyBitmap.of(held, key)
+
+
+def _is_stored_in(target: StarStore, star: Star, name: str) -> bool:
+    return target.tables[name].exists() and star[name].sameSemantics(target.tables[name].read())
+
+
+def _rewrite_facts(star: Star, target: StarStore, affected: Change, change: Change) -> list[str]:
+    """Store changed facts and return the slices written. In place, only those that are `affected`."""
+    if not _is_stored_in(target, star, FACT):
+        target.facts.replace(change(conform(star[FACT], target.facts.schema)))
+        return list(target.facts.editions())
+    files = affected(star[FACT]).select(SOURCE_FILE).distinct().collect()
+    if slices := [slice_id(name) for (name,) in files]:
+        target.facts.publish(change(target.facts.read(slices)), slices)
+    return slices
+
+
+def _rewrite_dimension(star: Star, target: StarStore, name: str, removed: Members) -> None:
+    key = DIMENSION_KEYS[name]
+    if not (_is_stored_in(target, star, name) and removed.keep(star[name], key).isEmpty()):
+        target.replace({name: removed.drop(star[name], [key])})
 
 
 def cascade_delete(star: Star, requests: DataFrame, target: StarStore) -> None:
     """Remove requested vendors, seconds and zones, and every fact that uses one in any role.
 
     A request for a key that its dimension lacks removes nothing. The facts are written first, so a
-    stop leaves no orphans and a rerun still finds the members to remove.
+    stop leaves no orphans and a rerun still finds the members to remove. They are never shuffled.
     """
-    members = map_together(target.spark, partial(_removed_members, star, requests), CASCADING)
-    facts, dimensions = star[FACT], {}
-    for name, removed in zip(CASCADING, members):
-        facts = removed.drop(facts, roles_of(name))
-        dimensions[name] = removed.drop(star[name], [DIMENSION_KEYS[name]])
-    target.replace({FACT: facts})
-    target.replace(dimensions)
+    found = map_together(target.spark, partial(_removed_members, star, requests), CASCADING)
+    removed = dict(zip(CASCADING, found))
+
+    def using_one(facts: DataFrame, wanted: bool) -> DataFrame:
+        flagged, uses = facts, []
+        for name, members in removed.items():
+            flags = {f"{role}_removed": role for role in roles_of(name)}
+            flagged, uses = members.flag(flagged, flags), [*uses, *flags]
+        return flagged.where(any_of(map(F.col, uses)) == wanted).select(facts.columns)
+
+    _rewrite_facts(star, target, partial(using_one, wanted=True), partial(using_one, wanted=False))
+    map_together(target.spark, lambda each: _rewrite_dimension(star, target, *each), removed.items())
 
 
 def set_null_delete(
     star: Star, requests: DataFrame, target: StarStore, allow_null: bool = False
 ) -> ClearedFacts:
-    """Remove requested payment types and clear that key in their facts.
+    """Remove requested payment types and clear that key in their facts; return those as stored.
 
     The key is mandatory, so removing a code in use is refused unless `allow_null` is set.
     """
     key = DIMENSION_KEYS[PAYMENT]
     removed = _removed_members(star, requests, PAYMENT)
-    facts = removed.flag(star[FACT], {"cleared": key})
-    facts = facts.withColumn(key, F.when(~F.col("cleared"), F.col(key)))
-    cleared, lacking = facts.agg(F.count_if("cleared"), F.count_if(F.isnull(key))).first()
-    if cleared and not allow_null:
-        raise ConstraintViolation("removal of payment types", {"facts_using_them": cleared})
-    target.replace({FACT: facts})
-    target.replace({PAYMENT: removed.drop(star[PAYMENT], [key])})
-    if lacking:
-        log.warning("%d facts now lack a payment type, %d through this removal", lacking, cleared)
+    in_use = partial(removed.keep, column=key)
+    if not allow_null and (users := in_use(star[FACT]).count()):
+        raise ConstraintViolation("removal of payment types", {"facts_using_them": users})
+
+    def clear(facts: DataFrame) -> DataFrame:
+        flagged = removed.flag(facts, {"cleared": key})
+        return flagged.withColumn(key, F.when(~F.col("cleared"), F.col(key)))
+
+    # `cleared` is stored with the rewritten facts, where the table's own schema doesn't show it.
+    written = _rewrite_facts(star, target, in_use, clear)
+    _rewrite_dimension(star, target, PAYMENT, removed)
+    marked = SlicedTable(target.spark, target.facts.path, struct(target.facts.schema, cleared=BOOLEAN))
+    untouched = target.facts.read(target.facts.editions().keys() - written)
+    facts = marked.read(written).unionByName(untouched.withColumn("cleared", F.lit(False)))
+    if lacking := facts.where(F.isnull(key)).count():
+        log.warning("%d facts now lack a payment type", lacking)
     return ClearedFacts(facts, lacking)
 
 

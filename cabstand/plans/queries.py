@@ -18,6 +18,7 @@ from cabstand.operators.frames import literal_table, source_files, union_all
 from cabstand.operators.joins import KeySet
 from cabstand.plans import csv_conversion, dimensions, facts, landing, maintenance, star, warehouse
 from cabstand.plans.end_to_end import Lake
+from cabstand.plans.recovery import recover_quarantine
 from cabstand.reports.browse import row_counts
 from cabstand.schemas import (
     BOOLEAN,
@@ -249,6 +250,25 @@ def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(SOURCE_FILE, *TRIP_KEYS, "total_amount", *facts.FLAGS)
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load against the outdated zones, update those, and count what the quarantine gives back."""
+    store, zones = _star_copy(spark, data_dir, ZONE), read_zone_lookup(spark, data_dir)
+    star.load_star(store, read_trips(spark, data_dir), zones.where(F.lit(False)))
+    first_load = set(store.facts.editions().values())
+    dimensions.merge_zones(store.dimensions[ZONE], zones)
+    recover_quarantine(store)
+    appended = set().union(*store.facts.folders().values()) - first_load
+    places = {
+        "loaded": store.facts.read_folders(sorted(first_load)),
+        "recovered": store.facts.read_folders(sorted(appended)),
+        "rejected": store.quarantine.read().select(SOURCE_FILE),
+    }
+    rows = union_all((t.withColumn("place", F.lit(name)) for name, t in places.items()), True)
+    counts = [F.count_if(F.col("place") == name).alias(f"{name}_count") for name in places]
+    moved = rows.withColumn("moved", F.expr("IF(place = 'recovered', total_amount, NULL)"))
+    return moved.groupBy(SOURCE_FILE).agg(*counts, money_sum("moved").alias("recovered_revenue"))
+
+
 def time_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the trips add to a copy of the time dimension."""
     dimension = _star_copy(spark, data_dir, TIME).dimensions[TIME]
@@ -292,7 +312,8 @@ def set_null_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts once the requested payment types are removed and their keys cleared."""
     tables = read_star(spark, data_dir, [FACT, PAYMENT])
     requests = read_table(spark, data_dir, "dimension_deletes")
-    return maintenance.set_null_delete(tables, requests, _new_star(spark), allow_null=True).facts
+    outcome = maintenance.set_null_delete(tables, requests, _new_star(spark), allow_null=True)
+    return outcome.facts.drop(SOURCE_FILE)
 
 
 def time_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:

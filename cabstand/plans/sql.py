@@ -213,6 +213,25 @@ SELECT source_file, {", ".join(TRIP_KEYS)}, total_amount,
     null_key, unknown_payment, unknown_zone, time_overflow, amount_overflow
 FROM screened WHERE rejected"""
 
+RECOVERED_TRIPS = f"""
+WITH {LOADED_TRIPS},
+outdated AS (SELECT id_zone FROM dimension_zone),
+updated AS (FROM outdated UNION SELECT locationid FROM zone_lookup),
+judged AS (
+    SELECT source_file, {cents("total_amount")} AS total,
+        NOT (null_key OR unknown_payment OR time_overflow OR amount_overflow) AS sound,
+        (sound AND pulocationid IN (FROM outdated) AND dolocationid IN (FROM outdated)) IS TRUE
+            AS at_first,
+        (sound AND pulocationid IN (FROM updated) AND dolocationid IN (FROM updated)) IS TRUE
+            AS at_last
+    FROM flagged
+)
+SELECT source_file, count(*) FILTER (at_first) AS loaded_count,
+    count(*) FILTER (at_last AND NOT at_first) AS recovered_count,
+    count(*) FILTER (NOT at_last) AS rejected_count,
+    coalesce(sum(total) FILTER (at_last AND NOT at_first), 0)::DECIMAL(20, 2) AS recovered_revenue
+FROM judged GROUP BY source_file"""
+
 ADDED_TIMES = f"""
 WITH {LOADED_TRIPS}
 {calendar_of("instants ANTI JOIN dimension_time USING (id_time)")}"""

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"can't create folder {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The absolute path within its file system, without scheme or host."""
     filesystem, location = _locate(spark, path)
@@ -42,12 +48,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(matches[index].getPath().toString() for index in range(len(matches)))
 
 
-def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None]]:
-    """The name and size of each entry of a folder; the size of a subfolder is None."""
-    filesystem, location = _locate(spark, folder)
-    entries = filesystem.listStatus(location)
-    for entry in (entries[index] for index in range(len(entries))):
-        yield entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def total_size(spark: SparkSession, folder: str) -> int:

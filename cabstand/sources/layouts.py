@@ -16,15 +16,13 @@ from cabstand.operators.frames import literal_table, union_all
 from cabstand.schemas import WALL_CLOCK, struct
 
 
-def stored_schema(
-    spark: SparkSession, paths: Sequence[str], skip_corrupt: bool = False
-) -> StructType | None:
+def stored_schema(spark: SparkSession, paths: Sequence[str]) -> StructType | None:
     """The schema of files written together, from one footer; None if there is no such footer.
 
     Trip times are wall-clock times whatever their writer declared, so no zone is applied to them.
     """
     try:
-        schema = spark.read.option("ignoreCorruptFiles", skip_corrupt).parquet(*paths).schema
+        schema = spark.read.parquet(*paths).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -36,14 +34,15 @@ def stored_schema(
 
 
 def scans_by_layout(
-    spark: SparkSession, groups: Iterable[tuple[StructType | None, Sequence[str]]]
+    spark: SparkSession, groups: Iterable[tuple[StructType | None, Sequence[str]]], **options: bool
 ) -> list[DataFrame]:
     """One scan per distinct schema among (schema, paths) pairs."""
     paths_by_schema: dict[StructType, list[str]] = {}
     for schema, paths in groups:
         if schema is not None:
             paths_by_schema.setdefault(schema, []).extend(paths)
-    return [spark.read.schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items()]
+    layouts = paths_by_schema.items()
+    return [spark.read.options(**options).schema(schema).parquet(*paths) for schema, paths in layouts]
 
 
 def read_layouts(

@@ -1,54 +1,128 @@
-"""The objects of a landing store, found without reading any of them."""
+"""The objects of a landing store: finding them, telling their layouts apart, and reading them.
 
+Executors walk the subfolders and read the footers, each in one job, however many files there are.
+"""
+
+import hashlib
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.errors import RefusedInput
 from cabstand.functions.filenames import PARQUET_SUFFIX, base_name, file_month, has_parquet_suffix
+from cabstand.operators.concurrency import map_together
 from cabstand.operators.frames import literal_table
+from cabstand.operators.tasks import map_on_executors
 from cabstand.schemas import LONG, TEXT, struct
-from cabstand.sources import filesystem
-from cabstand.sources.tables import LOAD_FOLDER, SlicedTable
+from cabstand.sources import filesystem, task_files
+from cabstand.sources.layouts import stored_schema
+from cabstand.sources.tables import LOAD_FOLDER, SlicedTable, load_of, slice_id
+from cabstand.sources.task_files import FileEntry
+
+# What Spark and Hadoop keep for themselves: work folders, commit markers and checksums.
+_BOOKKEEPING = re.compile(
+    r"(\A|/)((_temporary|_spark_metadata|\.spark-staging-[^/]*)/|(_SUCCESS|\.[^/]*\.crc)\Z)"
+)
+# A part of a folder that Spark wrote under a file's name.
+_PART = re.compile(r"(.*\.parquet)/part-[^/]*\.parquet", re.IGNORECASE | re.DOTALL)
 
 
 @dataclass(frozen=True)
 class StoredObject:
-    """A plain file in the store, or a `published` one: a folder of parts from a landing job."""
+    """One file, or the parts that stand for one. Its `version` changes when it is written again."""
 
     key: str
-    path: str
+    files: tuple[str, ...]
     size_bytes: int
+    version: str
     published: bool = False
 
     @property
     def holds_trips(self) -> bool:
-        """Whether it is named as Parquet. Names that start with _ or . mark work in progress."""
-        hidden = any(part.startswith(("_", ".")) for part in self.key.split("/"))
-        return self.published or (self.key.lower().endswith(PARQUET_SUFFIX) and not hidden)
+        """Whether a landing job published it, or its name ends in .parquet in any case."""
+        return self.published or self.key.lower().endswith(PARQUET_SUFFIX)
+
+
+@dataclass(frozen=True)
+class Inspection:
+    """The `readable` objects, their rows by key, each file's schema, and the other objects' keys."""
+
+    readable: list[StoredObject]
+    rows: Mapping[str, int]
+    schemas: Mapping[str, StructType]
+    unreadable: list[str]
+
+
+def _plain_objects(store: str, entries: Iterable[FileEntry]) -> list[StoredObject]:
+    by_key: dict[str, list[FileEntry]] = {}
+    for entry in sorted(entries):
+        part = _PART.fullmatch(entry.name)
+        by_key.setdefault(part[1] if part else entry.name, []).append(entry)
+    return [_object(key, store, parts, repr(parts)) for key, parts in by_key.items()]
 
 
-def _walk(spark: SparkSession, store: str, prefix: str = "") -> Iterator[StoredObject]:
-    for name, size in filesystem.children(spark, f"{store}/{prefix}"):
-        key = prefix + name
-        if size is not None:
-            yield StoredObject(key, f"{store}/{filesystem.escape_glob(key)}", size)
-        elif not re.fullmatch(LOAD_FOLDER, key):
-            yield from _walk(spark, store, f"{key}/")
+def _object(key: str, folder: str, parts: Sequence[FileEntry], identity: str) -> StoredObject:
+    files = tuple(f"{folder}/{part.name}" for part in parts)
+    version = hashlib.sha256(identity.encode()).hexdigest()[:32]
+    return StoredObject(key, files, sum(part.size_bytes for part in parts), version)
+
+
+def _content(entries: Iterable[FileEntry], prefix: str = "") -> list[FileEntry]:
+    named = (entry._replace(name=prefix + entry.name) for entry in entries)
+    return [entry for entry in named if not _BOOKKEEPING.search(entry.name)]
 
 
 def stored_objects(spark: SparkSession, store: str) -> list[StoredObject]:
-    """Every object at any depth. A published file is one entry, however many parts it has."""
+    """Every object at any depth, by key. A published file hides a plain one of the same name."""
     if not filesystem.exists(spark, store):
         raise RefusedInput(f"there is no folder {store}")
-    published = [
-        StoredObject(key, folder, filesystem.total_size(spark, folder), published=True)
-        for key, folder in SlicedTable(spark, store).editions().items()
-    ]
-    return sorted([*_walk(spark, store.rstrip("/")), *published], key=lambda item: item.key)
+    store = filesystem.qualified(spark, store)
+    table, (files, folders) = SlicedTable(spark, store), task_files.list_folder(store, False)
+    editions, names = table.editions(), {slice_id(name): name for name in table.notes()}
+    plain = {f"{store}/{name}": name for name in folders if not re.fullmatch(LOAD_FOLDER, name)}
+    walked = [*plain, *editions.values()]
+    listings = map_on_executors(spark, task_files.list_folder, walked)
+    below = {folder: entries for folder, (entries, _) in zip(walked, listings)}
+
+    entries = _content(files)
+    for folder, name in plain.items():
+        entries += _content(below[folder], f"{name}/")
+    objects = {item.key: item for item in _plain_objects(store, entries)}
+    for name, folder in editions.items():
+        key, load = names.get(name, name), load_of(folder)
+        objects[key] = replace(_object(key, folder, _content(below[folder]), load), published=True)
+    return [objects[key] for key in sorted(objects)]
+
+
+def inspect_objects(spark: SparkSession, objects: Sequence[StoredObject]) -> Inspection:
+    """Read the objects' footers. An object is unreadable if any of its files isn't Parquet."""
+    files = [path for item in objects for path in item.files]
+    footers = dict(zip(files, map_on_executors(spark, task_files.read_footer, files)))
+    sound = [item for item in objects if all(footers[path] for path in item.files)]
+    paths = _visible_paths(spark, [path for item in sound for path in item.files])
+    examples = {footers[path].layout: [filesystem.escape_glob(paths[path])] for path in paths}
+    found = map_together(spark, lambda example: stored_schema(spark, example), examples.values())
+    schemas = dict(zip(examples, found))
+    rows = {item.key: sum(footers[path].rows for path in item.files) for item in sound}
+    return Inspection(
+        [replace(item, files=tuple(paths[path] for path in item.files)) for item in sound],
+        rows,
+        {visible: schemas[footers[path].layout] for path, visible in paths.items()},
+        [item.key for item in objects if item.key not in rows],
+    )
+
+
+def _visible_paths(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """Spark's readers pass over names that start with _ or ., so those files are read as copies."""
+    hidden = [path for path in files if path.rpartition("/")[2].startswith(("_", "."))]
+    folder = hidden and filesystem.qualified(spark, filesystem.scratch_folder(spark, "copies"))
+    copies = {path: f"{folder}/{number}{PARQUET_SUFFIX}" for number, path in enumerate(hidden)}
+    map_on_executors(spark, lambda pair: task_files.copy_file(*pair), list(copies.items()))
+    return {path: copies.get(path, path) for path in files}
 
 
 def list_objects(spark: SparkSession, store: str) -> DataFrame:

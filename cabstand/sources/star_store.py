@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from cabstand.schemas import (
     Star,
     struct,
 )
-from cabstand.sources.tables import SlicedTable, Table
+from cabstand.sources import filesystem
+from cabstand.sources.tables import SlicedTable, Table, load_of
 
 STORED_FACT_SCHEMA = struct(STAR_SCHEMAS[FACT], source_file=TEXT)
 
@@ -35,7 +37,10 @@ class StarStore:
         self.facts = SlicedTable(spark, f"{path}/{FACT}", STORED_FACT_SCHEMA)
         self.quarantine = SlicedTable(spark, f"{path}/quarantine")
         self.invalid_times = Table(spark, f"{path}/invalid_times", STAR_SCHEMAS[TIME])
+        self.still_rejected = Table(spark, f"{path}/still_rejected")
         self.tables = {**self.dimensions, FACT: self.facts}
+        for name, table in self.tables.items():
+            table.after_commit = partial(self._update_catalog, name)
 
     def create(self) -> None:
         """Create the absent tables, empty. Existing ones are left alone."""
@@ -71,8 +76,9 @@ class StarStore:
     def register(self, database: str) -> None:
         """Make the tables reachable as `database.table`, creating whatever is absent.
 
-        The catalog tables are external and point at the current folders, so call this again after
-        a load. The fact table is partitioned by source file.
+        The catalog tables are external. The store remembers the database, and from now on each
+        commit updates its table there. The facts have one more column, `slice`, which names the
+        folder that a row lies in.
         """
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
@@ -80,11 +86,23 @@ class StarStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.path)}")
         unwritten = [name for name, table in self.dimensions.items() if table.location() is None]
         self.replace({name: self.dimensions[name].read() for name in unwritten})
-        for name, table in self.dimensions.items():
-            self._register_dimension(f"{database}.{name}", table)
-        self._register_facts(f"{database}.{FACT}")
-
-    def _register_dimension(self, name: str, table: Table) -> None:
+        filesystem.make_folder(self.spark, f"{self.path}/_databases/{database}")
+        for name in self.tables:
+            self._update_catalog(name)
+
+    def _update_catalog(self, name: str) -> None:
+        for marker in filesystem.glob(self.spark, f"{self.path}/_databases/*"):
+            database = marker.rpartition("/")[2]
+            # A session with another catalog doesn't know the database, and has nothing to update.
+            if not self.spark.catalog.databaseExists(database):
+                continue
+            if name == FACT:
+                self._point_at_facts(f"{database}.{name}")
+            else:
+                self._point_at_dimension(f"{database}.{name}", self.dimensions[name])
+            self.spark.catalog.refreshTable(f"{database}.{name}")
+
+    def _point_at_dimension(self, name: str, table: Table) -> None:
         location = _quoted(table.location())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
@@ -92,15 +110,26 @@ class StarStore:
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
-    def _register_facts(self, name: str) -> None:
+    def _point_at_facts(self, name: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({STORED_FACT_SCHEMA.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({SOURCE_FILE}) LOCATION {_quoted(self.facts.path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({STORED_FACT_SCHEMA.toDDL()}, slice STRING)"
+            f" USING parquet PARTITIONED BY (slice) LOCATION {_quoted(self.facts.path)}"
         )
-        for source, folder in self.facts.editions().items():
-            partition, location = f"PARTITION ({SOURCE_FILE} = {_quoted(source)})", _quoted(folder)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {location}")
+        current = {
+            f"{source}@{load_of(folder)}": folder
+            for source, folders in self.facts.folders().items()
+            for folder in folders
+        }
+        partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        listed = {partition.removeprefix("slice=") for (partition,) in partitions}
+        if stale := [_partition(value) for value in listed - current.keys()]:
+            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
+        if new := [f"{_partition(v)} LOCATION {_quoted(current[v])}" for v in current.keys() - listed]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+
+def _partition(value: str) -> str:
+    return f"PARTITION (slice = {_quoted(value)})"
 
 
 def _quoted(text: str) -> str:

@@ -10,11 +10,12 @@ A table has one writer at a time.
 """
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,32 +28,56 @@ from cabstand.sources.layouts import read_layouts
 LOAD_FOLDER = r"load-[0-9]{8}-[0-9a-f]{8}[^/]*"
 _LOAD_GLOB = "load-" + "[0-9]" * 8 + "-*"
 _PLAIN_NAME = r"(?:[a-z0-9-][a-z0-9._-]{0,99}|~[0-9a-f]{64})"
+_NULL_SLICE = "~" + "0" * 64
 # After this many appends a table is rewritten as one load, so that it stays quick to list.
 MAX_APPENDS = 64
+# Kinds of load besides the usual one: rows added to their slices, and files copied as they were.
+_ADDED, _COPIED = "-added", "-copied"
+_NOTES = "_notes.json"
 
+Notes = Mapping[str, object]
 
-def slice_id(name: str) -> str:
+
+def slice_id(name: str | None) -> str:
     """The folder name of a slice: the name itself if any file system can hold it, else a digest.
 
     An id is its own id, so it can be used wherever a name is asked for.
     """
+    if name is None:
+        return _NULL_SLICE
     if re.fullmatch(_PLAIN_NAME, name):
         return name
     return "~" + hashlib.sha256(name.encode()).hexdigest()
 
 
-def _slice_id_column(name: Column) -> Column:
-    plain = name.rlike(rf"\A{_PLAIN_NAME}\z")
-    return F.when(plain, name).otherwise(F.concat_ws("", F.lit("~"), F.sha2(name, 256)))
+def load_of(slice_folder: str) -> str:
+    """The name of the load that a slice's folder belongs to."""
+    return slice_folder.split("/")[-2]
+
+
+def _is_kind(slice_folder: str, kind: str) -> bool:
+    return load_of(slice_folder).partition(".")[0].endswith(kind)
+
+
+def _slice_id_column(name: Column, known_ids: Sequence[str]) -> Column:
+    """`slice_id` per row. Rows named by a known id are spared the regular expression."""
+    plain = name.isin(list(known_ids)) | name.rlike(rf"\A{_PLAIN_NAME}\z")
+    digest = F.concat(F.lit("~"), F.sha2(name, 256))
+    return F.when(plain, name).otherwise(F.coalesce(digest, F.lit(_NULL_SLICE)))
 
 
 class LoadFolders:
-    """A folder of loads. A load may carry a tag, by which a repeated job recognises its work."""
+    """A folder of loads.
+
+    A load may carry a tag, by which a repeated job recognises its work, and notes, which say where
+    its rows came from. Both count only once the load has committed; then `after_commit` is called.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.after_commit: Callable[[], None] = lambda: None
 
     def create(self) -> None:
         """Create the table's folder if it is absent."""
@@ -76,16 +101,30 @@ class LoadFolders:
         """Whether a load with this tag has been committed."""
         return bool(filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}.{tag}/_SUCCESS"))
 
-    def _next_load(self, tag: str = "") -> str:
+    def notes(self) -> dict:
+        """The notes of all committed loads. Under each name, the newest counts."""
+        paths = filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}/{_NOTES}")
+        committed, merged = set(self.loads() if paths else ()), {}
+        for path in paths:
+            if path.rpartition("/")[0] in committed:
+                merged |= json.loads(filesystem.read_bytes(self.spark, path))
+        return merged
+
+    def _next_load(self, tag: str = "", kind: str = "") -> str:
         started = filesystem.glob(self.spark, f"{self.path}/{_LOAD_GLOB}")
         last = int(started[-1].rpartition("/")[2].split("-")[1]) if started else 0
-        folder = f"{self.path}/load-{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/load-{last + 1:08d}-{uuid.uuid4().hex[:8]}{kind}"
         return f"{folder}.{tag}" if tag else folder
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
+    def _note(self, folder: str, notes: Notes | None) -> None:
+        if notes:
+            filesystem.write_bytes(self.spark, f"{folder}/{_NOTES}", json.dumps(notes).encode())
+
+    def _commit(self, rows: DataFrame, folder: str, notes: Notes | None, *by: str) -> None:
+        self._note(folder, notes)
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        return rows.write.mode("append").option(marker, "true")
+        rows.write.option(marker, "true").parquet(folder, "append", list(by) or None)
+        self.after_commit()
 
 
 class Table(LoadFolders):
@@ -95,9 +134,9 @@ class Table(LoadFolders):
         """The folder with the current content, or None before the first write."""
         return next(reversed(self.loads()), None)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "", notes: Notes | None = None) -> DataFrame:
         """Make these rows the table's content and return them as stored."""
-        return self._write(rows, self._next_load(tag))
+        return self._write(rows, self._next_load(tag), notes)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored.
@@ -131,16 +170,17 @@ class Table(LoadFolders):
     def _appends(self, load: str) -> list[str]:
         return filesystem.glob(self.spark, f"{load}/added-*")
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        self._writer(rows).parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, notes: Notes | None = None) -> DataFrame:
+        self._commit(rows, folder, notes)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
 class SlicedTable(LoadFolders):
     """A table replaced slice by slice, a slice being the rows with one value of the key column.
 
-    Each slice is a Parquet folder that can be read alone, and its newest edition counts. Rows are
-    written by the tasks that hold them, without a shuffle, so one huge slice slows nothing down.
+    A slice is its newest edition, a Parquet folder that can be read alone, and whatever was appended
+    since. Rows are written by the tasks that hold them, without a shuffle, so one huge slice slows
+    nothing down.
     """
 
     def __init__(
@@ -159,56 +199,93 @@ class SlicedTable(LoadFolders):
         parts = ((folder, *folder.rsplit("/slice=", 1)) for folder in folders)
         return [(name, folder) for folder, load, name in parts if load in committed]
 
+    def folders(self) -> dict[str, list[str]]:
+        """By `slice_id`, the folder of each slice's current edition and then those appended to it."""
+        current: dict[str, list[str]] = {}
+        for name, folder in self._all_editions():
+            if not _is_kind(folder, _ADDED):
+                current[name] = []
+            current.setdefault(name, []).append(folder)
+        return current
+
     def editions(self) -> Mapping[str, str]:
         """The folder of each slice's current edition, by `slice_id`."""
-        return dict(self._all_editions())
+        return {name: folders[0] for name, folders in self.folders().items()}
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
-        editions = self._all_editions()
-        current = dict(editions)
-        replaced = [folder for name, folder in editions if folder != current[name]]
-        return sorted(replaced + self.abandoned())
+        written = {folder for _, folder in self._all_editions()}
+        return sorted([*written.difference(*self.folders().values()), *self.abandoned()])
 
     def missing(self, names: Iterable[str]) -> list[str]:
         """Those of the named slices that the table doesn't hold."""
         held = self.editions()
         return [name for name in names if slice_id(name) not in held]
 
-    def publish(self, rows: DataFrame, names: Iterable[str] = (), tag: str = "") -> None:
+    def publish(
+        self,
+        rows: DataFrame,
+        names: Iterable[str] = (),
+        tag: str = "",
+        notes: Notes | None = None,
+        by: str | None = None,
+    ) -> None:
         """Replace, all at once, every slice that `rows` has and every slice in `names`.
 
         A named slice without rows becomes empty. Rows with a null key have a slice of their own.
+        `by` names a column that takes the key's place and isn't stored.
         """
-        self._write(rows, F.col(self.key), map(slice_id, names), tag)
+        self._write(rows, self._next_load(tag), [slice_id(name) for name in names], notes, by)
 
-    def publish_as(self, rows: DataFrame, name: str) -> None:
-        """Replace one slice with all these rows, whatever their key column says."""
-        self._write(rows, F.lit(name), [slice_id(name)])
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add rows to their slices, all at once, unless a load with this tag has ever committed."""
+        if not self.has_load(tag):
+            self._write(rows, self._next_load(tag, _ADDED), [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content. Slices without rows stay, empty."""
-        self._write(rows, F.col(self.key), self.editions())
+        self.publish(rows, self.editions())
+
+    def begin_copies(self) -> str:
+        """The folder of a new load, which the caller fills with `slice=<id>` folders of files."""
+        return filesystem.qualified(self.spark, self._next_load(kind=_COPIED))
+
+    def commit_copies(self, load: str, notes: Notes) -> None:
+        """Let the slices of such a load replace their earlier editions."""
+        self._note(load, notes)
+        filesystem.write_bytes(self.spark, f"{load}/_SUCCESS", b"")
+        self.after_commit()
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """All slices, or the named ones. Without a declared schema, layouts are merged by name."""
-        editions = self.editions()
-        wanted = editions.keys() if names is None else editions.keys() & set(map(slice_id, names))
-        folders = sorted(editions[name] for name in wanted)
+        folders = self.folders()
+        wanted = folders.keys() if names is None else folders.keys() & set(map(slice_id, names))
+        return self.read_folders(sorted(folder for name in wanted for folder in folders[name]))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's `folders`."""
         if self.schema is None:
-            by_load: dict[str, list[str]] = {}
+            by_layout: dict[str, list[str]] = {}
             for folder in folders:
-                by_load.setdefault(folder.rpartition("/")[0], []).append(folder)
-            return read_layouts(self.spark, list(by_load.values()), struct(**{self.key: TEXT}))
+                together = folder if _is_kind(folder, _COPIED) else load_of(folder)
+                by_layout.setdefault(together, []).append(folder)
+            return read_layouts(self.spark, list(by_layout.values()), struct(**{self.key: TEXT}))
         if not folders:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, key: Column, slice_ids: Iterable[str], tag: str = "") -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        folder: str,
+        slice_ids: Sequence[str],
+        notes: Notes | None = None,
+        by: str | None = None,
+    ) -> None:
         if "slice" in map(str.lower, rows.columns):
             raise ColumnCollision(f"{self.path} can't store a column named slice")
-        folder = self._next_load(tag)
         for name in slice_ids:
             filesystem.make_folder(self.spark, f"{folder}/slice={name}")
-        sliced = rows.withColumn("slice", _slice_id_column(key.cast("string")))
-        self._writer(sliced).partitionBy("slice").parquet(folder)
+        key = F.col(by or self.key).cast("string")
+        sliced = rows.withColumn("slice", _slice_id_column(key, slice_ids))
+        self._commit(sliced.drop(by) if by else sliced, folder, notes, "slice")

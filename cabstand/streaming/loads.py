@@ -1,30 +1,43 @@
 """Streams that keep the warehouse and the star schema current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.operators.concurrency import run_together
 from cabstand.plans import facts, star
+from cabstand.plans.warehouse import FILE_URI, load_warehouse, outstanding, publish_objects
 from cabstand.schemas import CORE_TRIP_SCHEMA
 from cabstand.sources.star_store import StarStore
-from cabstand.streaming.runs import read_arrivals
+from cabstand.sources.tables import SlicedTable
+from cabstand.streaming.runs import catch_up, watch
 
 
-def ingest(spark: SparkSession, landing: str, warehouse: str, checkpoint: str) -> int:
-    """Append newly landed files to a warehouse folder exactly once; return the rows taken in.
+def ingest(
+    landing: str, warehouse: SlicedTable, checkpoint: str, schema: StructType = CORE_TRIP_SCHEMA
+) -> list[str]:
+    """Stream the columns of `schema` from newly landed files into the warehouse, exactly once.
 
-    Spark's file sink records what each batch committed, and `spark.read.parquet(warehouse)` sees
-    just that. Editions replaced before the run are passed over. The folder can only grow, so a
-    month that is reissued after it was taken in belongs to the batch loader.
+    An object's rows replace any earlier edition's, in one commit with the note that it was taken.
+    So a repeated batch, a file that is published twice and a batch load of the same store double
+    nothing. The result is the keys of the objects that this run took in.
     """
-    trips = read_arrivals(spark, landing, CORE_TRIP_SCHEMA)
-    writer = trips.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.start(warehouse, format="parquet")
-    query.awaitTermination()
-    return sum(progress.numInputRows for progress in query.recentProgress)
+    wanted, taken = outstanding(landing, warehouse), []
+
+    def absorb(batch: DataFrame, tag: str) -> None:
+        stored = publish_objects(batch, wanted, warehouse, partial=True)
+        taken.extend(item.key for item in stored)
+
+    arrivals = watch(warehouse.spark, landing, schema)
+    catch_up(arrivals.withColumn(FILE_URI, F.col("_metadata.file_path")), checkpoint, absorb)
+    if len(taken) < len(wanted):
+        # Spark's file source misses hidden names, files changed in place and parts that it has seen.
+        taken += load_warehouse(landing, warehouse, reload=True).loaded
+    return taken
 
 
 class StarFeed:
-    """Loads batches of trips into a star. The same trips must not also be loaded by file.
+    """Adds batches of trips to a star. Reloading a source file replaces its streamed facts too.
 
     Without a `zone_lookup`, the star must exist and its stored zones are the known ones.
     """
@@ -37,16 +50,18 @@ class StarFeed:
         self.known_codes = star.known_codes(store)
 
     def absorb(self, trips: DataFrame, tag: str) -> None:
-        """Add a batch's vendors and seconds, then its facts and rejects as one slice each.
+        """Add a batch's vendors and seconds, then its facts and rejects.
 
-        A repeated batch finds its members present and replaces its own slices, so nothing doubles.
+        A table that has taken the tag before is left alone, so a repeated batch doubles nothing and
+        brings back nothing that was deleted since.
         """
-        star.merge_observed_dimensions(self.store, trips)
+        if not self.store.facts.has_load(tag):
+            star.merge_observed_dimensions(self.store, trips)
         screened = facts.screen(trips, *self.known_codes)
         run_together(
             self.store.spark,
-            lambda: self.store.quarantine.publish_as(facts.rejected(screened), tag),
-            lambda: self.store.facts.publish_as(facts.to_facts(facts.accepted(screened)), tag),
+            lambda: self.store.quarantine.append(facts.rejected(screened), tag),
+            lambda: self.store.facts.append(facts.to_facts(facts.accepted(screened)), tag),
         )
 
     def read(self) -> DataFrame:

@@ -1,13 +1,25 @@
 import pytest
 
 from cabstand.errors import ConstraintViolation
+from cabstand.operators.frames import conform
 from cabstand.plans import maintenance
+from cabstand.plans.dimensions import time_members
+from cabstand.plans.star import load_star
 from cabstand.quality.integrity import orphans
 from cabstand.schemas import DIMENSION_KEYS, FACT, PAYMENT, TIME, VENDOR, ZONE
-from cabstand.sources.dataset import read_star, read_table
+from cabstand.sources.dataset import DECLARED_SCHEMAS, read_star, read_table
 from cabstand.sources.star_store import StarStore
 from tests.awkward import KEYS
-from tests.helpers import FAULT, files_below, rows_of
+from tests.helpers import (
+    FAULT,
+    files_below,
+    frame,
+    plan_of,
+    rows_of,
+    trip,
+    trips_frame,
+    zones_frame,
+)
 
 
 @pytest.fixture
@@ -40,6 +52,32 @@ def test_a_cascade_that_stopped_after_the_facts_is_completed_in_place(store, req
     assert rows_of(after[FACT]) == rows_of(before[FACT].where(f"({uses_one}) IS NOT TRUE"))
 
 
+def test_a_cascade_in_place_rewrites_only_what_loses_a_row(spark, tmp_path):
+    store = StarStore(spark, str(tmp_path))
+    trips = [trip(source_file=name, vendorid=vendor) for vendor, name in enumerate("ab")]
+    load_star(store, trips_frame(spark, *trips), zones_frame(spark))
+    untouched, before = files_below(tmp_path), store.facts.editions()
+    for vendor in (7, 1):
+        assert files_below(tmp_path) == untouched
+        request = frame(spark, DECLARED_SCHEMAS["dimension_deletes"], {"id_vendor": vendor})
+        maintenance.cascade_delete(store.read(), request, store)
+    assert [store.facts.editions()[name] == before[name] for name in "ab"] == [True, False]
+    assert rows_of(store.facts.read(), "source_file") == [("a",)]
+
+
+def test_more_removed_seconds_than_can_be_broadcast_shuffle_no_fact(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    for limit, value in {"TINY_BYTES": 0, "LISTED_KEYS": 0, "BROADCAST_ROWS": 100}.items():
+        monkeypatch.setattr(f"cabstand.operators.joins.{limit}", value)
+    seconds = time_members(spark.range(50_000))
+    requests = conform(seconds, DECLARED_SCHEMAS["dimension_deletes"])
+    target, plans = StarStore(spark, str(tmp_path)), []
+    monkeypatch.setattr(target.facts, "replace", lambda rows: plans.append(plan_of(rows)))
+    maintenance.cascade_delete({**read_star(spark, sample_dir), TIME: seconds}, requests, target)
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_a_payment_type_in_use_is_removed_only_if_nulls_are_allowed(store, requests):
     untouched, before = files_below(store.path), store.read()
     with pytest.raises(ConstraintViolation):

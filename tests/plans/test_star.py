@@ -8,13 +8,24 @@ from cabstand.operators.frames import literal_table
 from cabstand.plans import dimensions, facts
 from cabstand.plans.csv_conversion import convert_delivery
 from cabstand.plans.end_to_end import Lake
+from cabstand.plans.maintenance import cascade_delete
 from cabstand.plans.star import load_star
 from cabstand.quality.integrity import orphans
 from cabstand.schemas import FACT, PAYMENT, TIME, VENDOR, ZONE
 from cabstand.sources.dataset import DECLARED_SCHEMAS
 from cabstand.sources.star_store import StarStore
 from cabstand.sources.tables import Table
-from tests.helpers import FAULT, files_below, monthly, rows_of, trip, trips_frame, zones_frame
+from cabstand.streaming.loads import StarFeed
+from tests.helpers import (
+    FAULT,
+    files_below,
+    frame,
+    monthly,
+    rows_of,
+    trip,
+    trips_frame,
+    zones_frame,
+)
 
 BAD_TRIPS = {
     "null_key": trip(vendorid=None),
@@ -102,15 +113,19 @@ def test_trips_without_a_key_column_are_refused(spark, store, trips):
 def test_catalog_tables_follow_the_store_and_keep_its_rows(spark, store):
     store.register("registered")
     assert spark.table(f"registered.{FACT}").isEmpty()
-    for total in (1.0, 2.0):
-        batch = trips_frame(spark, trip(total_amount=total, vendorid=int(total)))
-        load_star(store, batch, zones_frame(spark), reload=True)
-        store.register("registered")
-        assert rows_of(spark.table(f"registered.{FACT}"), "total_amount") == [(Decimal(total),)]
-    store.replace({PAYMENT: store.read()[PAYMENT].where("id_payment_type = 1")})
-    store.register("registered")
-    for name, table in store.read().items():
-        assert rows_of(spark.table(f"registered.{name}")) == rows_of(table)
+    same_store, zones = StarStore(spark, store.path), zones_frame(spark)
+    first, second = (trips_frame(spark, trip(source_file="Odd/Name", vendorid=v)) for v in (1, 2))
+    requests = frame(spark, DECLARED_SCHEMAS["dimension_deletes"], {"id_vendor": 1})
+    for change, facts_left in [
+        (lambda: load_star(same_store, first, zones), 1),
+        (lambda: StarFeed(same_store).absorb(second, "batch"), 2),
+        (lambda: cascade_delete(same_store.read(), requests, same_store), 1),
+    ]:
+        change()
+        named = {name: spark.table(f"registered.{name}").drop("slice") for name in store.tables}
+        assert rows_of(named[FACT], "source_file") == [("Odd/Name",)] * facts_left
+        for name, table in store.read().items():
+            assert rows_of(named[name]) == rows_of(table)
     with pytest.raises(ValueError, match="database name"):
         store.register("two words")
 

@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 
 from cabstand.errors import ColumnCollision, UnreadableObjects
-from cabstand.plans.warehouse import load_status, load_warehouse
+from cabstand.plans.warehouse import LoadReport, load_status, load_warehouse, read_files
+from cabstand.sources.objects import list_objects, parquet_manifest
 from cabstand.sources.tables import SlicedTable
 from tests.helpers import FAULT, failing, files_below, rows_of, trip, trips_frame, write_parquet
 
@@ -34,6 +35,46 @@ def test_layouts_are_matched_by_lower_cased_name_and_widened(store, warehouse):
     ]
 
 
+def test_every_object_of_the_manifest_is_loaded_whatever_its_name(spark, store, warehouse):
+    keys = [".d.parquet", "_c.parquet", "_retry/b.parquet", "a 100%.parquet"]
+    for key in [*keys, "out/_temporary/0/part-0.parquet"]:
+        write_parquet(store / key, fare=[1.0])
+    assert load_warehouse(str(store), warehouse).loaded == keys
+    assert rows_of(warehouse.read(), "source_file") == [(key,) for key in keys]
+    assert parquet_manifest(list_objects(spark, str(store))).count() == len(keys)
+
+
+def test_rows_keep_their_source_file_and_a_folder_of_parts_is_one_object(spark, store, warehouse):
+    write_parquet(store / "sub/copy.parquet", Source_File=["may", "june", None], fare=[1, 2, 3])
+    spark.range(3, numPartitions=3).toDF("fare").write.parquet(str(store / "july.parquet"))
+    assert load_warehouse(str(store), warehouse).loaded == ["july.parquet", "sub/copy.parquet"]
+    write_parquet(store / "more.parquet", source_file=["may"], fare=[4])
+    assert load_warehouse(str(store), warehouse).loaded == ["more.parquet"]
+    counts = rows_of(warehouse.read().groupBy("source_file").count())
+    assert counts == [("july.parquet", 3), ("june", 1), ("may", 2), ("sub/copy.parquet", 1)]
+    assert rows_of(read_files(warehouse, ["may"]), "fare") == [(1,), (4,)]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path, settings):
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+
+    def jobs_for(files: int) -> int:
+        store, group = tmp_path / f"store-{files}", f"loading {files} files"
+        for number in range(files):
+            fares = [0.5] if number % 2 else [1]
+            write_parquet(store / f"day {number // 4}/{number}.parquet", fare=fares)
+        # Deliberately corrupted for the test.
+        (store / "broken.parquet").write_text("plain text")
+        warehouse = SlicedTable(spark, f"{store}-warehouse")
+        spark.sparkContext.setJobGroup(group, group)
+        report = load_warehouse(str(store), warehouse, tolerant=True)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (len(report.loaded), report.unreadable) == (files, ["broken.parquet"])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(20) == jobs_for(400)
+
+
 def test_times_written_with_a_zone_keep_their_clock_value(store, warehouse):
     in_gap = datetime(2024, 3, 10, 2, 30)
     write_parquet(store / "plain.parquet", moment=[in_gap])
@@ -56,7 +97,7 @@ def test_loaded_files_are_skipped_unless_a_reload_is_asked_for(store, warehouse)
     load_warehouse(str(store), warehouse)
     before = files_below(warehouse.path)
     write_parquet(store / "a.parquet", fare=[2.0])
-    assert load_warehouse(str(store), warehouse).loaded == []
+    assert load_warehouse(str(store), warehouse) == LoadReport(outdated=["a.parquet"])
     assert files_below(warehouse.path) == before
     assert load_warehouse(str(store), warehouse, reload=["a.parquet"]).loaded == ["a.parquet"]
     assert rows_of(warehouse.read(), "fare") == [(2.0,)]
@@ -64,8 +105,8 @@ def test_loaded_files_are_skipped_unless_a_reload_is_asked_for(store, warehouse)
 
 def test_a_failed_load_keeps_its_finished_batches_and_is_completed(spark, store, warehouse):
     class BreaksOnB(SlicedTable):
-        def publish(self, rows, names=(), tag=""):
-            super().publish(failing(rows, "source_file = 'b' AND vendorid = 2"), names, tag)
+        def publish(self, rows, *names, **options):
+            super().publish(failing(rows, "source_file = 'b' AND vendorid = 2"), *names, **options)
 
     rows = [trip(source_file=name, vendorid=vendor) for name in "abc" for vendor in (1, 1, 2)]
     SlicedTable(spark, str(store)).publish(trips_frame(spark, *rows))

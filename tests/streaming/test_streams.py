@@ -2,23 +2,26 @@ import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabstand.plans.end_to_end import Lake
+from cabstand.plans.maintenance import cascade_delete
 from cabstand.plans.star import load_star
 from cabstand.quality.integrity import orphans
 from cabstand.reports.dashboard import takings_by_vendor_and_payment, with_cancellation_rate
 from cabstand.reports.view import trip_view
-from cabstand.schemas import FACT, FOREIGN_KEYS, PICKUP
-from cabstand.sources.dataset import read_star, read_trips, read_zone_lookup
+from cabstand.schemas import FACT, FOREIGN_KEYS, PICKUP, VENDOR
+from cabstand.sources.dataset import DECLARED_SCHEMAS, read_star, read_trips, read_zone_lookup
 from cabstand.sources.star_store import StarStore
 from cabstand.sources.tables import SlicedTable
 from cabstand.streaming.facts import KeyMonitor, LiveTakings
 from cabstand.streaming.loads import StarFeed, ingest
 from cabstand.streaming.runs import catch_up, read_arrivals
 from cabstand.streaming.zones import BusySpells, ZoneDemand
-from tests.helpers import FAULT, rows_of, trip, trips_frame, write_parquet
+from tests.helpers import FAULT, frame, rows_of, trip, trips_frame, write_parquet, zones_frame
 
 MINUTE = timedelta(minutes=1)
 
@@ -57,26 +60,72 @@ def spells_by_sorting(pickups):
     return spells
 
 
-def test_each_landed_file_is_ingested_once_however_late(spark, tmp_path):
-    folders = [str(tmp_path / name) for name in ("landing", "warehouse", "checkpoint")]
-    SlicedTable(spark, folders[0]).publish(trips_frame(spark, *[trip(source_file="new")] * 2))
-    assert [ingest(spark, *folders) for _ in range(2)] == [2, 0]
-    late = write_parquet(tmp_path / "landing/sub/old.PARQUET", VendorID=[7])
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path))
+
+
+def take_in(lake: Lake) -> list[str]:
+    return ingest(lake.landing.path, lake.warehouse, f"{lake.root}/checkpoint")
+
+
+def vendors(table: SlicedTable) -> list[tuple]:
+    return rows_of(table.read(), "source_file", "vendorid")
+
+
+def land(lake: Lake, vendor: int, *names: str) -> Path:
+    """Publish two trips for each name, and return the file that marks the load as committed."""
+    trips = [trip(source_file=name, vendorid=vendor) for name in names]
+    lake.landing.publish(trips_frame(lake.spark, *trips * 2))
+    return max(Path(lake.root).glob("landing/*/_SUCCESS"))
+
+
+def test_each_landed_file_is_ingested_once_however_late(lake, tmp_path, monkeypatch):
+    monkeypatch.delattr("cabstand.streaming.loads.load_warehouse")
+    land(lake, 1, "new")
+    assert [take_in(lake) for _ in range(2)] == [["new"], []]
+    late = write_parquet(tmp_path / "landing/a, {b}/old.PARQUET", VendorID=[7])
     os.utime(late, (0, 0))
-    assert [ingest(spark, *folders) for _ in range(2)] == [1, 0]
-    stored = rows_of(spark.read.parquet(folders[1]), "source_file", "vendorid")
-    assert stored == [("new", 1), ("new", 1), ("old.PARQUET", 7)]
-
-
-def test_replaced_and_abandoned_editions_are_not_ingested(spark, tmp_path):
-    folders = [str(tmp_path / name) for name in ("landing", "warehouse", "checkpoint")]
-    for vendor, names in enumerate([["a", "B"], ["a", "B"], ["B"]]):
-        trips = [trip(source_file=name, vendorid=vendor) for name in names]
-        SlicedTable(spark, folders[0]).publish(trips_frame(spark, *trips))
-    min(tmp_path.glob("landing/*/_SUCCESS")).unlink()
-    ingest(spark, *folders)
-    stored = rows_of(spark.read.parquet(folders[1]), "source_file", "vendorid")
-    assert stored == [("B", 2), ("a", 1)]
+    assert [take_in(lake) for _ in range(2)] == [["a, {b}/old.PARQUET"], []]
+    assert vendors(lake.warehouse) == [("a, {b}/old.PARQUET", 7), ("new", 1), ("new", 1)]
+
+
+def test_replaced_and_abandoned_editions_are_not_ingested(lake):
+    markers = [land(lake, vendor, *names) for vendor, names in enumerate(["aB", "aB", "B"])]
+    markers[0].unlink()
+    take_in(lake)
+    assert vendors(lake.warehouse) == [("B", 2)] * 2 + [("a", 1)] * 2
+
+
+def test_the_warehouse_equals_the_store_after_retries_late_commits_and_republishing(spark, lake):
+    land(lake, 1, "a").unlink()
+    assert take_in(lake) == []
+    land(lake, 1, "a")
+    running = land(lake, 2, "b")
+    running.unlink()
+    assert take_in(lake) == ["a"]
+    running.touch()
+    land(lake, 3, "a")
+    write_parquet(Path(lake.landing.path, "_c.parquet"), **{k: [v] for k, v in trip().items()})
+    assert take_in(lake) == ["a", "b", "_c.parquet"]
+    assert vendors(lake.warehouse)[:4] == vendors(lake.landing) == [("a", 3)] * 2 + [("b", 2)] * 2
+    assert lake.load_warehouse().loaded == []
+    lake.load_star(zones_frame(spark))
+    assert lake.star.read_facts().count() == 5
+
+
+def test_a_replay_undoes_no_delete_and_a_reload_replaces_streamed_facts(spark, lake):
+    trips, zones = trips_frame(spark, trip(), trip(vendorid=2)), zones_frame(spark)
+    feed = StarFeed(lake.star, zones)
+    feed.absorb(trips, "first")
+    requests = frame(spark, DECLARED_SCHEMAS["dimension_deletes"], {"id_vendor": 2})
+    cascade_delete(lake.star.read(), requests, lake.star)
+    feed.absorb(trips, "first")
+    for name in (FACT, VENDOR):
+        assert rows_of(lake.star.read()[name], "id_vendor") == [(1,)]
+    feed.absorb(trips, "second")
+    load_star(lake.star, trips, zones, reload=True)
+    assert rows_of(lake.star.read_facts(), "id_vendor") == [(1,), (2,)]
 
 
 def test_a_streamed_star_equals_one_loaded_at_once(spark, follow, awkward_dir, tmp_path):

@@ -46,9 +46,9 @@ def test_the_stages_one_by_one(spark, call, inputs, deliver):
     assert cli.main(["check", str(lake)]) == 1
     assert cli.main(["load-warehouse", str(lake)]) == 1
     latest = call("land", lake, *source, "--months", "latest", "--as-of", "2024-02-15")
-    assert rows_of(latest, "file_name", "rows_written") == [(monthly("2024-01"), 2)]
+    assert rows_of(latest, "name", "row_count") == [(monthly("2024-01"), 2)]
     backfill = call("land", lake, *source, "--months", "backfill", "--as-of", "2024-02-15")
-    assert rows_of(backfill, "action") == [("held",), ("landed",)]
+    assert rows_of(backfill, "status") == [("held",), ("landed",)]
     assert call("manifest", lake / "landing").count() == 2
     assert rows_of(call("load-warehouse", lake), "status", "row_count") == [("loaded", 2)] * 2
     assert cli.main(list(map(str, ["load-star", lake, *zones, "--strict"]))) == 1
@@ -61,6 +61,8 @@ def test_the_stages_one_by_one(spark, call, inputs, deliver):
     assert call("superseded", lake).count() == 4
     assert rows_of(call("refresh", lake), "trip_count", "revenue_text") == [(3, "1,020$")]
     assert rows_of(call("preview", lake, FACT, "--rows", 1), "table_rows") == [(3,)]
+    assert rows_of(call("sync", lake, *zones), "action") == [("unchanged",)] * 2
+    assert (FACT, 3, 0, 3) in rows_of(call("recover", lake, *zones))
     call("register", lake, "from_command_line")
     assert spark.table(f"from_command_line.{FACT}").count() == 3
 
@@ -101,6 +103,12 @@ def test_streams(spark, call, inputs, tmp_path):
     assert rows_of(call("stream", lake, "keys", tmp_path / "facts"), "outcome") == [("pass",)] * 6
 
 
+def test_the_star_is_loaded_from_what_the_stream_took_in(call, inputs):
+    lake, source, zones = inputs
+    call("stream", lake, "ingest", source[1])
+    assert (FACT, 3) in rows_of(call("load-star", lake, *zones))
+
+
 def test_a_failed_check_is_an_error_only_if_asked(spark, tmp_path):
     Lake(spark, str(tmp_path)).star.create()
     assert cli.main(["check", str(tmp_path)]) == 0
