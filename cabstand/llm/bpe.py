@@ -170,7 +170,7 @@ class BytePairCodec:
         return map_batches(id_and_bytes(docs), self._encode, "doc_id long, ids binary")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """`doc_id`, `ids` and the bytes that they stand for, `decoded`. Unknown ids are an error."""
+        """`doc_id`, `ids` and the bytes they stand for, `decoded`. Unknown ids are an error."""
         ids = F.coalesce("ids", F.lit(b"")).alias("ids")
         rows = encoded.select(F.col("doc_id").cast("long"), ids)
         return map_batches(rows, self._decode, self._DECODED)

@@ -48,7 +48,8 @@ def _log_partition(emissions: np.ndarray, moves: np.ndarray, offsets: np.ndarray
     last = np.zeros(len(emissions), bool)
     last[offsets[1:] - 1] = True
     came, goes = forward[~last], backward[np.roll(~last, 1)]
-    value = np.logaddexp(moves[0, 0], came + moves[1, 0]).sum() + np.logaddexp(0, forward[last]).sum()
+    value = np.logaddexp(moves[0, 0], came + moves[1, 0]).sum()
+    value += np.logaddexp(0, forward[last]).sum()
     pairs = moves.reshape(4, 1) + np.stack([np.zeros_like(came), goes, came, came + goes])
     pairs = np.exp(pairs - pairs.max(axis=0))
     return value, marginals, (pairs / pairs.sum(axis=0)).sum(axis=1)
@@ -86,7 +87,7 @@ class ChainModel:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float = 0.1
     ) -> Self:
-        """Maximise the likelihood of the labels, summed over those `UNLABELLED`, less an L2 term."""
+        """Maximise the labels' likelihood, summed over those `UNLABELLED`, less an L2 term."""
         settled = np.select([labels == 1, labels == 0], [_CERTAIN, -_CERTAIN], 0.0)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

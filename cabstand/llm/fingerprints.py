@@ -6,8 +6,9 @@ paragraphs doesn't matter but their number does, and paragraphs can be inserted
 reading the rest again. The lanes are wider than what is added to them, so sums rarely wrap, and the
 angle between two fingerprints tells how many paragraphs they share.
 
-A paragraph is a non-empty line. A text without any, null included, has the zero vector. All of these
-are column functions: they need no shuffle and leave a table's other columns and its rows alone.
+A paragraph is a non-empty line. A text without any, null included, has the zero vector. All of
+these are column functions: they need no shuffle and leave a table's other columns and its rows
+alone.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network over bytes that labels every position.
 
-Both directions advance in the same array operations: axis `d` below is the direction, and the second
-one reads each window backwards. Gates use (1 + tanh) / 2, the logistic function of twice its input.
+Both directions advance in the same array operations: axis `d` below is the direction, and the
+second one reads each window backwards. Gates use (1 + tanh) / 2, the logistic function of twice its
+input.
 """
 
 from collections.abc import Callable
@@ -63,7 +64,8 @@ class ByteGru(NamedTuple):
         cells = (symbols[..., None] * units + np.arange(units)).ravel()
         by_symbol = [np.bincount(cells, gate.ravel(), self.inputs[0].size) for gate in by_input]
         by_output, by_bias = (directed @ states[1:]).sum(axis=0), errors.sum(axis=(0, 2))[:, None]
-        return type(self)(np.reshape(by_symbol, self.inputs.shape), by_recurrent, by_output, by_bias)
+        by_symbol = np.reshape(by_symbol, self.inputs.shape)
+        return type(self)(by_symbol, by_recurrent, by_output, by_bias)
 
     def train(self, next_batch: Callable[[], tuple], steps: int, rate: float = 0.03) -> None:
         """Improve the weights in place by Adam, at a rate that falls to zero."""
@@ -77,7 +79,7 @@ class ByteGru(NamedTuple):
                 weights -= size * mean / (np.sqrt(square) + 1e-7)
 
     def _states(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Shape (1 + position, d, window, unit), starting with zeros. `trace` collects the gates."""
+        """Shape (1 + position, d, window, unit), starting with zeros. `trace` gets the gates."""
         steps, _, windows = symbols.shape
         states = np.zeros((steps + 1, 2, windows, self.inputs.shape[-1]), self.inputs.dtype)
         for step in range(steps):
@@ -113,4 +115,5 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
 def cut_windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Spans of bytes side by side, padded to the longest."""
     positions = np.arange(lengths.max())[:, None]
-    return np.where(positions < lengths, data.take(starts + positions, mode="clip"), np.int16(PADDING))
+    following = data.take(starts + positions, mode="clip")
+    return np.where(positions < lengths, following, np.int16(PADDING))

@@ -3,12 +3,12 @@
     P(w | v) = d(c(v w)) c(v w) / c(v)   if the bigram was seen, else backoff(v) P(w)
     P(w)     = d(c(w)) c(w) / N          if the word was seen, else all the mass that discounts free
 
-The discounts d are Good-Turing's, and backoff(v) makes each context's probabilities sum to exactly 1.
-Where discounts free nothing, the denominator grows by one instead, so no text is impossible. No
+The discounts d are Good-Turing's, and backoff(v) makes each context's probabilities sum to exactly
+1. Where discounts free nothing, the denominator grows by one instead, so no text is impossible. No
 n-gram is pruned.
 
-Words are lower-cased in A-Z and split at ASCII white space. An end token closes each text and is also
-the context of its first word. Words, bigrams and contexts are three `ShardedTable`s. Texts are
+Words are lower-cased in A-Z and split at ASCII white space. An end token closes each text and is
+also the context of its first word. Words, bigrams and contexts are three `ShardedTable`s. Texts are
 handled in blocks, each of which counts, or asks for, every distinct key once.
 """
 
@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import mix, offsets_of, run_bounds
 from cabstand.llm.runtime import Batches, blocks, map_batches, stored, utf8
-from cabstand.llm.sharded import PARCELS, ShardedTable, answers_in_order, pack, parcels, records, unpack
+from cabstand.llm.sharded import (
+    PARCELS,
+    ShardedTable,
+    answers_in_order,
+    pack,
+    parcels,
+    records,
+    unpack,
+)
 from cabstand.llm.words import Words
 from cabstand.operators.frames import shuffle_tasks
 from cabstand.sources.filesystem import temporary_folder
@@ -76,7 +84,7 @@ def good_turing_discounts(frequencies: list[int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The `total` count and number of `distinct` n-grams of one order, and how they are discounted."""
+    """The `total` count and number of `distinct` n-grams of one order, and their discounts."""
 
     total: int
     distinct: int
@@ -131,7 +139,7 @@ class _Block:
         return np.flatnonzero((self.counts[contexts] > 0) & (self.counts[words] > 0))
 
     def placed(self, pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's key and shard. The more frequent a context, the more shards share its words."""
+        """Each pair's key and shard. The more frequent a context, the more shards it has."""
         contexts, words = _halves(pairs)
         keys = self.ids[contexts] << 32 | self.ids[words]
         spread = (1 + 16 * self.counts // TOKENS_PER_SHARD).astype(np.uint64)
@@ -170,7 +178,7 @@ def _split_into_blocks(batches: Batches) -> Batches:
         listed = {"doc_ids": block["doc_id"], "trained": block["trained"], "lengths": lengths}
         yield pa.record_batch(
             {"sender": [TaskContext.get().partitionId() << 32 | number]}
-            | {name: pa.ListArray.from_arrays([0, len(block)], each) for name, each in listed.items()}
+            | {name: pa.ListArray.from_arrays([0, len(block)], listed[name]) for name in listed}
             | {"codes": [pack(codes.astype(_CODE))]}
             | {"words": [pack(records(_WORD, key=keys, count=counts))]}
         )
@@ -270,7 +278,8 @@ def _context_table(bigrams: ShardedTable, unigram: Smoothing, bigram: Smoothing)
         contexts["backoff"], contexts["covered"] = left_over / (1 - contexts["covered"]), 0
 
     sent = map_batches(bigrams.rows, send_context_sums, PARCELS)
-    return ShardedTable.from_sums(sent, shards, _CONTEXT, ["total", "backoff", "covered"], normalise)
+    summed = ["total", "backoff", "covered"]
+    return ShardedTable.from_sums(sent, shards, _CONTEXT, summed, normalise)
 
 
 @dataclass(frozen=True)
@@ -358,6 +367,7 @@ class KatzModel:
         context_keys = map_batches(encoded.select("sender", "words"), ask_for_contexts, PARCELS)
         counts = self.bigrams.look_up(bigram_keys, _BIGRAM_ANSWER)
         weights = self.contexts.look_up(context_keys, _CONTEXT_ANSWER)
-        answers = counts.withColumn("of_bigrams", F.lit(True)).union(weights.select("*", F.lit(False)))
+        marked = counts.withColumn("of_bigrams", F.lit(True))
+        answers = marked.union(weights.withColumn("of_bigrams", F.lit(False)))
         by_block = encoded.groupBy("sender").cogroup(answers.groupBy("sender"))
         return by_block.applyInArrow(score_block, _SCORES)

@@ -81,7 +81,8 @@ class Lines:
             "stuttered_words": stuttered,
             "repeated_words": _in_repeated_window(words),
         }
-        self.counts |= {name: sums_between(flags, word_bounds) for name, flags in word_kinds.items()}
+        for name, flags in word_kinds.items():
+            self.counts[name] = sums_between(flags, word_bounds)
 
         texts_of_lines = owners_of(np.diff(self.first)).view(np.uint64)
         line_keys = hash_spans(words.data, starts, lengths) + texts_of_lines

@@ -8,8 +8,8 @@
    the rest by sketch, in tiles of bounded size. First each one's likeliest partner is verified,
    then every pair that still joins two classes. So no link that would merge classes is skipped.
 
-A link always rests on the exact similarity of two whole texts. With 40 bands, a pair at 0.8 shares a
-bucket with probability 0.9994, and one at 0.85 with 0.999997.
+A link always rests on the exact similarity of two whole texts. With 40 bands, a pair at 0.8 shares
+a bucket with probability 0.9994, and one at 0.85 with 0.999997.
 """
 
 from itertools import pairwise
@@ -56,9 +56,9 @@ def _promising_pairs(
 class NearDuplicates:
     """Finds classes of texts that are linked, directly or not, by a similarity of `threshold`.
 
-    The similarity is the probability Jaccard of lower-cased word shingles, weighted by their counts.
-    A text of fewer words than a shingle matches only the same words; null and all other texts
-    without words form one class. Repeated rows are copies like any others.
+    The similarity is the probability Jaccard of lower-cased word shingles, weighted by their
+    counts. A text of fewer words than a shingle matches only the same words; null and all other
+    texts without words form one class. Repeated rows are copies like any others.
     """
 
     def __init__(
@@ -72,7 +72,8 @@ class NearDuplicates:
         A class is named by its lowest id, or null if none of its rows has one.
         """
         rows = self._sketched(docs)
-        return lookup_join(rows, self._shared_classes(docs, rows), "digest", "doc_id", "left").select(
+        shared = self._shared_classes(docs, rows)
+        return lookup_join(rows, shared, "digest", "doc_id", "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -191,10 +192,10 @@ class NearDuplicates:
                 probing = batch["probing"].to_numpy(zero_copy_only=False)
                 for tile in (slice(*bounds) for bounds in pairwise(run_bounds(tiles))):
                     pairs = _promising_pairs(bands[tile], roots[tile], probing[tile], least)
-                    probes, targets, agreement = _best_per_probe(*pairs) if likeliest_only else pairs
+                    probes, targets, equal = _best_per_probe(*pairs) if likeliest_only else pairs
                     if len(probes):
                         ends = {"node": nodes[tile][probes], "other": nodes[tile][targets]}
-                        yield pa.record_batch(ends | {"agreement": agreement})
+                        yield pa.record_batch(ends | {"agreement": equal})
 
         tiled = _tiles(members.join(texts.select("node", "sketch"), "node"))
         pairs = map_batches(tiled, compare_sketches, "node long, other long, agreement long")
@@ -215,7 +216,7 @@ def _with_root(rows: DataFrame, roots: DataFrame, spread: str) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `text` and `sketch` of some nodes. Matching on the id too spreads a text's many copies."""
+    """The `text` and `sketch` of some nodes. Matching on the id too spreads a text's copies."""
     nodes = stored(nodes)
     wanted = broadcast_if_small(nodes.select("node", "doc_id", "digest").toDF("node", "id", "key"))
     matching = F.col("doc_id").eqNullSafe(F.col("id")) & (_digest("text") == F.col("key"))

@@ -101,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a token store, fetch every document through its index, and report place and checksum."""
+    """Write a token store, fetch every document by its index, and report place and checksum."""
     folder = scratch_folder(spark, "tokens")
     encoder = DocumentEncoder(tokenizer_path("word_bpe_49k.json"), END_ID)
     TokenStore.write(read_documents(spark, data_dir), folder, encoder)

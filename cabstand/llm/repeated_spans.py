@@ -3,16 +3,16 @@
 The suffixes of all texts, cut off at the passage length, are called windows. They are bucketed by
 anchor, so that equal windows meet, and each bucket gets its own suffix array.
 
-1. Only the anchors are counted. A run of windows that has a bucket to itself holds no repeat, so its
-   text, which is most of a corpus, never needs to be sorted.
+1. Only the anchors are counted. A run of windows that has a bucket to itself holds no repeat, so
+   its text, which is most of a corpus, never needs to be sorted.
 2. The other runs travel as segments of text. Equal segments are merged and counted on the way.
 3. A bucket that is still too large, because a passage stands in very many different surroundings,
    is bucketed again by longer anchors, in the end by the whole window.
 4. Deep-shallow sorting brings equal windows side by side.
 
-What comes back to a document is its *unique* windows. Each has one place, so nothing ever needs to be
-fanned out to the millions of places of a frequent passage. The result is exact: hashes only choose
-buckets, and windows count as equal only after their bytes were compared.
+What comes back to a document is its *unique* windows. Each has one place, so nothing ever needs to
+be fanned out to the millions of places of a frequent passage. The result is exact: hashes only
+choose buckets, and windows count as equal only after their bytes were compared.
 """
 
 from collections.abc import Callable
@@ -75,7 +75,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
 
 
 def without_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """The same columns, with repeated passages cut from `text` and any `n_chars` brought up to date.
+    """The same columns, with repeated passages cut from `text` and any `n_chars` updated.
 
     A character that a cut splits goes whole. A document that loses all its text is dropped, and one
     that loses nothing stays exactly as it was.
@@ -172,7 +172,8 @@ def _windows_alone_in_bucket(texts: DataFrame, length: int) -> DataFrame:
                 }
             )
 
-    runs = map_batches(texts, list_anchors, f"{_PLACE}, windows long, anchor long, occurrences long")
+    schema = f"{_PLACE}, windows long, anchor long, occurrences long"
+    runs = map_batches(texts, list_anchors, schema)
     place = [F.min(name).alias(name) for name in (*_ROW, "start", "windows")]
     buckets = runs.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"), *place)
     return buckets.where("occurrences = 1").selectExpr(*_ROW, "start", "start + windows AS end")

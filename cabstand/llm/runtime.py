@@ -1,19 +1,15 @@
 """How the corpus operators run on Spark: bounded blocks in tasks, results in the shared folder."""
 
-import shutil
-import threading
-import weakref
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import flatten, run_bounds
+from cabstand.operators.tasks import ship_library
 from cabstand.sources.filesystem import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,21 +19,6 @@ BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 10
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied_contexts = weakref.WeakSet()
-_supplying = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Have Spark hand this library to its executors, once per application."""
-    package = Path(__file__).parents[1]
-    with _supplying:
-        # A package that is no folder came in an archive, which spark-submit has shipped already.
-        if package.is_dir() and spark.sparkContext not in _supplied_contexts:
-            name = str(Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-tasks"))
-            archive = shutil.make_archive(name, "zip", package.parent, package.name)
-            spark.sparkContext.addPyFile(archive)
-            _supplied_contexts.add(spark.sparkContext)
-
 
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none for null."""
@@ -49,7 +30,9 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
 
 
-def block_slices(offsets: np.ndarray, max_size: int, max_rows: int | None = None) -> Iterator[slice]:
+def block_slices(
+    offsets: np.ndarray, max_size: int, max_rows: int | None = None
+) -> Iterator[slice]:
     """Cut rows with these offsets into blocks. A row beyond the size is a block of its own."""
     start, rows = 0, len(offsets) - 1
     while start < rows:

@@ -1,8 +1,8 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, 2004), on many buckets at once.
 
-Multikey quicksort orders suffixes by their first few bytes. Suffixes that are still tied mostly share
-far more, and comparing them again and again would be slow, so each such group goes into a blind trie:
-a suffix finds its place by a few single bits and one full comparison.
+Multikey quicksort orders suffixes by their first few bytes. Suffixes that are still tied mostly
+share far more, and comparing them again and again would be slow, so each such group goes into a
+blind trie: a suffix finds its place by a few single bits and one full comparison.
 """
 
 import numpy as np
@@ -130,7 +130,7 @@ class _BlindTries:
         return np.where(unequal, 8 * common + _LEADING_ZEROS[unequal], 8 * self._depth)
 
     def ranks(self) -> np.ndarray:
-        """Per suffix, how many leaves precede its own when all tries are read from left to right."""
+        """Per suffix, how many leaves precede its own when all tries are read in order."""
         levels, links = [], self._roots
         while len(links := links[self._links[links] >= 0]):
             left = 2 * self._links[links]

@@ -13,7 +13,6 @@ files of attempts that Spark accepted, so a lost executor leaves nothing that is
 
 import hashlib
 import json
-import os
 import uuid
 import zlib
 from dataclasses import asdict, dataclass
@@ -24,7 +23,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +35,8 @@ from cabstand.llm.tokenizing import ENCODING_BLOCK_BYTES, ID_TYPE, DocumentEncod
 from cabstand.operators.frames import literal_table, shuffle_tasks
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schemas import LONG, TEXT, struct
+from cabstand.sources.filesystem import qualified
+from cabstand.sources.task_files import create_file, open_file
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 KEYS_PER_PART = 100_000
@@ -45,23 +45,6 @@ STRETCH_IDS = 1 << 20
 _PLACE = ("shard", "offset", "n_tokens")
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark names it."""
-    uri = path.replace("s3a://", "s3://", 1) if ":/" in path else os.path.abspath(path)
-    return fs.FileSystem.from_uri(uri)
-
-
-def _create(path: str) -> pa.NativeFile:
-    filesystem, location = _locate(path)
-    filesystem.create_dir(location.rpartition("/")[0])
-    return filesystem.open_output_stream(location)
-
-
-def _open(path: str) -> pa.NativeFile:
-    filesystem, location = _locate(path)
-    return filesystem.open_input_file(location)
-
-
 def _with_digest(keys: DataFrame, parts: int) -> DataFrame:
     hashed = keys.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", "copy", "doc_id"))))
     return hashed.withColumn("part", F.crc32("digest") % parts)
@@ -78,7 +61,7 @@ def _as_keys(digests: pa.Array) -> np.ndarray:
 
 @lru_cache(maxsize=16)
 def _index_part(path: str) -> tuple[PerfectHash, np.ndarray]:
-    with _open(path) as file:
+    with open_file(path) as file:
         function, slots = PerfectHash.from_bytes(file.read())
     return function, np.frombuffer(slots, SLOT)
 
@@ -90,7 +73,7 @@ def _write_shards(docs: DataFrame, folder: str, encoder: DocumentEncoder, id_typ
             return
         name = f"shards/{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.ids"
         rows = written = 0
-        with _create(f"{folder}/{name}") as file:
+        with create_file(f"{folder}/{name}") as file:
             for block in chain([first], texts):
                 ids, offsets = encoder(block["text"])
                 file.write(ids.astype(id_type))
@@ -121,7 +104,7 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> list[str | None
             slots[field][places] = part[field].to_numpy()
         number = part["part"][0].as_py()
         name = f"index/{number:08d}-{uuid.uuid4().hex}.mph"
-        with _create(f"{folder}/{name}") as file:
+        with create_file(f"{folder}/{name}") as file:
             file.write(function.to_bytes() + slots.tobytes())
         return pa.table({"part": [number], "file": [name]})
 
@@ -130,7 +113,9 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> list[str | None
     return [files.get(part) for part in range(parts)]
 
 
-def _entries(spark: SparkSession, folder: str, files: list[str], first_rows: list[int]) -> DataFrame:
+def _entries(
+    spark: SparkSession, folder: str, files: list[str], first_rows: list[int]
+) -> DataFrame:
     """The stored documents with their `shard`; `copy` numbers those that share an id."""
     schema = struct(shard=LONG, file=TEXT, first_row=LONG)
     shards = literal_table(spark, zip(range(len(files)), files, first_rows), schema)
@@ -163,10 +148,11 @@ class TokenStore:
         """Encode all texts into a new store, in ascending order of `doc_id`.
 
         A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
-        stored, in the order of a hash of their texts, as copies 0, 1 and so on. An empty table gives
-        an empty store, and a folder that holds a store is refused.
+        stored, in the order of a hash of their texts, as copies 0, 1 and so on. An empty table
+        gives an empty store, and a folder that holds a store is refused.
         """
-        spark, folder = docs.sparkSession, folder.rstrip("/")
+        spark = docs.sparkSession
+        folder = qualified(spark, folder)
         id_type = "<u2" if encoder.largest_id() < 1 << 16 else "<u4"
         _write_shards(docs, folder, encoder, id_type)
         by_file = spark.read.parquet(f"{folder}/contents").groupBy("file")
@@ -178,14 +164,14 @@ class TokenStore:
         index_files = _write_index(_entries(spark, folder, files, first_rows), folder, parts)
         store = cls(folder, id_type, files, first_rows, first_ids, index_files)
         manifest = {name: value for name, value in asdict(store).items() if name != "folder"}
-        with _create(f"{folder}/manifest.json") as file:
+        with create_file(f"{folder}/manifest.json") as file:
             file.write(json.dumps(manifest).encode())
         return store
 
     @classmethod
     def open(cls, folder: str) -> Self:
         """The store in a folder."""
-        with _open(f"{folder.rstrip('/')}/manifest.json") as file:
+        with open_file(f"{folder.rstrip('/')}/manifest.json") as file:
             return cls(folder.rstrip("/"), **json.loads(file.read()))
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
@@ -235,7 +221,7 @@ class TokenStore:
 
     def _read(self, shard: int, offset: int, n_tokens: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
-        with _open(f"{self.folder}/{self.shard_files[shard]}") as file:
+        with open_file(f"{self.folder}/{self.shard_files[shard]}") as file:
             data = file.read_at(n_tokens * width, offset * width)
         return np.frombuffer(data, self.id_type, n_tokens)
 

@@ -110,7 +110,8 @@ class PieceCache:
 
 def _works_piecewise(tokenizer: Tokenizer) -> bool:
     config = json.loads(tokenizer.to_str())
-    normalizer, splitter = config["normalizer"] or {"normalizers": []}, config["pre_tokenizer"] or {}
+    normalizer = config["normalizer"] or {"normalizers": []}
+    splitter = config["pre_tokenizer"] or {}
     steps = normalizer.get("normalizers", [normalizer]) + splitter.get("pretokenizers", [splitter])
 
     def among(step: dict, kinds: Sequence[dict]) -> bool:

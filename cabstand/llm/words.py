@@ -3,7 +3,15 @@
 import numpy as np
 import pyarrow as pa
 
-from cabstand.llm.arrays import GOLDEN, eight_byte_words, flatten, mix, offsets_of, owners_of, ranges
+from cabstand.llm.arrays import (
+    GOLDEN,
+    eight_byte_words,
+    flatten,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 
 LINE_FEED = ord("\n")
 
@@ -22,8 +30,8 @@ class Words:
     """Words are the runs between ASCII white space: space, and tab to carriage return.
 
     `data` holds all texts, each followed by a line feed, and `offsets` says where they start there.
-    Per word there are `starts`, `lengths`, `hashes` and the number of its text, `owners`. Text i has
-    the words from `first[i]` to before `first[i + 1]`.
+    Per word there are `starts`, `lengths`, `hashes` and the number of its text, `owners`. Text i
+    has the words from `first[i]` to before `first[i + 1]`.
     """
 
     def __init__(self, texts: pa.Array):

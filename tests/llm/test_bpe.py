@@ -69,7 +69,7 @@ def test_very_long_pre_tokens(ranks, expected):
         assert BytePairEncoder(ranks).encode(text) == expected(text)
 
 
-def test_cached_pieces_give_the_ids_of_whole_texts_even_when_forgotten(ranks, expected, monkeypatch):
+def test_a_small_cache_of_pieces_gives_the_ids_of_whole_texts(ranks, expected, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_PIECES", 500)
     encoder = BytePairEncoder(ranks)
     cache = PieceCache(lambda pieces: list(map(encoder.encode, pieces)))

@@ -32,13 +32,15 @@ def test_odd_rows_and_sums_that_wrap(spark):
 
 def test_order_is_ignored_but_not_the_number_of_copies(spark):
     texts = ["a\nb\nc", "c\n\na\nb\n", "a\nb\nc\nc", "a\nb", "a b\nc", None, ""]
-    sums = dict(table(spark, enumerate(texts)).select("doc_id", checksum(fingerprint("text"))).collect())
+    docs = table(spark, enumerate(texts))
+    sums = dict(docs.select("doc_id", checksum(fingerprint("text"))).collect())
     assert sums[0] == sums[1] and sums[5] == sums[6] and len(set(sums.values())) == 5
 
 
 def test_updates_equal_hashing_anew(spark):
     many = "again\n" * 70_000
-    change = spark.createDataFrame([("a\nb\nb\n" + many, "c\n" + many, "b")], ["old", "new", "gone"])
+    texts = "a\nb\nb\n" + many, "c\n" + many, "b"
+    change = spark.createDataFrame([texts], ["old", "new", "gone"])
     grown = fingerprints.insert_paragraphs(fingerprint("old"), "new")
     (lanes,) = change.select(fingerprints.delete_paragraphs(grown, "gone")).first()
     assert tuple(lanes) == plain_fingerprint("c\nb\na\n" + 2 * many)

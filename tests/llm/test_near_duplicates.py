@@ -45,7 +45,7 @@ def all_pairs_classes(rows) -> list[tuple]:
 
 
 def hard_rows() -> list[tuple]:
-    """A long chain, a crowd held together by its last member, and a pair exactly at the threshold."""
+    """A long chain, a crowd held together by its last member, and pairs at the threshold."""
     chain, base, draw = [f"w{number}" for number in range(400)], words(100, 2), random.Random(3)
     texts = [" ".join(chain[start : start + 104]) for start in range(0, 200, 8)]
     for copy in range(40):

@@ -53,7 +53,8 @@ def test_fitting_learns_that_labels_persist_though_some_are_hidden():
     random = np.random.default_rng(0)
     truth = (random.random(4_000) < 0.05).cumsum() % 2
     features = np.column_stack([truth + random.normal(0, 0.7, 4_000), np.ones(4_000)])
-    offsets, shown = np.arange(0, 4_001, 40), np.where(random.random(4_000) < 0.5, truth, UNLABELLED)
+    offsets = np.arange(0, 4_001, 40)
+    shown = np.where(random.random(4_000) < 0.5, truth, UNLABELLED)
     decoded = ChainModel.fit(features, shown, offsets).viterbi(features, offsets)
     assert np.mean(decoded == truth) > 0.9 > 0.8 > np.mean((features[:, 0] > 0.5) == truth)
 
@@ -110,7 +111,8 @@ def test_rules_on_odd_rows(spark):
     rows += [(210, "same\nsame \nsame\n \n \nsame")] * 2 + [(211, "a b c"), (212, "d e " + five)]
     docs = table(spark, rows)
     rules = QualityRules.fit(docs)
-    judged = docs.select("doc_id", rules.judge("text").alias("verdict")).select("doc_id", "verdict.*")
+    verdict = rules.judge("text").alias("verdict")
+    judged = docs.select("doc_id", verdict).select("doc_id", "verdict.*")
     assert bag(row[:7] for row in judged.collect()) == bag(
         sql_counts(docs.select("doc_id", "text").toArrow())
     )

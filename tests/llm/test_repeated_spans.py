@@ -51,7 +51,8 @@ def test_suffix_arrays_are_sorted_and_know_their_ties(text, depth, bucket_size):
     order, tied = sort_suffixes(np.frombuffer(text, np.uint8), starts, buckets, depth)
     for first, stop in pairwise(buckets):
         prefixes = [text[at : at + depth] for at in order[first:stop]]
-        assert sorted(order[first:stop]) == list(range(first, stop)) and prefixes == sorted(prefixes)
+        assert sorted(order[first:stop]) == list(range(first, stop))
+        assert prefixes == sorted(prefixes)
         assert list(tied[first:stop]) == [False, *(a == b for a, b in pairwise(prefixes))]
 
 
