@@ -32,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
 def map_on_executors(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Apply a file operation to a list of paths in one job, and return its small results in order."""
+    """Apply a file operation to many paths in one job, and return its small results in order."""
     if not items:
         return []
     ship_library(spark)

@@ -17,7 +17,7 @@ from cabstand.functions.clock import calendar_agrees, calendar_parts
 from cabstand.functions.conditions import any_of, holds
 from cabstand.functions.numbers import fits_int32
 from cabstand.operators.bitmaps import KeyBitmap, members_of
-from cabstand.operators.concurrency import map_together
+from cabstand.operators.concurrency import map_together, run_together
 from cabstand.operators.frames import conform, named
 from cabstand.operators.joins import KeySet, Members
 from cabstand.plans.dimensions import time_members
@@ -65,7 +65,7 @@ def _is_stored_in(target: StarStore, star: Star, name: str) -> bool:
 
 
 def _rewrite_facts(star: Star, target: StarStore, affected: Change, change: Change) -> list[str]:
-    """Store changed facts and return the slices written. In place, only those that are `affected`."""
+    """Store changed facts and return the slices written. In place, only the `affected` ones."""
     if not _is_stored_in(target, star, FACT):
         target.facts.replace(change(conform(star[FACT], target.facts.schema)))
         return list(target.facts.editions())
@@ -98,7 +98,8 @@ def cascade_delete(star: Star, requests: DataFrame, target: StarStore) -> None:
         return flagged.where(any_of(map(F.col, uses)) == wanted).select(facts.columns)
 
     _rewrite_facts(star, target, partial(using_one, wanted=True), partial(using_one, wanted=False))
-    map_together(target.spark, lambda each: _rewrite_dimension(star, target, *each), removed.items())
+    rewrites = [partial(_rewrite_dimension, star, target, *each) for each in removed.items()]
+    run_together(target.spark, *rewrites)
 
 
 def set_null_delete(
@@ -121,7 +122,8 @@ def set_null_delete(
     # `cleared` is stored with the rewritten facts, where the table's own schema doesn't show it.
     written = _rewrite_facts(star, target, in_use, clear)
     _rewrite_dimension(star, target, PAYMENT, removed)
-    marked = SlicedTable(target.spark, target.facts.path, struct(target.facts.schema, cleared=BOOLEAN))
+    with_mark = struct(target.facts.schema, cleared=BOOLEAN)
+    marked = SlicedTable(target.spark, target.facts.path, with_mark)
     untouched = target.facts.read(target.facts.editions().keys() - written)
     facts = marked.read(written).unionByName(untouched.withColumn("cleared", F.lit(False)))
     if lacking := facts.where(F.isnull(key)).count():

@@ -1,8 +1,9 @@
 """Moving quarantined trips that have become valid into the facts, exactly once.
 
 Facts and quarantine can't commit together. So the rows that still fail are stored first, in a table
-of their own, and appending the facts is the step that decides. If a run stops after that, the next one
-begins by putting those stored rows in the quarantine's place, whatever the dimensions say by then.
+of their own, and appending the facts is the step that decides. If a run stops after that, the next
+one begins by putting those stored rows in the quarantine's place, whatever the dimensions say by
+then.
 """
 
 import uuid
@@ -30,7 +31,8 @@ def recover_quarantine(store: StarStore) -> list[str]:
     if not files:
         return []
 
-    screened, folders = facts.screen(store.quarantine.read(files), *codes), store.quarantine.folders()
+    folders = store.quarantine.folders()
+    screened = facts.screen(store.quarantine.read(files), *codes)
     recovered, tag = facts.accepted(screened), f"recovery-{uuid.uuid4().hex}"
     judged = {name: list(map(load_of, folders[slice_id(name)])) for name in files}
     star.merge_observed_dimensions(store, recovered)
@@ -53,5 +55,6 @@ def _settle(store: StarStore) -> None:
         if load_of(current[0]) in judged:
             files.append(name)
             arrived_since += current[len(judged) :]
-    kept = of_files(store.still_rejected.read(), files), store.quarantine.read_folders(arrived_since)
-    store.quarantine.publish(union_all(kept, fill_missing=True), files, last["tag"])
+    remaining = of_files(store.still_rejected.read(), files)
+    newer = store.quarantine.read_folders(arrived_since)
+    store.quarantine.publish(union_all([remaining, newer], fill_missing=True), files, last["tag"])

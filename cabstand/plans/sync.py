@@ -1,7 +1,8 @@
 """Carrying new and republished files from the landing store to the warehouse and the star.
 
-Each layer notes, in the same commit as the rows, which edition of the layer before it they came from.
-So nobody has to name a file, and a run that stopped between two layers is completed by the next.
+Each layer notes, in the same commit as the rows, which edition of the layer before it they came
+from. So nobody has to name a file, and a run that stopped between two layers is completed by the
+next.
 """
 
 from pyspark.sql import DataFrame

@@ -75,9 +75,10 @@ def land_folder(
 ) -> dict[str, str]:
     """Land a folder's files whose names end in .parquet, and return what became of each.
 
-    `months` is `all`, which replaces held files, or one of `missing`, `latest` and `backfill`, which
-    leave them; the last two go by `as_of`. A failed transfer is reported and the others go on. It
-    leaves any earlier edition in place, and a rerun lands the file. `copy` moves one file's bytes.
+    `months` is `all`, which replaces held files, or one of `missing`, `latest` and `backfill`,
+    which leave them; the last two go by `as_of`. A failed transfer is reported and the others go
+    on. It leaves any earlier edition in place, and a rerun lands the file. `copy` moves one file's
+    bytes.
     """
     offered = _offered(store.spark, folder)
     names = list(offered)
@@ -115,6 +116,7 @@ def describe_landing(store: SlicedTable, outcomes: Mapping[str, str]) -> DataFra
         for item in found.readable
         if item.files
     }
-    rows = [(key, status, found.rows.get(key), layouts.get(key)) for key, status in outcomes.items()]
+    rows = [(key, outcomes[key], found.rows.get(key), layouts.get(key)) for key in outcomes]
     columns = ArrayType(struct(name=TEXT, type=TEXT))
-    return literal_table(spark, rows, struct(name=TEXT, status=TEXT, row_count=LONG, columns=columns))
+    schema = struct(name=TEXT, status=TEXT, row_count=LONG, columns=columns)
+    return literal_table(spark, rows, schema)

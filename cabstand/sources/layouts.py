@@ -41,8 +41,8 @@ def scans_by_layout(
     for schema, paths in groups:
         if schema is not None:
             paths_by_schema.setdefault(schema, []).extend(paths)
-    layouts = paths_by_schema.items()
-    return [spark.read.options(**options).schema(schema).parquet(*paths) for schema, paths in layouts]
+    reader = spark.read.options(**options)
+    return [reader.schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items()]
 
 
 def read_layouts(

@@ -49,7 +49,7 @@ class StoredObject:
 
 @dataclass(frozen=True)
 class Inspection:
-    """The `readable` objects, their rows by key, each file's schema, and the other objects' keys."""
+    """The `readable` objects, their rows by key, each file's schema, and the others' keys."""
 
     readable: list[StoredObject]
     rows: Mapping[str, int]

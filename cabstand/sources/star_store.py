@@ -124,8 +124,9 @@ class StarStore:
         listed = {partition.removeprefix("slice=") for (partition,) in partitions}
         if stale := [_partition(value) for value in listed - current.keys()]:
             self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
-        if new := [f"{_partition(v)} LOCATION {_quoted(current[v])}" for v in current.keys() - listed]:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+        if new := current.keys() - listed:
+            located = (f"{_partition(value)} LOCATION {_quoted(current[value])}" for value in new)
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
 
 
 def _partition(value: str) -> str:

@@ -178,9 +178,9 @@ class Table(LoadFolders):
 class SlicedTable(LoadFolders):
     """A table replaced slice by slice, a slice being the rows with one value of the key column.
 
-    A slice is its newest edition, a Parquet folder that can be read alone, and whatever was appended
-    since. Rows are written by the tasks that hold them, without a shuffle, so one huge slice slows
-    nothing down.
+    A slice is its newest edition, a Parquet folder that can be read alone, and whatever was
+    appended since. Rows are written by the tasks that hold them, without a shuffle, so one huge
+    slice slows nothing down.
     """
 
     def __init__(
@@ -200,7 +200,7 @@ class SlicedTable(LoadFolders):
         return [(name, folder) for folder, load, name in parts if load in committed]
 
     def folders(self) -> dict[str, list[str]]:
-        """By `slice_id`, the folder of each slice's current edition and then those appended to it."""
+        """By `slice_id`, the folder of each slice's current edition and those appended to it."""
         current: dict[str, list[str]] = {}
         for name, folder in self._all_editions():
             if not _is_kind(folder, _ADDED):

@@ -31,7 +31,7 @@ def ingest(
     arrivals = watch(warehouse.spark, landing, schema)
     catch_up(arrivals.withColumn(FILE_URI, F.col("_metadata.file_path")), checkpoint, absorb)
     if len(taken) < len(wanted):
-        # Spark's file source misses hidden names, files changed in place and parts that it has seen.
+        # Spark's file source misses hidden names, files changed in place and parts it has seen.
         taken += load_warehouse(landing, warehouse, reload=True).loaded
     return taken
 

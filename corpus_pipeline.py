@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py DATASET_FOLDER OUTPUT_FOLDER
 
-Each stage takes (spark, docs, data_dir) and works on everything that the one before it kept. All but
-the last return the columns of `documents`.
+Each stage takes (spark, docs, data_dir) and works on everything that the one before it kept. All
+but the last return the columns of `documents`.
 """
 
 import argparse

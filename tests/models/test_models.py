@@ -174,5 +174,5 @@ def test_every_trip_with_three_finite_measures_is_scored(spark, data_dir):
     rows = queries.trip_anomaly_scores(spark, data_dir).collect()
     assert len(rows) == read_trips(spark, data_dir).count()
     for row in rows:
-        measured = all(row[name] is not None and np.isfinite(row[name]) for name in anomalies.MEASURES)
+        measured = np.isfinite(np.array([row[name] for name in anomalies.MEASURES], float)).all()
         assert 0 <= row.score < np.inf if measured else row.score is None

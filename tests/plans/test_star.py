@@ -11,7 +11,7 @@ from cabstand.plans.end_to_end import Lake
 from cabstand.plans.maintenance import cascade_delete
 from cabstand.plans.star import load_star
 from cabstand.quality.integrity import orphans
-from cabstand.schemas import FACT, PAYMENT, TIME, VENDOR, ZONE
+from cabstand.schemas import FACT, TIME, VENDOR, ZONE
 from cabstand.sources.dataset import DECLARED_SCHEMAS
 from cabstand.sources.star_store import StarStore
 from cabstand.sources.tables import Table

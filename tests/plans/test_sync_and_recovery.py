@@ -39,7 +39,7 @@ def test_a_republished_file_reaches_the_star_even_after_a_stop(spark, lake):
 
 
 @pytest.mark.parametrize(("table", "write"), [("facts", "append"), ("quarantine", "publish")])
-def test_a_stopped_recovery_loses_and_doubles_nothing_though_more_changes(spark, lake, table, write):
+def test_a_stopped_recovery_loses_and_doubles_nothing(spark, lake, table, write):
     store, trips = lake.star, [trip(dolocationid=zone) for zone in (2, 4, 4, 5, 6)]
     unpaid = trip(dolocationid=4, payment_type=9)
     load_star(store, trips_frame(spark, *trips, unpaid), zones_frame(spark))
