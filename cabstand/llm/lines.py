@@ -25,7 +25,7 @@ FEATURES = (
     "repeated_line",
     "ends_sentence",
 )
-# Bytes beyond ASCII count as letters, and so does a code point's first byte alone.
+# A character beyond ASCII counts as one letter, by its first byte. Other bytes are punctuation.
 _BYTE_KINDS = {
     "letters": bytes([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]),
     "capitals": bytes(range(ord("A"), ord("Z") + 1)),
@@ -41,6 +41,11 @@ for _kind, _members in enumerate(_BYTE_KINDS.values()):
     _KIND_OF[list(_members)] = _kind
 
 
+def line_size(words: np.ndarray | int) -> np.ndarray:
+    """The `size` feature, which is about 1 for a paragraph of fifty words."""
+    return np.log1p(words) / 4
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     hashes, complete = words.shingles(REPEAT_WINDOW)
     keys = hashes + words.owners.view(np.uint64)
@@ -108,7 +113,7 @@ class Lines:
         """A row of `FEATURES` per line. Shares are damped, so a very short line proves little."""
         counts = self.counts
         words, characters = counts["words"], counts["characters"]
-        columns = counts | {"size": np.log1p(words) / 4, "word_length": np.log(characters / words)}
+        columns = counts | {"size": line_size(words), "word_length": np.log(characters / words)}
         columns |= {name: counts[name] / (characters + 8) for name in _KIND_NAMES}
         columns |= {name: counts[name] / (words + 2) for name in counts if name.endswith("_words")}
         return np.column_stack([columns[name] for name in FEATURES])

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import struct_array
 from cabstand.llm.crf import UNLABELLED, ChainModel
-from cabstand.llm.lines import FEATURES, Lines, parse_features, training_features, with_neighbours
+from cabstand.llm.lines import (
+    FEATURES,
+    Lines,
+    line_size,
+    parse_features,
+    training_features,
+    with_neighbours,
+)
 from cabstand.llm.runtime import map_blocks, utf8
 from cabstand.llm.sampling import collect_sample
 
@@ -23,6 +30,8 @@ BOILERPLATE, CONTENT = 0, 1
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
+# A line of this many words counts as a sentence however it ends.
+SENTENCE_WORDS = 20
 # A line with more than such a share is plainly boilerplate; plain prose stays under half of each.
 BOILERPLATE_SHARES = {
     "symbols": 0.08,
@@ -43,7 +52,8 @@ def seed_labels(features: np.ndarray) -> np.ndarray:
     """`CONTENT` for clean sentences, `BOILERPLATE` for junk and menus, else `UNLABELLED`."""
     line = dict(zip(FEATURES, features.T))
     excess = np.max([line[name] / limit for name, limit in BOILERPLATE_SHARES.items()], axis=0)
-    sentence, repeated = line["ends_sentence"] > 0, line["repeated_line"] > 0
+    sentence = (line["ends_sentence"] > 0) | (line["size"] >= line_size(SENTENCE_WORDS))
+    repeated = line["repeated_line"] > 0
     furniture = ~sentence & (repeated | (line["capitalised_words"] >= 0.5))
     prose = sentence & ~repeated & (excess < 0.5)
     return np.select([(excess > 1) | furniture, prose], [BOILERPLATE, CONTENT], UNLABELLED)

@@ -109,7 +109,7 @@ def test_rules_on_odd_rows(spark):
     limits = [(1, five * 2 + " ".join(map(str, range(40)))), (2, five * 2 + "x y"), (3, "x " * 6)]
     rows = GOOD + BAD + ODD_ROWS + [(200 + i, text) for i, text in limits]
     rows += [(210, "same\nsame \nsame\n \n \nsame")] * 2 + [(211, "a b c"), (212, "d e " + five)]
-    docs = table(spark, rows)
+    docs = table(spark, [*rows, (213, " ".join(words(300, 213)))])
     rules = QualityRules.fit(docs)
     verdict = rules.judge("text").alias("verdict")
     judged = docs.select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -119,5 +119,6 @@ def test_rules_on_odd_rows(spark):
     kept = rules.keep_content(docs)
     kept_ids = {row.doc_id for row in kept.collect()}
     assert kept.columns == docs.columns
-    assert kept_ids >= {None, 1005, 1007, *dict(GOOD)} and not kept_ids & {1001, 1008, *dict(BAD)}
+    assert kept_ids >= {None, 213, 1005, 1007, *dict(GOOD)}
+    assert not kept_ids & {1001, 1008, *dict(BAD)}
     assert QualityRules.fit(table(spark, [])).keep_content(table(spark, [])).count() == 0
