@@ -23,36 +23,37 @@ def watch(
     """A stream of the Parquet files that appear anywhere below a folder, however old they are.
 
     In a landing store, only the loads that have committed by now are watched. Filtering rows would
-    not do, since Spark never looks at a file twice and the load may commit later.
+    not do, since Spark never looks at a file twice and the load may commit later. Editions that
+    have been replaced by now aren't opened, so a corrupt one blocks the stream only until then.
     """
+    store = SlicedTable(spark, folder)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     names = {path.rpartition("/")[2] for path in filesystem.glob(spark, f"{folder}/*")}
     if loads := {name for name in names if re.fullmatch(LOAD_FOLDER, name)}:
-        committed = {path.rpartition("/")[2] for path in SlicedTable(spark, folder).loads()}
+        committed = {path.rpartition("/")[2] for path in store.loads()}
         watched = sorted(names - loads | committed) or ["load-none"]
         escaped = (filesystem.escape_glob(name).replace(",", "\\,") for name in watched)
         folder = f"{folder}/{{{','.join(escaped)}}}"
     any_case = "*.[pP][aA][rR][qQ][uU][eE][tT]"
-    return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=any_case)
+    rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=any_case)
+    if stale := [path.rpartition("/load-")[2] for path in store.superseded()]:
+        in_stale_folder = f"/load-({'|'.join(map(re.escape, stale))})/"
+        rows = rows.where(~F.col("_metadata.file_path").rlike(in_stale_folder))
+    return rows
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows that `watch` finds, without the editions that a landing job has replaced by now.
-
-    If the schema has `source_file` and a file doesn't, the file's own name fills it.
-    """
-    rows, store = watch(spark, folder, schema, files_per_batch), SlicedTable(spark, folder)
-    path = F.col("_metadata.file_path")
-    if stale := [replaced.rpartition("/load-")[2] for replaced in store.superseded()]:
-        rows = rows.where(~path.rlike(f"/load-({'|'.join(map(re.escape, stale))})/"))
+    """The rows that `watch` finds. A file's name fills in for a missing `source_file`."""
+    rows = watch(spark, folder, schema, files_per_batch)
     if SOURCE_FILE not in schema.names:
         return rows
-    landed_as = F.nullif(F.regexp_extract(path, r"/slice=([^/]*)/[^/]*\z", 1), F.lit(""))
-    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, landed_as, "_metadata.file_name"))
+    slice_name = F.regexp_extract("_metadata.file_path", r"/slice=([^/]*)/[^/]*\z", 1)
+    name = F.coalesce(F.nullif(slice_name, F.lit("")), "_metadata.file_name")
+    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, name))
 
 
 def catch_up(stream: DataFrame, checkpoint: str, absorb: Callable[[DataFrame, str], None]) -> None:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cabstand.plans.end_to_end import Lake
 from cabstand.plans.maintenance import cascade_delete
 from cabstand.plans.star import load_star
+from cabstand.plans.transfers import land_folder
 from cabstand.quality.integrity import orphans
 from cabstand.reports.dashboard import takings_by_vendor_and_payment, with_cancellation_rate
 from cabstand.reports.view import trip_view
@@ -114,6 +115,18 @@ def test_the_warehouse_equals_the_store_after_retries_late_commits_and_republish
     assert lake.star.read_facts().count() == 5
 
 
+def test_a_corrupt_file_stops_ingestion_only_until_it_is_replaced(lake, tmp_path):
+    # Deliberately corrupted for the test.
+    write_parquet(tmp_path / "source/a.parquet", vendorid=[1]).write_text("plain text")
+    land_folder(str(tmp_path / "source"), lake.landing)
+    with pytest.raises(StreamingQueryException):
+        take_in(lake)
+    write_parquet(tmp_path / "source/a.parquet", vendorid=[1])
+    land_folder(str(tmp_path / "source"), lake.landing)
+    assert take_in(lake) == ["a.parquet"]
+    assert vendors(lake.warehouse) == [("a.parquet", 1)]
+
+
 def test_a_replay_undoes_no_delete_and_a_reload_replaces_streamed_facts(spark, lake):
     trips, zones = trips_frame(spark, trip(), trip(vendorid=2)), zones_frame(spark)
     feed = StarFeed(lake.star, zones)
