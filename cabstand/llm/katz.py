@@ -12,9 +12,10 @@ also the context of its first word. Words, bigrams and contexts are three `Shard
 handled in blocks, each of which counts, or asks for, every distinct key once.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil
 from typing import Self
 
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import mix, offsets_of, run_bounds
@@ -39,7 +40,7 @@ from cabstand.llm.sharded import (
 )
 from cabstand.llm.words import Words
 from cabstand.operators.frames import shuffle_tasks
-from cabstand.sources.filesystem import temporary_folder
+from cabstand.sources.filesystem import read_bytes, temporary_folder, write_bytes
 
 # Counts above this are taken as reliable and not discounted.
 RELIABLE_ABOVE = 5
@@ -53,6 +54,7 @@ _KNOWN_WORD = np.dtype([("key", "<u8"), ("count", "<i8")])
 _WORD_ANSWER = np.dtype([("id", "<u4"), ("count", "<i8")])
 _BIGRAM_ANSWER = np.dtype([("count", "<i8")])
 _CONTEXT_ANSWER = np.dtype([("total", "<i8"), ("backoff", "<f8")])
+_TABLES = {"words": _WORD, "bigrams": _BIGRAM, "contexts": _CONTEXT}
 _CODE = np.dtype("<u4")
 _END_HASH, _UNKNOWN_ID = 0, 0
 # A block lists its distinct `words` once; `codes` are positions in that list, one per token.
@@ -88,7 +90,7 @@ class Smoothing:
 
     total: int
     distinct: int
-    discounts: np.ndarray
+    discounts: Sequence[float]
     freed: float
 
     @classmethod
@@ -110,7 +112,7 @@ class Smoothing:
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         """What is left of each count."""
-        return counts * self.discounts.take(counts, mode="clip")
+        return counts * np.take(self.discounts, counts, mode="clip")
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         """As a distribution without context. Count 0 stands for all that is unknown, together."""
@@ -284,7 +286,7 @@ def _context_table(bigrams: ShardedTable, unigram: Smoothing, bigram: Smoothing)
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. Its tables lie in the shared folder until the application ends."""
+    """A trained model. Unless it is saved, its tables last until the application ends."""
 
     words: ShardedTable
     bigrams: ShardedTable
@@ -307,6 +309,24 @@ class KatzModel:
         model = cls(words, bigrams, _context_table(bigrams, unigram, bigram), unigram, bigram)
         return model, model._score(encoded)
 
+    def save(self, folder: str) -> None:
+        """Write the three tables as Parquet, and last the few numbers that go with them."""
+        for name in _TABLES:
+            getattr(self, name).rows.write.parquet(f"{folder}/{name}")
+        orders = [asdict(self.unigram), asdict(self.bigram)]
+        summary = json.dumps({"shards": self.words.shards, "orders": orders}, default=list)
+        write_bytes(self.words.rows.sparkSession, f"{folder}/model.json", summary.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model."""
+        summary = json.loads(read_bytes(spark, f"{folder}/model.json"))
+        tables = [
+            ShardedTable(spark.read.parquet(f"{folder}/{name}"), summary["shards"], kind)
+            for name, kind in _TABLES.items()
+        ]
+        return cls(*tables, *(Smoothing(**order) for order in summary["orders"]))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row, whatever its id. A null or empty text is the end token alone.
 

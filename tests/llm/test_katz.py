@@ -78,14 +78,16 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert set(good_turing_discounts([0, 0, 5, 0, 0, 0, 9])) == {1}
 
 
-def test_odd_rows_new_texts_and_exact_normalisation(spark):
+def test_odd_rows_new_texts_and_exact_normalisation(spark, tmp_path):
     rows = [(i, zipf_text(i)) for i in range(90)] + [(91, "always together " * 9), *ODD_ROWS]
     trained = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
     model, scores = KatzModel.fit_and_score(table(spark, rows), F.col("doc_id") % 3 != 0)
     plain = PlainKatz(trained)
     assert_scores(scores.collect(), rows, plain)
     others = [(1, "always apart never seen w1"), (2, None), (3, zipf_text(500))]
-    assert_scores(model.score(table(spark, others)).collect(), others, plain)
+    model.save(str(tmp_path))
+    saved = KatzModel.load(spark, str(tmp_path))
+    assert_scores(saved.score(table(spark, others)).collect(), others, plain)
     for context in (END, UNKNOWN, b"w1", b"w7", b"always"):
         total = sum(plain.probability(word, (context,)) for word in [*plain.after[()], UNKNOWN])
         assert total == pytest.approx(1, abs=1e-12)
