@@ -70,7 +70,7 @@ class QualityRules:
     def fit(cls, docs: DataFrame, max_documents: int = 2_000, max_lines: int = 64) -> Self:
         """Fit on at most `max_lines` lines each of at most `max_documents` documents."""
         identity, lines = F.struct("doc_id", "text"), training_features("text", max_lines)
-        sample = collect_sample(docs, max_documents, identity, lines=lines)
+        sample = collect_sample(docs.select("doc_id", "text"), max_documents, identity, lines=lines)
         features, offsets = parse_features([row.lines for row in sample])
         labels = seed_labels(features)
         return cls(ChainModel.fit(with_neighbours(features, offsets), labels, offsets))

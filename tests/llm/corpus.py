@@ -14,7 +14,7 @@ SYLLABLES = "ba be bo da di ka ko la le mi mo na nu pa ra ri sa so ta tu".split(
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "ids score kept start length offset digest node bucket class_id class_size n_tokens row block "
-    "shard sequence_id pool draw copy spans training label count _salt _key"
+    "shard sequence_id pool draw copy spans training label count document place _salt _key _rows"
 ).split()
 
 
