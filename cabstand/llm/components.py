@@ -16,12 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest("node", "other"), F.least("node", "other")
     edges = links.where(high > low).select(high.alias("node"), low.alias("other"))
     while True:
-        lowest = stored(edges.groupBy("node").agg(F.min("other").alias("root")))
-        from_node = lookup_join(edges, lowest, "node", "other")
+        # One shuffle gives both the distinct edges and, without `other`, each node's lowest end.
+        grouped = edges.groupingSets([["node", "other"], ["node"]], "node", "other")
+        both = stored(grouped.agg(F.min("other").alias("root")))
+        lowest = both.where("other IS NULL").select("node", "root")
+        distinct = both.where("other IS NOT NULL").select("node", "other")
+        from_node = lookup_join(distinct, lowest, "node", "other")
         seen = lookup_join(from_node, lowest.toDF("other", "beyond"), "other", "node", "left")
         near, far = F.col("root"), F.coalesce("beyond", "other")
         if seen.where(near != far).isEmpty():
             return lowest
         hooked = F.explode(F.array("node", F.greatest(near, far))).alias("node")
-        moved = seen.select(hooked, F.least(near, far).alias("other"))
-        edges = stored(moved.where("node <> other").distinct())
+        edges = seen.select(hooked, F.least(near, far).alias("other")).where("node <> other")

@@ -40,19 +40,15 @@ def with_group_totals(
     return _join_by_salt(salted, groups, key, "inner")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join with a table that has one row per key, and is of any size."""
-    salted = _salted(rows, spread)
-    wanted = salted.groupBy(key).agg(F.expr(_SALTS_IN_USE)).join(table, key)
-    return _join_by_salt(salted, wanted, key, how)
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
 ) -> DataFrame:
-    """As `salted_join`, but a stored table of narrow rows is broadcast if it measures small."""
+    """An inner or left join with a stored table that has one narrow row per key.
+
+    The table is broadcast if it measures small. Otherwise the join is salted by `spread`.
+    """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread, how)
+    salted = _salted(rows, spread)
+    wanted = salted.groupBy(key).agg(F.expr(_SALTS_IN_USE)).join(table, key)
+    return _join_by_salt(salted, wanted, key, how)

@@ -5,13 +5,16 @@
 3. Each bucket's nodes are verified against its lowest node. That settles most buckets, even huge
    ones, with one comparison per member.
 4. Where a bucket still spans several classes, the nodes outside its largest class are compared with
-   the rest by sketch, in tiles of bounded size. First each one's likeliest partner is verified,
-   then every pair that still joins two classes. So no link that would merge classes is skipped.
+   the rest by sketch, and each is verified against its likeliest partner.
+5. Those still outside then name every class in which they have a promising partner, and are
+   verified against that class until one link holds. So no link that would merge classes is skipped.
 
+Comparisons happen in tiles of bounded size, and only links leave a tile, never all its pairs.
 A link always rests on the exact similarity of two whole texts. With 40 bands, a pair at 0.8 shares
 a bucket with probability 0.9994, and one at 0.85 with 0.999997.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from math import sqrt
 
@@ -22,9 +25,18 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import run_bounds
 from cabstand.llm.components import connected_components
-from cabstand.llm.hot_keys import lookup_join, salted_join, with_group_totals
-from cabstand.llm.probminhash import probability_jaccard, sketches, weighted_shingles
-from cabstand.llm.runtime import Batches, map_batches, map_blocks, stored, utf8, whole_groups
+from cabstand.llm.hot_keys import lookup_join, with_group_totals
+from cabstand.llm.probminhash import first_similar, sketches, weighted_shingles
+from cabstand.llm.runtime import (
+    BLOCK_ROWS,
+    Batches,
+    blocks,
+    map_batches,
+    map_blocks,
+    stored,
+    utf8,
+    whole_groups,
+)
 from cabstand.operators.joins import broadcast_if_small
 
 THRESHOLD = 0.8
@@ -41,18 +53,6 @@ def _digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
 
 
-def _promising_pairs(
-    bands: np.ndarray, roots: np.ndarray, probing: np.ndarray, least: float
-) -> tuple[np.ndarray, ...]:
-    """A tile's pairs across classes whose sketches agree enough: probe, target, equal registers."""
-    probes, targets = np.flatnonzero(probing), np.flatnonzero(~probing)
-    registers = bands.view(np.uint8)
-    equal = (registers[probes, None] == registers[targets]).view(np.uint64)
-    agreement = np.bitwise_count(equal).sum(axis=2, dtype=np.int64)
-    rows, columns = np.nonzero((agreement >= least) & (roots[probes, None] != roots[targets]))
-    return probes[rows], targets[columns], agreement[rows, columns]
-
-
 class NearDuplicates:
     """Finds classes of texts that are linked, directly or not, by a similarity of `threshold`.
 
@@ -101,15 +101,6 @@ class NearDuplicates:
 
         return map_blocks(prob_min_hash, "array<long>", utf8(F.lower(text)))
 
-    def similarity(self, left: Column | str, right: Column | str) -> Column:
-        """The exact similarity of two texts."""
-
-        def exact_similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            a, b = (weighted_shingles(texts, self.shingle_words) for texts in (lefts, rights))
-            return pa.array([probability_jaccard(a.of(i), b.of(i)) for i in range(len(lefts))])
-
-        return map_blocks(exact_similarity, "double", utf8(F.lower(left)), utf8(F.lower(right)))
-
     def _sketched(self, docs: DataFrame) -> DataFrame:
         columns = _digest("text").alias("digest"), self.sketch("text").alias("sketch")
         return stored(docs.select(F.col("doc_id").cast("long"), *columns))
@@ -156,58 +147,103 @@ class NearDuplicates:
         )
         texts = _texts_of(docs, nodes.join(members.select("node").distinct(), "node"))
 
-        stars = members.where("node <> other").select("node", "other").distinct()
-        tried = self._verified(stars, texts)
-        roots = connected_components(tried.where("linked"))
-        for likeliest_only in (True, False):
-            members = _unsettled(members, roots)
-            found = self._candidates(members, texts, likeliest_only)
-            if found.isEmpty():
-                break
-            verified = self._verified(found.join(tried, ["node", "other"], "left_anti"), texts)
-            tried, links = tried.union(verified), verified.where("linked").drop("linked")
-            if not links.isEmpty():
-                roots = connected_components(links.union(roots))
-        return roots
-
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pairs of `node` and `other` with whether they are `linked`."""
-        own = pairs.join(texts.select("node", "text"), "node")
-        others = texts.select("node", "text").toDF("other", "other_text")
-        both = salted_join(own, others, "other", "node")
-        # The similarity is a sum of floats, and a pair exactly at the threshold is linked.
-        linked = self.similarity("text", "other_text") >= self.threshold - 1e-9
-        return stored(both.select("node", "other", linked.alias("linked")))
-
-    def _candidates(self, members: DataFrame, texts: DataFrame, likeliest_only: bool) -> DataFrame:
-        """Pairs from different classes that share a bucket and may reach the threshold."""
+        # A bucket's lowest node meets all the others here, and is needed there no more.
+        members = members.where("node <> other")
+        roots = connected_components(self._pair_links(members.select("node", "other"), texts))
+
+        members = _unsettled(members, roots)
+        partners = self._partners(members, texts, per_class=False).groupBy("node")
+        likeliest = stored(partners.agg(F.max_by("other", "agreement").alias("other")))
+        if likeliest.isEmpty():
+            return roots
+        roots = _with_links(roots, self._pair_links(likeliest, texts))
+
+        partners = self._partners(_unsettled(members, roots), texts, per_class=True)
+        asked = stored(partners.select("node", "root").distinct())
+        classes = _with_root(texts.select("node"), roots, "node").select("node", "root")
+        return roots if asked.isEmpty() else _with_links(roots, self._links(asked, classes, texts))
+
+    def _promising(self, tiles: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per probe, the targets that share a band and may reach the threshold, likeliest first.
+
+        Probes and targets are row numbers, and come with how many registers they agree in.
+        """
         registers = self.bands * BAND_REGISTERS
         deviation = sqrt(registers * self.threshold * (1 - self.threshold))
         least = registers * self.threshold - _SKETCH_MARGIN * deviation
+        marks = tiles["sketch"].flatten().to_numpy().view(np.uint8).reshape(-1, registers)
+        probing = tiles["probing"].to_numpy(zero_copy_only=False)
+        for start, stop in pairwise(run_bounds(tiles["tile"].to_numpy())):
+            targets = start + np.flatnonzero(~probing[start:stop])
+            offered = marks[targets]
+            for probe in start + np.flatnonzero(probing[start:stop]):
+                per_band = np.bitwise_count((offered == marks[probe]).view(np.uint64))
+                agreement = per_band.sum(axis=1, dtype=np.int64)
+                kept = np.flatnonzero((agreement >= least) & (per_band == BAND_REGISTERS).any(1))
+                if len(kept):
+                    kept = kept[np.argsort(-agreement[kept])]
+                    yield probe, targets[kept], agreement[kept]
+
+    def _partners(self, members: DataFrame, texts: DataFrame, per_class: bool) -> DataFrame:
+        """For nodes outside a bucket's largest class, each tile's likeliest `other` and its `root`.
+
+        With `per_class` there is one for each class that the tile has a promising node of.
+        """
 
         def compare_sketches(batches: Batches) -> Batches:
-            for batch in whole_groups(batches, "tile"):
-                bands = batch["sketch"].flatten().to_numpy().reshape(len(batch), -1)
-                tiles, nodes, roots = (batch[name].to_numpy() for name in ("tile", "node", "root"))
-                probing = batch["probing"].to_numpy(zero_copy_only=False)
-                for tile in (slice(*bounds) for bounds in pairwise(run_bounds(tiles))):
-                    pairs = _promising_pairs(bands[tile], roots[tile], probing[tile], least)
-                    probes, targets, equal = _best_per_probe(*pairs) if likeliest_only else pairs
-                    if len(probes):
-                        ends = {"node": nodes[tile][probes], "other": nodes[tile][targets]}
-                        yield pa.record_batch(ends | {"agreement": equal})
-
-        tiled = _tiles(members.join(texts.select("node", "sketch"), "node"))
-        pairs = map_batches(tiled, compare_sketches, "node long, other long, agreement long")
-        if likeliest_only:
-            pairs = pairs.groupBy("node").agg(F.max_by("other", "agreement").alias("other"))
-        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-        return stored(pairs.select(*ends).distinct())
-
-
-def _best_per_probe(probes: np.ndarray, targets: np.ndarray, agreement: np.ndarray):
-    best = np.lexsort((-agreement, probes))[run_bounds(probes)[:-1]]
-    return probes[best], targets[best], agreement[best]
+            for tiles in whole_groups(batches, "tile"):
+                nodes, roots, found = tiles["node"].to_numpy(), tiles["root"].to_numpy(), []
+                for probe, targets, agreement in self._promising(tiles):
+                    classes, firsts = np.unique(roots[targets], return_index=True)
+                    best = np.sort(firsts[classes != roots[probe]])[: None if per_class else 1]
+                    found += [(probe, targets[at], agreement[at]) for at in best]
+                probes, others, agreement = np.array(found, np.int64).reshape(-1, 3).T
+                ends = {"node": nodes[probes], "other": nodes[others], "root": roots[others]}
+                yield pa.record_batch(ends | {"agreement": agreement})
+
+        sides = members.join(texts.select("node", "sketch"), "node").selectExpr(
+            "bucket AS group",
+            "size - largest.count AS probes",
+            "size AS targets",
+            "explode(IF(root = largest.root, array(false), array(false, true))) AS probing",
+            "node",
+            "root",
+            "sketch",
+        )
+        schema = "node long, other long, root long, agreement long"
+        return map_batches(_tiles(sides), compare_sketches, schema)
+
+    def _pair_links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        alone = pairs.select("other").distinct().select("other", "other")
+        return self._links(pairs.distinct(), alone, texts)
+
+    def _links(self, asking: DataFrame, offered: DataFrame, texts: DataFrame) -> DataFrame:
+        """For each (node, group) that is `asking`, one similar node of those `offered` there."""
+
+        def verify(batches: Batches) -> Batches:
+            for tiles in whole_groups(batches, "tile"):
+                shingles, links = [], []
+                for block in blocks([tiles], "text", max_rows=BLOCK_ROWS):
+                    found = weighted_shingles(block["text"], self.shingle_words)
+                    shingles += map(found.of, range(len(block)))
+                for probe, targets, _ in self._promising(tiles):
+                    others = [shingles[target] for target in targets]
+                    if (at := first_similar(shingles[probe], others, self.threshold)) is not None:
+                        links.append((probe, targets[at]))
+                ends = tiles["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
+                yield pa.record_batch({"node": ends[0], "other": ends[1]})
+
+        sides = asking.select("*", F.lit(True)).union(offered.select("*", F.lit(False)))
+        sizes = {"probes": F.count_if("probing"), "targets": F.count_if(~F.col("probing"))}
+        sized = with_group_totals(
+            sides.toDF("node", "group", "probing"), "group", "node", "probes > 0", **sizes
+        )
+        tiles = _tiles(sized.join(texts, "node"))
+        return stored(map_batches(tiles, verify, "node long, other long"))
+
+
+def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, spread: str) -> DataFrame:
@@ -220,8 +256,9 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     nodes = stored(nodes)
     wanted = broadcast_if_small(nodes.select("node", "doc_id", "digest").toDF("node", "id", "key"))
     matching = F.col("doc_id").eqNullSafe(F.col("id")) & (_digest("text") == F.col("key"))
-    found = docs.select("doc_id", "text").join(wanted, matching).select("node", "text").distinct()
-    return stored(found.join(nodes.select("node", "sketch"), "node"))
+    found = docs.select("doc_id", "text").join(wanted, matching)
+    texts = found.select("node", utf8(F.lower("text")).alias("text")).distinct()
+    return stored(texts.join(nodes.select("node", "sketch"), "node"))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -237,20 +274,20 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(rooted, stored(buckets), "bucket", "node")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each node outside a bucket's largest class meets each of its nodes once."""
-    probe_blocks = F.ceil((F.col("size") - F.col("largest.count")) / TILE_NODES)
-    target_blocks = F.ceil(F.col("size") / TILE_NODES)
+def _tiles(sides: DataFrame) -> DataFrame:
+    """Tiles in which each of a `group`'s `probes` meets each of its `targets` once.
+
+    Those two columns hold their numbers, and `probing` says on which side a `node` is.
+    """
+    probe_blocks, target_blocks = (F.ceil(F.col(n) / TILE_NODES) for n in ("probes", "targets"))
     probing, draw = F.col("probing"), F.xxhash64("node")
     own = F.pmod(draw, F.when(probing, probe_blocks).otherwise(target_blocks))
     met = F.sequence(F.lit(0), F.when(probing, target_blocks).otherwise(probe_blocks) - 1)
-    as_probe, as_target = F.xxhash64("bucket", own, "met"), F.xxhash64("bucket", "met", own)
+    as_probe, as_target = F.xxhash64("group", own, "met"), F.xxhash64("group", "met", own)
     return (
-        members.withColumn("probing", F.explode(F.lit([False, True])))
-        .where("NOT probing OR root <> largest.root")
-        .withColumn("met", F.explode(met))
+        sides.withColumn("met", F.explode(met))
         .withColumn("tile", F.when(probing, as_probe).otherwise(as_target))
-        .select("tile", "probing", "node", "root", "sketch")
+        .drop("group", "probes", "targets", "met")
         .repartition("tile")
         .sortWithinPartitions("tile")
     )

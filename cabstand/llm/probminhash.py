@@ -6,6 +6,7 @@ with a probability equal to their probability Jaccard similarity (Ertl, "ProbMin
 shingle stops once its time passes the latest register, so most shingles of a long text draw once.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ _SHINGLE_BITS = 64 - (BLOCK_ROWS - 1).bit_length()
 _TICKS = 2.0**36
 _NEVER = np.iinfo(np.int64).max
 
+# One text's distinct shingle hashes, ascending, and their weights.
+Weighted = tuple[np.ndarray, np.ndarray]
+
 
 class Shingles(NamedTuple):
     """Each text's distinct shingle `hashes` in ascending order, with their counts as `weights`."""
@@ -29,7 +33,7 @@ class Shingles(NamedTuple):
     weights: np.ndarray
     offsets: np.ndarray
 
-    def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, text: int) -> Weighted:
         """One text's hashes and weights."""
         own = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[own], self.weights[own]
@@ -80,7 +84,7 @@ def sketches(shingles: Shingles, registers: int) -> np.ndarray:
     return earliest.astype(np.uint8)
 
 
-def probability_jaccard(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> float:
+def probability_jaccard(left: Weighted, right: Weighted) -> float:
     """The sum, over shared shingles i, of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
 
     Where no shingle repeats, this is the Jaccard similarity of the two sets.
@@ -95,3 +99,25 @@ def probability_jaccard(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, .
     from_x = left_weights.sum() - x.cumsum()
     from_y = right_weights.sum() - y.sum() + y.cumsum()
     return float((1 / (from_x / x + from_y / y)).sum())
+
+
+def similarity_bounds(text: Weighted, others: Sequence[Weighted]) -> np.ndarray:
+    """Upper bounds on a text's similarity to many others at once; exact where no shingle repeats.
+
+    If common shingles carry the shares a and b of two texts' weights, it is ab / (a + b - ab).
+    """
+    (hashes, weights), offsets = text, offsets_of(np.array([len(other[0]) for other in others]))
+    other_hashes, other_weights = map(np.concatenate, zip(*others))
+    places = np.minimum(hashes.searchsorted(other_hashes), len(hashes) - 1)
+    common = hashes[places] == other_hashes
+    a = sums_between(weights[places] * common, offsets) / weights.sum()
+    b = sums_between(other_weights * common, offsets) / sums_between(other_weights, offsets)
+    return np.divide(a * b, a + b - a * b, out=np.zeros(len(others)), where=a > 0)
+
+
+def first_similar(text: Weighted, others: Sequence[Weighted], threshold: float) -> int | None:
+    """The position of the first of the others whose exact similarity reaches the threshold."""
+    # A similarity is a sum of floats, and a pair exactly at the threshold counts.
+    least = threshold - 1e-9
+    possible = np.flatnonzero(similarity_bounds(text, others) >= least) if others[1:] else [0]
+    return next((at for at in possible if probability_jaccard(text, others[at]) >= least), None)

@@ -42,10 +42,15 @@ def block_slices(
         start = stop
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BLOCK_BYTES) -> Batches:
+def blocks(
+    batches: Iterable[pa.RecordBatch],
+    column: str,
+    max_bytes: int = BLOCK_BYTES,
+    max_rows: int | None = None,
+) -> Batches:
     """The rows of the batches in blocks that hold a bounded amount of one binary column."""
     for batch in batches:
-        for rows in block_slices(flatten(batch[column])[1], max_bytes):
+        for rows in block_slices(flatten(batch[column])[1], max_bytes, max_rows):
             yield batch[rows]
 
 

@@ -13,7 +13,12 @@ from cabstand.llm import near_duplicates, queries
 from cabstand.llm.components import connected_components
 from cabstand.llm.hot_keys import with_group_totals
 from cabstand.llm.near_duplicates import NearDuplicates
-from cabstand.llm.probminhash import probability_jaccard, sketches, weighted_shingles
+from cabstand.llm.probminhash import (
+    probability_jaccard,
+    similarity_bounds,
+    sketches,
+    weighted_shingles,
+)
 from tests.llm.corpus import ODD_ROWS, bag, table, words
 
 
@@ -80,6 +85,15 @@ def test_sketches_estimate_the_exact_probability_jaccard(texts):
     assert np.mean(left == right) == pytest.approx(expected + (1 - expected) / 256, abs=0.015)
 
 
+def test_bounds_never_lie_below_the_similarity():
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("ab", (4, 1), k=draw.randrange(60))) for _ in range(60)]
+    weighted = list(map(block(*texts).of, range(len(texts))))
+    for text in weighted:
+        exact = np.array([probability_jaccard(text, other) for other in weighted])
+        assert np.all(similarity_bounds(text, weighted) >= exact - 1e-12)
+
+
 def test_a_sketch_depends_on_its_own_text_alone():
     text = " ".join(words(300, 1))
     among_others = sketches(block("", " ".join(words(5_000, 2)), text, "x"), 320)
