@@ -5,7 +5,7 @@ Executors walk the subfolders and read the footers, each in one job, however man
 
 import hashlib
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +62,14 @@ def _plain_objects(store: str, entries: Iterable[FileEntry]) -> list[StoredObjec
     for entry in sorted(entries):
         part = _PART.fullmatch(entry.name)
         by_key.setdefault(part[1] if part else entry.name, []).append(entry)
-    return [_object(key, store, parts, repr(parts)) for key, parts in by_key.items()]
+    return [_object(key, store, parts) for key, parts in by_key.items()]
 
 
-def _object(key: str, folder: str, parts: Sequence[FileEntry], identity: str) -> StoredObject:
+def _object(key: str, folder: str, parts: Sequence[FileEntry], load: str = "") -> StoredObject:
+    """The version is the publishing load, or else a digest of the parts' names, sizes and times."""
     files = tuple(f"{folder}/{part.name}" for part in parts)
-    version = hashlib.sha256(identity.encode()).hexdigest()[:32]
-    return StoredObject(key, files, sum(part.size_bytes for part in parts), version)
+    version = load or hashlib.sha256(repr(list(map(tuple, parts))).encode()).hexdigest()[:32]
+    return StoredObject(key, files, sum(part.size_bytes for part in parts), version, bool(load))
 
 
 def _content(entries: Iterable[FileEntry], prefix: str = "") -> list[FileEntry]:
@@ -76,26 +77,35 @@ def _content(entries: Iterable[FileEntry], prefix: str = "") -> list[FileEntry]:
     return [entry for entry in named if not _BOOKKEEPING.search(entry.name)]
 
 
-def stored_objects(spark: SparkSession, store: str) -> list[StoredObject]:
-    """Every object at any depth, by key. A published file hides a plain one of the same name."""
+def stored_objects(
+    spark: SparkSession, store: str, known: Container[tuple[str, str]] = ()
+) -> list[StoredObject]:
+    """Every object at any depth, by key. A published file hides a plain one of the same name.
+
+    Objects whose key and version are `known` are left out; published ones aren't even listed.
+    """
     if not filesystem.exists(spark, store):
         raise RefusedInput(f"there is no folder {store}")
     store = filesystem.qualified(spark, store)
     table, (files, folders) = SlicedTable(spark, store), task_files.list_folder(store, False)
-    editions, names = table.editions(), {slice_id(name): name for name in table.notes()}
-    plain = {f"{store}/{name}": name for name in folders if not re.fullmatch(LOAD_FOLDER, name)}
-    walked = [*plain, *editions.values()]
+    names = {slice_id(name): name for name in table.notes()}
+    published = {names.get(name, name): folder for name, folder in table.editions().items()}
+    fresh = {key: at for key, at in published.items() if (key, load_of(at)) not in known}
+    plain = {name: f"{store}/{name}" for name in folders if not re.fullmatch(LOAD_FOLDER, name)}
+    walked = [*plain.values(), *fresh.values()]
     listings = map_on_executors(spark, task_files.list_folder, walked)
     below = {folder: entries for folder, (entries, _) in zip(walked, listings)}
 
     entries = _content(files)
-    for folder, name in plain.items():
+    for name, folder in plain.items():
         entries += _content(below[folder], f"{name}/")
-    objects = {item.key: item for item in _plain_objects(store, entries)}
-    for name, folder in editions.items():
-        key, load = names.get(name, name), load_of(folder)
-        objects[key] = replace(_object(key, folder, _content(below[folder]), load), published=True)
-    return [objects[key] for key in sorted(objects)]
+    objects = [
+        item
+        for item in _plain_objects(store, entries)
+        if item.key not in published and (item.key, item.version) not in known
+    ]
+    objects += [_object(key, at, _content(below[at]), load_of(at)) for key, at in fresh.items()]
+    return sorted(objects, key=lambda item: item.key)
 
 
 def inspect_objects(spark: SparkSession, objects: Sequence[StoredObject]) -> Inspection:

@@ -23,6 +23,8 @@ def ingest(
     nothing. The result is the keys of the objects that this run took in.
     """
     wanted, taken = outstanding(landing, warehouse), []
+    if not wanted:
+        return taken
 
     def absorb(batch: DataFrame, tag: str) -> None:
         stored = publish_objects(batch, wanted, warehouse, partial=True)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -108,7 +109,7 @@ def result(request, spark, data_dir, query, pending_results) -> pa.Table:
     """The rows of `query`. A module's `CASES` run side by side, as they mostly wait on Spark."""
     dataset = request.node.callspec.params["data_dir"]
     if dataset not in pending_results:
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(6) as pool:
             pending_results[dataset] = {
                 case: pool.submit(lambda run: run(spark, data_dir).toArrow(), case)
                 for case in request.module.CASES
