@@ -44,7 +44,11 @@ SHINGLE_WORDS = 5
 BANDS = 40
 # A register is one byte, so a band is exactly one 64-bit integer.
 BAND_REGISTERS = 8
-TILE_NODES = 256
+# About this many nodes are on each side of a tile.
+TILE_SKETCHES = 2_048
+TILE_TEXTS = 256
+_FIRST_PARTNERS = 3
+_PARTNERS_PER_BATCH = 10_000
 # A pair at the threshold scores this many standard errors too low once in a million times.
 _SKETCH_MARGIN = 5
 
@@ -151,15 +155,20 @@ class NearDuplicates:
         members = members.where("node <> other")
         roots = connected_components(self._pair_links(members.select("node", "other"), texts))
 
-        members = _unsettled(members, roots)
-        partners = self._partners(members, texts, per_class=False).groupBy("node")
-        likeliest = stored(partners.agg(F.max_by("other", "agreement").alias("other")))
-        if likeliest.isEmpty():
+        partners = stored(self._partners(_unsettled(members, roots), texts, _FIRST_PARTNERS))
+        if partners.isEmpty():
             return roots
-        roots = _with_links(roots, self._pair_links(likeliest, texts))
-
-        partners = self._partners(_unsettled(members, roots), texts, per_class=True)
-        asked = stored(partners.select("node", "root").distinct())
+        likeliest = partners.groupBy("node").agg(F.max(F.struct("agreement", "other")).alias("top"))
+        roots = _with_links(roots, self._pair_links(likeliest.select("node", "top.other"), texts))
+
+        # Buckets that had more to tell are asked again, now that most of their classes have merged.
+        cut_short = partners.where("NOT complete").select("bucket")
+        if not cut_short.isEmpty():
+            members = lookup_join(members, stored(cut_short.distinct()), "bucket", "node")
+            partners = partners.union(stored(self._partners(_unsettled(members, roots), texts)))
+        own = _with_root(partners, roots, "other").select("node", "root", "other")
+        ends = _with_root(own.toDF("asker", "own_root", "node"), roots, "asker")
+        asked = stored(ends.where("root <> own_root").select("asker", "root").distinct())
         classes = _with_root(texts.select("node"), roots, "node").select("node", "root")
         return roots if asked.isEmpty() else _with_links(roots, self._links(asked, classes, texts))
 
@@ -184,24 +193,27 @@ class NearDuplicates:
                     kept = kept[np.argsort(-agreement[kept])]
                     yield probe, targets[kept], agreement[kept]
 
-    def _partners(self, members: DataFrame, texts: DataFrame, per_class: bool) -> DataFrame:
-        """For nodes outside a bucket's largest class, each tile's likeliest `other` and its `root`.
+    def _partners(self, members: DataFrame, texts: DataFrame, most: int | None = None) -> DataFrame:
+        """For each `node` outside a bucket's largest class, the likeliest `other` of each class.
 
-        With `per_class` there is one for each class that the tile has a promising node of.
+        A tile names the `most` likely classes of a node, and says whether that list is `complete`.
         """
 
         def compare_sketches(batches: Batches) -> Batches:
             for tiles in whole_groups(batches, "tile"):
-                nodes, roots, found = tiles["node"].to_numpy(), tiles["root"].to_numpy(), []
+                roots, found = tiles["root"].to_numpy(), []
                 for probe, targets, agreement in self._promising(tiles):
                     classes, firsts = np.unique(roots[targets], return_index=True)
-                    best = np.sort(firsts[classes != roots[probe]])[: None if per_class else 1]
-                    found += [(probe, targets[at], agreement[at]) for at in best]
-                probes, others, agreement = np.array(found, np.int64).reshape(-1, 3).T
-                ends = {"node": nodes[probes], "other": nodes[others], "root": roots[others]}
-                yield pa.record_batch(ends | {"agreement": agreement})
+                    best = np.sort(firsts[classes != roots[probe]])
+                    complete = len(best[:most]) == len(best)
+                    found += [(probe, targets[at], agreement[at], complete) for at in best[:most]]
+                    if len(found) >= _PARTNERS_PER_BATCH:
+                        yield _partner_rows(tiles, found)
+                        found = []
+                yield _partner_rows(tiles, found)
 
         sides = members.join(texts.select("node", "sketch"), "node").selectExpr(
+            "bucket",
             "bucket AS group",
             "size - largest.count AS probes",
             "size AS targets",
@@ -210,8 +222,8 @@ class NearDuplicates:
             "root",
             "sketch",
         )
-        schema = "node long, other long, root long, agreement long"
-        return map_batches(_tiles(sides), compare_sketches, schema)
+        schema = "bucket long, node long, other long, agreement long, complete boolean"
+        return map_batches(_tiles(sides, TILE_SKETCHES), compare_sketches, schema)
 
     def _pair_links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         alone = pairs.select("other").distinct().select("other", "other")
@@ -238,10 +250,17 @@ class NearDuplicates:
         sized = with_group_totals(
             sides.toDF("node", "group", "probing"), "group", "node", "probes > 0", **sizes
         )
-        tiles = _tiles(sized.join(texts, "node"))
+        tiles = _tiles(sized.join(texts, "node"), TILE_TEXTS)
         return stored(map_batches(tiles, verify, "node long, other long"))
 
 
+def _partner_rows(tiles: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    probes, others, agreement, complete = np.array(found, np.int64).reshape(-1, 4).T
+    own = {name: tiles[name].take(probes) for name in ("bucket", "node")}
+    partner = {"other": tiles["node"].take(others), "agreement": agreement}
+    return pa.record_batch(own | partner | {"complete": complete.astype(bool)})
+
+
 def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
@@ -274,12 +293,12 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(rooted, stored(buckets), "bucket", "node")
 
 
-def _tiles(sides: DataFrame) -> DataFrame:
+def _tiles(sides: DataFrame, size: int) -> DataFrame:
     """Tiles in which each of a `group`'s `probes` meets each of its `targets` once.
 
     Those two columns hold their numbers, and `probing` says on which side a `node` is.
     """
-    probe_blocks, target_blocks = (F.ceil(F.col(n) / TILE_NODES) for n in ("probes", "targets"))
+    probe_blocks, target_blocks = (F.ceil(F.col(n) / size) for n in ("probes", "targets"))
     probing, draw = F.col("probing"), F.xxhash64("node")
     own = F.pmod(draw, F.when(probing, probe_blocks).otherwise(target_blocks))
     met = F.sequence(F.lit(0), F.when(probing, target_blocks).otherwise(probe_blocks) - 1)

@@ -59,16 +59,16 @@ def sketches(shingles: Shingles, registers: int) -> np.ndarray:
     """Per text and register, one byte that stands for the shingle that arrived first."""
     hashes, weights, offsets = shingles
     owners = owners_of(np.diff(offsets))
-    # A round draws about two arrivals per register, shared among a text's shingles by weight.
+    # A pass draws about two arrivals per register, shared among a text's shingles by weight.
     bursts = -(-2 * registers * weights // sums_between(weights, offsets)[owners])
     seeds, clocks, live = mix(hashes), np.zeros(len(hashes), np.int64), np.arange(len(hashes))
     earliest = np.full((len(offsets) - 1, registers), _NEVER)
-    rounds = 0
+    passes = 0
     while len(live):
         burst = bursts[live]
         senders, bounds = np.repeat(live, burst), offsets_of(burst)
         sender_seeds = seeds[senders]
-        random = mix(sender_seeds + ranges(rounds * burst + 1, burst).view(np.uint64) * GOLDEN)
+        random = mix(sender_seeds + ranges(passes * burst + 1, burst).view(np.uint64) * GOLDEN)
         targets = (random & 0xFFFFFFFF) * registers >> 32
         gaps = (np.log(((random >> 32) + 0.5) / 2.0**32) * -_TICKS).astype(np.int64)
         elapsed = offsets_of(gaps)
@@ -80,7 +80,7 @@ def sketches(shingles: Shingles, registers: int) -> np.ndarray:
         last = bounds[1:] - 1
         clocks[live] = unit_times[last]
         live = live[arrivals[last] < earliest.max(axis=1)[owners[live]]]
-        rounds += 1
+        passes += 1
     return earliest.astype(np.uint8)
 
 
