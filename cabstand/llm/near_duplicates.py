@@ -9,14 +9,14 @@
 5. Those still outside then name every class in which they have a promising partner, and are
    verified against that class until one link holds. So no link that would merge classes is skipped.
 
-Comparisons happen in tiles of bounded size, and only links leave a tile, never all its pairs.
-A link always rests on the exact similarity of two whole texts. With 40 bands, a pair at 0.8 shares
-a bucket with probability 0.9994, and one at 0.85 with 0.999997.
+Comparisons happen in tiles of bounded size, and only links leave a tile, never all its pairs. A
+link always rests on the exact similarity of two whole texts. With 40 bands, a pair at 0.8 shares a
+bucket with probability 0.9994, and one at 0.85 with 0.999997.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
-from math import sqrt
+from itertools import chain, pairwise
+from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,14 @@ BAND_REGISTERS = 8
 # About this many nodes are on each side of a tile.
 TILE_SKETCHES = 2_048
 TILE_TEXTS = 256
+# How many partners per node a tile may name before the likeliest ones have been verified.
 _FIRST_PARTNERS = 3
-_PARTNERS_PER_BATCH = 10_000
 # A pair at the threshold scores this many standard errors too low once in a million times.
 _SKETCH_MARGIN = 5
 
+# A probe's row, its promising targets' rows, likeliest first, and the registers they agree in.
+_Prospects = tuple[int, np.ndarray, np.ndarray]
+
 
 def _digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
@@ -143,7 +146,7 @@ class NearDuplicates:
 
     def _roots(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         banded = nodes.select("node", F.posexplode("sketch").alias("band", "key"))
-        bucketed = banded.select("node", F.xxhash64("band", "key").alias("bucket"))
+        bucketed = banded.select("node", "band", F.xxhash64("band", "key").alias("bucket"))
         members = stored(
             with_group_totals(
                 bucketed, "bucket", "node", "size > 1", size=F.count("*"), other=F.min("node")
@@ -164,56 +167,55 @@ class NearDuplicates:
         # Buckets that had more to tell are asked again, now that most of their classes have merged.
         cut_short = partners.where("NOT complete").select("bucket")
         if not cut_short.isEmpty():
-            members = lookup_join(members, stored(cut_short.distinct()), "bucket", "node")
-            partners = partners.union(stored(self._partners(_unsettled(members, roots), texts)))
+            remaining = _unsettled(members, roots, cut_short.distinct())
+            partners = partners.union(stored(self._partners(remaining, texts)))
         own = _with_root(partners, roots, "other").select("node", "root", "other")
         ends = _with_root(own.toDF("asker", "own_root", "node"), roots, "asker")
         asked = stored(ends.where("root <> own_root").select("asker", "root").distinct())
         classes = _with_root(texts.select("node"), roots, "node").select("node", "root")
         return roots if asked.isEmpty() else _with_links(roots, self._links(asked, classes, texts))
 
-    def _promising(self, tiles: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per probe, the targets that share a band and may reach the threshold, likeliest first.
+    def _promising(self, tiles: pa.RecordBatch) -> Iterator[tuple[int, list[_Prospects]]]:
+        """Per tile, its size and each probe's targets that share a band and may be similar enough.
 
-        Probes and targets are row numbers, and come with how many registers they agree in.
+        If tiles have a `band`, a pair counts only in the first band that it shares.
         """
         registers = self.bands * BAND_REGISTERS
         deviation = sqrt(registers * self.threshold * (1 - self.threshold))
         least = registers * self.threshold - _SKETCH_MARGIN * deviation
         marks = tiles["sketch"].flatten().to_numpy().view(np.uint8).reshape(-1, registers)
         probing = tiles["probing"].to_numpy(zero_copy_only=False)
+        bands = tiles["band"].to_numpy() if "band" in tiles.column_names else None
         for start, stop in pairwise(run_bounds(tiles["tile"].to_numpy())):
-            targets = start + np.flatnonzero(~probing[start:stop])
+            targets, prospects = start + np.flatnonzero(~probing[start:stop]), []
             offered = marks[targets]
             for probe in start + np.flatnonzero(probing[start:stop]):
                 per_band = np.bitwise_count((offered == marks[probe]).view(np.uint64))
-                agreement = per_band.sum(axis=1, dtype=np.int64)
-                kept = np.flatnonzero((agreement >= least) & (per_band == BAND_REGISTERS).any(1))
-                if len(kept):
+                agreement, shared = per_band.sum(axis=1, dtype=np.int64), per_band == BAND_REGISTERS
+                due = shared.any(axis=1) if bands is None else shared.argmax(axis=1) == bands[probe]
+                if len(kept := np.flatnonzero(due & (agreement >= least))):
                     kept = kept[np.argsort(-agreement[kept])]
-                    yield probe, targets[kept], agreement[kept]
+                    prospects.append((probe, targets[kept], agreement[kept]))
+            yield stop - start, prospects
 
-    def _partners(self, members: DataFrame, texts: DataFrame, most: int | None = None) -> DataFrame:
+    def _partners(self, members: DataFrame, texts: DataFrame, per_node: float = inf) -> DataFrame:
         """For each `node` outside a bucket's largest class, the likeliest `other` of each class.
 
-        A tile names the `most` likely classes of a node, and says whether that list is `complete`.
+        A tile that has more than `per_node` of those for each of its nodes names only the one
+        likeliest partner of each, and says that it isn't `complete`.
         """
 
         def compare_sketches(batches: Batches) -> Batches:
             for tiles in whole_groups(batches, "tile"):
-                roots, found = tiles["root"].to_numpy(), []
-                for probe, targets, agreement in self._promising(tiles):
-                    classes, firsts = np.unique(roots[targets], return_index=True)
-                    best = np.sort(firsts[classes != roots[probe]])
-                    complete = len(best[:most]) == len(best)
-                    found += [(probe, targets[at], agreement[at], complete) for at in best[:most]]
-                    if len(found) >= _PARTNERS_PER_BATCH:
-                        yield _partner_rows(tiles, found)
-                        found = []
-                yield _partner_rows(tiles, found)
+                roots = tiles["root"].to_numpy()
+                for size, prospects in self._promising(tiles):
+                    found = [_best_of_other_classes(roots, *each) for each in prospects]
+                    if total := sum(map(len, found)):
+                        yield _partner_rows(tiles, found, bool(total <= per_node * size))
 
         sides = members.join(texts.select("node", "sketch"), "node").selectExpr(
             "bucket",
+            "band",
             "bucket AS group",
             "size - largest.count AS probes",
             "size AS targets",
@@ -238,7 +240,8 @@ class NearDuplicates:
                 for block in blocks([tiles], "text", max_rows=BLOCK_ROWS):
                     found = weighted_shingles(block["text"], self.shingle_words)
                     shingles += map(found.of, range(len(block)))
-                for probe, targets, _ in self._promising(tiles):
+                prospects = chain.from_iterable(found for _, found in self._promising(tiles))
+                for probe, targets, _ in prospects:
                     others = [shingles[target] for target in targets]
                     if (at := first_similar(shingles[probe], others, self.threshold)) is not None:
                         links.append((probe, targets[at]))
@@ -254,11 +257,19 @@ class NearDuplicates:
         return stored(map_batches(tiles, verify, "node long, other long"))
 
 
-def _partner_rows(tiles: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-    probes, others, agreement, complete = np.array(found, np.int64).reshape(-1, 4).T
+def _best_of_other_classes(
+    roots: np.ndarray, probe: int, targets: np.ndarray, agreement: np.ndarray
+) -> np.ndarray:
+    classes, firsts = np.unique(roots[targets], return_index=True)
+    best = np.sort(firsts[classes != roots[probe]])
+    return np.column_stack([np.full(len(best), probe), targets[best], agreement[best]])
+
+
+def _partner_rows(tiles: pa.RecordBatch, found: list[np.ndarray], complete: bool) -> pa.RecordBatch:
+    probes, others, agreement = np.vstack(found if complete else [each[:1] for each in found]).T
     own = {name: tiles[name].take(probes) for name in ("bucket", "node")}
     partner = {"other": tiles["node"].take(others), "agreement": agreement}
-    return pa.record_batch(own | partner | {"complete": complete.astype(bool)})
+    return pa.record_batch(own | partner | {"complete": np.full(len(probes), complete)})
 
 
 def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -280,9 +291,9 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(texts.join(nodes.select("node", "sketch"), "node"))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The members of buckets that span several classes, with each bucket's `largest` class."""
-    rooted = _with_root(members.select("bucket", "node"), roots, "bucket")
+    rooted = _with_root(members.select("bucket", "band", "node"), roots, "bucket")
     buckets = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -290,7 +301,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
         .where("largest.count < size")
     )
-    return lookup_join(rooted, stored(buckets), "bucket", "node")
+    wanted = buckets if among is None else buckets.join(among, "bucket", "left_semi")
+    return lookup_join(rooted, stored(wanted), "bucket", "node")
 
 
 def _tiles(sides: DataFrame, size: int) -> DataFrame:

@@ -118,7 +118,7 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 
 
 def test_hard_cases_on_the_paths_for_huge_inputs(spark, nothing_is_small, monkeypatch):
-    for limit, value in {"TILE_SKETCHES": 4, "TILE_TEXTS": 4, "_FIRST_PARTNERS": 1}.items():
+    for limit, value in {"TILE_SKETCHES": 4, "TILE_TEXTS": 4, "_FIRST_PARTNERS": 0.3}.items():
         monkeypatch.setattr(near_duplicates, limit, value)
     rows = hard_rows()
     assert bag(NearDuplicates().classes(table(spark, rows))) == bag(all_pairs_classes(rows))
