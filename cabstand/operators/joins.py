@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.frames import shuffle_tasks
 from cabstand.sources.filesystem import materialize
 
 # Up to this size on disk a table is taken for small without counting it.
@@ -15,6 +16,12 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROWS = 1_000_000
 # Up to this many keys are tested with an IN list instead of a join.
 LISTED_KEYS = 500
+# Rows up to this size fit one task whatever their keys, so they aren't searched for hot ones.
+SKEW_BYTES = 128 * 1024 * 1024
+# A key is hot if it holds this share of a sample of about so many rows.
+HOT_SHARE = 0.002
+SAMPLED_ROWS = 1_000_000
+MAX_SALTS = 1_024
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -47,6 +54,47 @@ def lookup_side(derived: DataFrame) -> DataFrame:
     return broadcast_if_small(_measurable(derived))
 
 
+def hot_keys(rows: DataFrame, columns: Iterable[str]) -> list[int | None]:
+    """The frequent values of some integer columns, null too: about 1 / `HOT_SHARE` each at most.
+
+    They come from a sample, which decides how a join is spread but never what it returns.
+    """
+    total = rows.count() if size_in_bytes(rows) > SKEW_BYTES else 0
+    if not total:
+        return []
+    sampled = min(total, SAMPLED_ROWS)
+    keys = rows.sample(sampled / total, seed=0).select(F.explode(F.array(*columns)).alias("key"))
+    frequent = keys.groupBy("key").count().where(F.col("count") > HOT_SHARE * sampled)
+    return [key for key, _ in frequent.collect()]
+
+
+class Lookup:
+    """A stored table, prepared for joins on its integer `key` with some `columns` of `rows`.
+
+    A small table is broadcast. Otherwise the rows of a hot key are salted by the partition that
+    they come from, which spreads even exact copies and stays the same when a task is repeated. The
+    table's rows of that key are copied to every salt.
+    """
+
+    def __init__(self, table: DataFrame, key: str, rows: DataFrame, columns: Iterable[str]):
+        small = is_small(table)
+        self._table, self._key = table.hint("broadcast" if small else "merge"), F.col(key)
+        self._hot = [] if small else hot_keys(rows, columns)
+
+    def join(self, rows: DataFrame, column: str, how: str = "inner") -> DataFrame:
+        """The inner or left join on one of the columns, which adds all columns of the table."""
+        value = F.col(column)
+        if not self._hot:
+            return rows.join(self._table, value == self._key, how)
+        salts = min(shuffle_tasks(rows), MAX_SALTS)
+        salt = F.when(value.isNull() | value.isin(self._hot), F.spark_partition_id() % salts)
+        last = F.when(self._key.isin(self._hot), salts - 1).otherwise(0)
+        copies = self._table.withColumn("_salt_met", F.explode(F.sequence(F.lit(0), last)))
+        matching = (value == self._key) & (F.col("_salt") == F.col("_salt_met"))
+        salted = rows.withColumn("_salt", salt.otherwise(0))
+        return salted.join(copies, matching, how).drop("_salt", "_salt_met")
+
+
 class Members(ABC):
     """A set of integer keys against which columns are tested. Null is never a member."""
 
@@ -68,22 +116,23 @@ class Members(ABC):
 class KeySet(Members):
     """The distinct non-null values of an integer column, for testing other columns against.
 
-    Depending on their number the test is an IN list, a broadcast join or a shuffle join. Null is
+    Depending on their number the test is an IN list, a broadcast join or a salted join. Null is
     never a member, and repeated values never multiply the tested rows.
     """
 
     def __init__(self, rows: DataFrame, column: str):
         keys = _measurable(rows.where(F.isnotnull(column)).select(column).distinct())
         first = [key for (key,) in keys.take(LISTED_KEYS + 1)]
-        self._table = broadcast_if_small(keys) if len(first) > LISTED_KEYS else None
+        self._table = keys.toDF("_key") if len(first) > LISTED_KEYS else None
         self._listed = ", ".join(f"{key:d}L" for key in sorted(first)) or "NULL"
 
     def flag(self, rows: DataFrame, flags: Mapping[str, str]) -> DataFrame:
         """Add, for each (flag, column) entry, whether the column's value is a member."""
+        lookup = None if self._table is None else Lookup(self._table, "_key", rows, flags.values())
         for flag, column in flags.items():
-            if self._table is None:
+            if lookup is None:
                 rows = rows.withColumn(flag, F.expr(f"(`{column}` IN ({self._listed})) IS TRUE"))
             else:
-                matched = rows.join(self._table.toDF(flag), F.col(column) == F.col(flag), "left")
-                rows = matched.withColumn(flag, F.isnotnull(flag))
+                matched = lookup.join(rows, column, "left")
+                rows = matched.withColumn(flag, F.isnotnull("_key")).drop("_key")
         return rows

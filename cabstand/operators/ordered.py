@@ -3,6 +3,8 @@
 A window over a group sorts the whole group in a single task. These operators cut the order column
 into ranges of about equal size instead. A small table of totals per range says what precedes each
 range, and the ranges are then worked on side by side. The cuts affect only speed, never results.
+
+The input is read once: equal values are merged and stored, and all further passes read those.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.conditions import any_of
 from cabstand.operators.frames import named, shuffle_tasks
 from cabstand.operators.joins import lookup_side
+from cabstand.sources.filesystem import materialize
 
 RANGES_PER_TASK = 4
 # More ranges would make the quantile summaries that tasks exchange too large.
@@ -42,16 +45,16 @@ def with_preceding(
     `combine` is an aggregate that can be applied to its own results, such as `sum` or `max`; it
     also merges the `value`s of simultaneous events. `also` holds further aggregates over those.
     """
-    part = [*keys, "_range"]
-    ranged, combined = with_range(events, order), combine(value).alias(value)
-    instants = ranged.groupBy(*part, order).agg(combined, *named(also))
+    part, combined = [*keys, "_range"], combine(value).alias(value)
+    merged = materialize(events.groupBy(*keys, order).agg(combined, *named(also)))
+    instants = with_range(merged, order)
 
     def earlier(partition: Sequence[str], by: str) -> Column:
         rows = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
         return combine(value).over(rows)
 
     # What precedes a range joins it as one more row. That row's null order sorts it first.
-    carried = ranged.groupBy(part).agg(combined).withColumn(value, earlier(keys, "_range"))
+    carried = instants.groupBy(part).agg(combined).withColumn(value, earlier(keys, "_range"))
     return (
         instants.unionByName(carried, allowMissingColumns=True)
         .withColumn("preceding", earlier(part, order))
@@ -68,13 +71,14 @@ def exact_percentiles(
     A percentile is the least value that the given percentage of the key's rows don't exceed. Range
     totals show in which range it lies, and only that range's distinct values are sorted.
     """
-    part, ranged = [*keys, "_range"], with_range(rows.select(*keys, value), value)
+    counted = materialize(rows.groupBy(*keys, value).count())
+    part, ranged = [*keys, "_range"], with_range(counted, value)
     whole = Window.partitionBy(*keys)
     ranks = {name: F.expr(f"(row_count * {p} + 99) DIV 100") for name, p in percents.items()}
     below, size = F.col("_below"), F.col("_size")
     deciding = (
         ranged.groupBy(part)
-        .agg(F.count("*").alias("_size"), F.sum(value).alias("value_sum"))
+        .agg(F.sum("count").alias("_size"), F.sum(F.col(value) * F.col("count")).alias("value_sum"))
         .withColumns(
             {
                 "_below": F.sum(size).over(whole.orderBy("_range")) - size,
@@ -88,8 +92,6 @@ def exact_percentiles(
     found = {name: F.when(F.col("_reached") >= rank, F.col(value)) for name, rank in ranks.items()}
     return (
         ranged.join(lookup_side(deciding), part)
-        .groupBy(*part, below, "row_count", "value_sum", value)
-        .count()
         .withColumn("_reached", reached)
         .groupBy(*keys, "row_count", "value_sum")
         .agg(*[F.min(candidate).alias(name) for name, candidate in found.items()])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import is_finite
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import is_small
 from cabstand.operators.repeats import repeat_rows
 from cabstand.schemas import DROPOFF, PICKUP, SOURCE_FILE
 from cabstand.sources.filesystem import materialize
@@ -13,17 +13,21 @@ RIDE = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
 _GROUP = [*RIDE, "amount"]
 
 
+def _counted(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*_GROUP, SOURCE_FILE).count()
+
+
 def _runs(trips: DataFrame) -> DataFrame:
     """The `count` of refunds, and of charges that have a refund, per group, side and file."""
     total = F.col("total_amount")
     sides = trips.where(is_finite(total)).withColumn("amount", F.abs(total))
-    refunds = materialize(sides.where(total < 0).groupBy(*_GROUP, SOURCE_FILE).count())
-    charges = (
-        sides.where(total > 0)
-        .join(broadcast_if_small(refunds.select(_GROUP)), _GROUP, "left_semi")
-        .groupBy(*_GROUP, SOURCE_FILE)
-        .count()
-    )
+    refunds = materialize(_counted(sides.where(total < 0)))
+    charges, refunded = sides.where(total > 0), refunds.select(_GROUP)
+    if is_small(refunded):
+        charges = _counted(charges.join(F.broadcast(refunded), _GROUP, "left_semi"))
+    else:
+        # Counting comes first, so that the copies of one ride enter the join as one row per file.
+        charges = _counted(charges).join(refunded.hint("merge"), _GROUP, "left_semi")
     marked = refunds.withColumn("is_refund", F.lit(True))
     return marked.unionByName(charges.withColumn("is_refund", F.lit(False)))
 

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import calendar_agrees, calendar_parts
 from cabstand.functions.numbers import fits_int32
 from cabstand.operators.bitmaps import KeyBitmap, bit_of, word_of
-from cabstand.operators.joins import broadcast_if_small, is_small
+from cabstand.operators.joins import Lookup, is_small
 from cabstand.sources.filesystem import materialize
 
 ROLES = ("pickup", "dropoff")
+KEYS = {role: f"id_time_{role}" for role in ROLES}
 PARTS = ("year", "month", "week", "day", "hour")
 
 
 def join_times(facts: DataFrame, times: DataFrame) -> DataFrame:
     """Inner-join the dimension in both roles, adding columns such as `hour_pickup`."""
-    times = broadcast_if_small(times.select("id_time", *PARTS))
-    for role in ROLES:
-        in_role = times.toDF(*[f"{name}_{role}" for name in times.columns])
-        facts = facts.join(in_role, f"id_time_{role}")
+    lookup = Lookup(times.select("id_time", *PARTS), "id_time", facts, KEYS.values())
+    for role, key in KEYS.items():
+        in_role = {part: f"{part}_{role}" for part in PARTS}
+        facts = lookup.join(facts, key).drop("id_time").withColumnsRenamed(in_role)
     return facts
 
 
@@ -55,7 +56,7 @@ class TimeIndex:
 
     def join(self, facts: DataFrame) -> DataFrame:
         """The rows of `join_times`. At most the facts with an irregular key are shuffled."""
-        flags = {f"regular_{role}": f"id_time_{role}" for role in ROLES}
+        flags = {f"regular_{role}": key for role, key in KEYS.items()}
         flagged = self._regular.flag(facts, flags)
         if is_small(self._others):
             return _resolve(flagged, self._others).drop(*flags)
@@ -66,13 +67,12 @@ class TimeIndex:
 
 def _resolve(flagged: DataFrame, others: DataFrame) -> DataFrame:
     """Compute the values of regular keys, and look the remaining keys up among `others`."""
-    others = broadcast_if_small(others)
-    for role in ROLES:
-        key, regular = F.col(f"id_time_{role}"), F.col(f"regular_{role}")
-        true = calendar_parts(key)
+    lookup = Lookup(others, "id_time", flagged, KEYS.values())
+    for role, key in KEYS.items():
+        regular, true = F.col(f"regular_{role}"), calendar_parts(F.col(key))
         values = {f"{p}_{role}": F.when(regular, true[p]).otherwise(F.col(p)) for p in PARTS}
         flagged = (
-            flagged.join(others, key == F.col("id_time"), "left")
+            lookup.join(flagged, key, "left")
             .where(regular | F.isnotnull("id_time"))
             .withColumns(values)
             .drop(*others.columns)

@@ -1,12 +1,15 @@
 import random
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import literal_table
+from cabstand.operators.joins import KeySet
 from cabstand.operators.ordered import exact_percentiles, with_preceding, with_range
 from cabstand.operators.repeats import COPIES_PER_CHUNK, repeat_rows
 from cabstand.schemas import LONG, struct
+from cabstand.sources.filesystem import materialize
 from tests.helpers import rows_of
 
 
@@ -46,6 +49,27 @@ def test_percentiles_agree_with_sorting(spark):
     assert rows_of(exact_percentiles(rows, ["group"], "instant", percents)) == expected
 
 
+def test_ordered_results_never_return_to_their_input(spark):
+    rows = materialize(spark.range(50).selectExpr("id % 2 AS group", "id AS instant", "1 AS value"))
+    running = with_preceding(rows, ["group"], "instant", "value", F.sum, {})
+    medians = exact_percentiles(rows, ["group"], "instant", {"p50": 50})
+    assert set(rows.inputFiles()).isdisjoint(running.inputFiles() + medians.inputFiles())
+
+
+@pytest.mark.parametrize("hot, members", [("4", 20_000), ("NULL", 10_000)])
+def test_a_shuffle_join_spreads_a_hot_key_by_itself(
+    spark, nothing_is_small, monkeypatch, settings, hot, members
+):
+    monkeypatch.setattr("cabstand.operators.joins.SKEW_BYTES", 0)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
+    flagged = KeySet(spark.range(0, 30_000, 2), "id").flag(rows, {"known": "key"})
+    tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("known"))
+    _, sizes, known = zip(*tasks.collect())
+    assert (sum(sizes), sum(known)) == (30_000, members)
+    assert max(sizes) < 30_000 / 6
+
+
 def test_ranges_stay_even_when_values_crowd_together(spark):
     crowded = spark.range(30_000).selectExpr("if(id % 3 = 0, id, id * 1000000000) AS value")
     sizes = [size for _, size in with_range(crowded, "value").groupBy("_range").count().collect()]

@@ -56,6 +56,16 @@ def test_the_shuffle_join_splits_a_hot_second(facts, times, nothing_is_small, se
     assert re.search(r"SortMergeJoin\(skew=true\) \[id_time_pickup", plan_of(joined))
 
 
+def test_salting_a_hot_second_changes_no_row(facts, times, request, monkeypatch):
+    plain = join_times(facts, times)
+    expected = rows_of(plain)
+    request.getfixturevalue("nothing_is_small")
+    monkeypatch.setattr("cabstand.operators.joins.SKEW_BYTES", 0)
+    for salted in (join_times(facts, times), TimeIndex(times).join(facts)):
+        assert "_salt" in plan_of(salted)
+        assert rows_of(salted, *plain.columns) == expected
+
+
 def test_reports_push_filters_and_columns_down_to_the_fact_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(queries.zero_amount_trips(spark, sample_dir))
