@@ -12,9 +12,9 @@ from cabstand.sources.filesystem import absolute_path, materialize
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """The publisher's zone CSV. A wrong header or a broken record is an error.
 
-    Text is unchanged, with one limit of Spark's parser: in a file whose lines end in CR LF, that
-    pair inside a quoted label reads as LF.
+    Text is unchanged. Spark keeps CR LF inside quotes only if it is told that lines end so.
     """
+    header = spark.read.text(path, lineSep="\n").first()
     return spark.read.csv(
         path,
         ZONE_LOOKUP_SCHEMA,
@@ -22,6 +22,7 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
         enforceSchema=False,
         escape='"',
         multiLine=True,
+        lineSep="\r\n" if header and header.value.endswith("\r") else None,
         mode="FAILFAST",
     )
 
