@@ -5,9 +5,9 @@ parcel of entries to each shard, so an entry costs a few bytes instead of a row.
 records whose first field, `key`, ascends within a parcel.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import run_bounds
-from cabstand.llm.runtime import Batches, map_batches, stored
+from cabstand.llm.runtime import Batches, map_batches, single_key_batches, stored
 from cabstand.operators.frames import shuffle_tasks
 
 PARCELS = "sender long, shard int, entries binary"
+# A frequent key arrives once from every sender, so arrivals are added up whenever this many wait.
+WAITING_ENTRIES = 1 << 21
+WAITING_PARCELS = 1 << 14
 
 
 def records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -74,6 +77,27 @@ def answers_in_order(answers: pa.Table, shards: np.ndarray, kind: np.dtype) -> n
     return values
 
 
+def _added_up(parts: Sequence[np.ndarray], summed: Sequence[str]) -> np.ndarray:
+    entries = np.concatenate(parts)
+    order = np.argsort(entries["key"], kind="stable")
+    firsts = run_bounds(entries["key"][order])[:-1]
+    merged = entries.take(order[firsts])
+    for name in summed:
+        merged[name] = np.add.reduceat(entries[name][order], firsts)
+    return merged
+
+
+def sums_by_key(parts: Iterable[np.ndarray], summed: Sequence[str]) -> np.ndarray:
+    """One entry per key, with some fields summed, in memory that doesn't grow with the parts."""
+    held, waiting = [], 0
+    for part in parts:
+        if waiting >= WAITING_ENTRIES or len(held) > WAITING_PARCELS:
+            held, waiting = [_added_up(held, summed)], 0
+        held.append(part)
+        waiting += len(part)
+    return _added_up(held, summed)
+
+
 def _delivered(sent: DataFrame, shards: int) -> DataFrame:
     dealt = sent.repartitionById(min(shards, shuffle_tasks(sent)), "shard")
     return dealt.sortWithinPartitions("shard", "sender")
@@ -100,19 +124,16 @@ class ShardedTable:
     ) -> "ShardedTable":
         """Merge parcels, summing some fields per key. `finish` may then change a shard in place."""
 
-        def merge(received: pa.Table) -> pa.Table:
-            in_order = received.sort_by("sender")["entries"].to_pylist()
-            entries = np.concatenate([unpack(packed, kind) for packed in in_order])
-            order = np.argsort(entries["key"], kind="stable")
-            firsts = run_bounds(entries["key"][order])[:-1]
-            merged = entries.take(order[firsts])
-            for name in summed:
-                merged[name] = np.add.reduceat(entries[name][order], firsts)
-            finish(received["shard"][0].as_py(), merged)
-            return pa.table({"shard": received["shard"][:1], "entries": [pack(merged)]})
-
-        grouped = _delivered(sent, shards).groupBy("shard")
-        return cls(stored(grouped.applyInArrow(merge, "shard int, entries binary")), shards, kind)
+        def merge(batches: Batches) -> Batches:
+            arrivals = single_key_batches(batches, "shard")
+            for shard, received in groupby(arrivals, lambda batch: batch["shard"][0].as_py()):
+                cells = (cell.as_py() for batch in received for cell in batch["entries"])
+                merged = sums_by_key((unpack(packed, kind) for packed in cells), summed)
+                finish(shard, merged)
+                yield pa.record_batch({"shard": np.int32([shard]), "entries": [pack(merged)]})
+
+        rows = map_batches(_delivered(sent, shards), merge, "shard int, entries binary")
+        return cls(stored(rows), shards, kind)
 
     def look_up(self, questions: DataFrame, answer: np.dtype) -> DataFrame:
         """For each parcel of `KEY`s, a parcel of the `answer` fields; zeros for an unknown key.
