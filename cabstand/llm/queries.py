@@ -32,10 +32,10 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def trained_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """A classifier fitted to the dataset's `labels`, of which a fifth are held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return QualityClassifier.fit(docs, labels.where(~in_fold(0, 5)))
+def trained_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A classifier fitted to the dataset's documents and `labels`, less a held-out fifth."""
+    labels = read_table(spark, data_dir, "labels")
+    return QualityClassifier.fit(read_documents(spark, data_dir), labels.where(~in_fold(0, 5)))
 
 
 def packing_encoder() -> DocumentEncoder:
@@ -77,7 +77,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and 1 as `predicted` if it is high enough to keep."""
     docs = read_documents(spark, data_dir)
-    score = trained_quality_classifier(docs, data_dir).score("text").alias("score")
+    score = trained_quality_classifier(spark, data_dir).score("text").alias("score")
     scored = docs.select("doc_id", in_fold(0, 5), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 

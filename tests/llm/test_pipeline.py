@@ -44,5 +44,16 @@ def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pat
     assert packed == {(doc_id, len(own)): own.tobytes() for doc_id, own in ids}
 
 
+def test_the_classifier_stage_judges_documents_that_the_dataset_lacks(spark, tmp_path):
+    # Made-up spam for the classifier to learn from and to reject.
+    spam = {100 + number: "$$$ ".join(words(60, 100 + number)) for number in range(9)}
+    clean = {number: prose(120, number) for number in range(20)}
+    labels = dict.fromkeys(clean, 1) | dict.fromkeys(spam, 0)
+    folder = dataset(spark, tmp_path, (clean | spam).items(), labels)
+    others = table(spark, [(1, "$$$ ".join(words(60, 500))), (100, prose(120, 501))])
+    kept = corpus_pipeline.filter_by_classifier(spark, others, folder)
+    assert [row.doc_id for row in kept.collect()] == [100]
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, dataset(spark, tmp_path, [], {})).count() == 0
