@@ -21,7 +21,7 @@ from cabstand.session import build_session
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier, trained on the dataset's labels, takes for good."""
-    return trained_quality_classifier(docs, data_dir).keep_good(docs)
+    return trained_quality_classifier(spark, data_dir).keep_good(docs)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
