@@ -24,6 +24,7 @@ from cabstand.operators.frames import literal_table
 from cabstand.schemas import SOURCE_FILE, TEXT, struct
 from cabstand.sources import filesystem
 from cabstand.sources.layouts import read_layouts
+from cabstand.sources.partitioned import write_partitioned
 
 LOAD_FOLDER = r"load-[0-9]{8}-[0-9a-f]{8}[^/]*"
 _LOAD_GLOB = "load-" + "[0-9]" * 8 + "-*"
@@ -120,10 +121,13 @@ class LoadFolders:
         if notes:
             filesystem.write_bytes(self.spark, f"{folder}/{_NOTES}", json.dumps(notes).encode())
 
-    def _commit(self, rows: DataFrame, folder: str, notes: Notes | None, *by: str) -> None:
+    def _commit(self, rows: DataFrame, folder: str, notes: Notes | None, by: str = "") -> None:
         self._note(folder, notes)
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        rows.write.option(marker, "true").parquet(folder, "append", list(by) or None)
+        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if by:
+            write_partitioned(rows, folder, by, **marker)
+        else:
+            rows.write.options(**marker).parquet(folder, "append")
         self.after_commit()
 
 

@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
+import tempfile
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.frames import literal_table
+from cabstand.operators.frames import conform, literal_table
 from cabstand.schemas import AMOUNTS, DROPOFF, PICKUP, TRIP_SCHEMA, ZONE_LOOKUP_SCHEMA
 
 NOON = datetime(2024, 1, 10, 12)
@@ -46,6 +49,14 @@ def trips_frame(spark, *trips: dict) -> DataFrame:
     return frame(spark, TRIP_SCHEMA, *trips)
 
 
+def many_trips(spark, count: int, files: int = 3) -> DataFrame:
+    """Valid trips in one partition, numbered by their distance. Their source files take turns."""
+    same = {name: F.lit(value) for name, value in trip().items()}
+    name = F.format_string("file_%d.parquet", F.col("id") % files)
+    own = {"source_file": name, "trip_distance": F.col("id"), "vendorid": F.col("id") % 5}
+    return conform(spark.range(count, numPartitions=1).withColumns(same | own), TRIP_SCHEMA)
+
+
 def zones_frame(spark, *ids: int) -> DataFrame:
     zones = [(zone, "North", f"Zone {zone}", "Boro") for zone in ids or (1, 2, 3)]
     return literal_table(spark, zones, ZONE_LOOKUP_SCHEMA)
@@ -100,6 +111,28 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def memory_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> int:
+    """Run an action; the most bytes that a task which wrote so many rows took to sort or group."""
+    java, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place, attempt = java.java.net.URI(Path(folder).as_uri()), java.scala.Option.empty()
+        log = java.org.apache.spark.scheduler.EventLoggingListener("log", attempt, place, plain)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "log").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"] >= rows]
+    return max(task["Peak Execution Memory"] for task in writers)
+
+
 def failing(rows: DataFrame, when: str = "true") -> DataFrame:
     """The same rows, except that computing those that meet a condition fails the task."""
     total = F.when(F.expr(when), F.raise_error(F.lit(FAULT))).otherwise(F.col("total_amount"))
