@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from cabstand.plans.landing import land_all
 from cabstand.plans.maintenance import cascade_delete
 from cabstand.plans.star import load_star
 from cabstand.sources import partitioned
@@ -50,3 +51,10 @@ def test_loading_and_deleting_facts_holds_no_tasks_rows_in_memory(spark, tmp_pat
     assert store.facts.read().count() == 30_000
     assert memory_of_writers(spark, lambda: cascade_delete(store.read(), requests, store)) == 0
     assert store.facts.read().count() == 24_000
+
+
+def test_landing_holds_no_tasks_rows_in_memory(spark, tmp_path):
+    store, trips = SlicedTable(spark, str(tmp_path)), many_trips(spark, 30_000)
+    store.publish(many_trips(spark, 2))
+    assert memory_of_writers(spark, lambda: land_all(trips, store)) == 0
+    assert rows_of(store.read()) == rows_of(trips)
