@@ -17,20 +17,24 @@ MAX_OPEN_FILES = 32
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 _running_writes = Counter()
+_earlier_values = {}
 _counting = threading.Lock()
 
 
 @contextmanager
 def _files_kept_open(spark: SparkSession) -> Iterator[None]:
-    """Hold the setting until the session's last write ends, unless the session has its own.
+    """Hold the setting until the session's last write ends, unless the session has its own limit.
 
     Spark takes it only from the session, both when it plans a write and when it runs it, so a write
-    that ends must not take it away from one that is still under way.
+    that ends must not take it away from one that is still under way. Zero is not a limit but
+    Spark's default, which a session comes to hold when its settings are read and set again.
     """
     session = spark._jsparkSession
     with _counting:
-        held = session in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        own = spark.conf.get(OPEN_FILES_SETTING, None)
+        held = session in _running_writes or int(own or 0) <= 0
         if held:
+            _earlier_values.setdefault(session, own)
             spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
             _running_writes[session] += 1
     try:
@@ -41,7 +45,10 @@ def _files_kept_open(spark: SparkSession) -> Iterator[None]:
                 _running_writes[session] -= 1
                 if not _running_writes[session]:
                     del _running_writes[session]
-                    spark.conf.unset(OPEN_FILES_SETTING)
+                    if (earlier := _earlier_values.pop(session)) is None:
+                        spark.conf.unset(OPEN_FILES_SETTING)
+                    else:
+                        spark.conf.set(OPEN_FILES_SETTING, earlier)
 
 
 def write_partitioned(rows: DataFrame, folder: str, by: str, **options: str) -> None:

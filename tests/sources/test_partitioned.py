@@ -58,3 +58,22 @@ def test_landing_holds_no_tasks_rows_in_memory(spark, tmp_path):
     store.publish(many_trips(spark, 2))
     assert memory_of_writers(spark, lambda: land_all(trips, store)) == 0
     assert rows_of(store.read()) == rows_of(trips)
+
+
+def test_landing_holds_no_rows_in_a_session_that_spells_out_sparks_default(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    store, trips = SlicedTable(session, str(tmp_path)), many_trips(session, 30_000)
+    assert memory_of_writers(session, lambda: land_all(trips, store)) == 0
+    assert rows_of(store.read()) == rows_of(trips)
+    assert session.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+def test_a_spelled_out_default_returns_only_when_the_last_write_ends(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    with partitioned._files_kept_open(session):
+        with pytest.raises(Exception, match=FAULT):
+            write_partitioned(failing(many_trips(session, 3)), str(tmp_path), "source_file")
+        assert session.conf.get(OPEN_FILES_SETTING) == str(MAX_OPEN_FILES)
+    assert session.conf.get(OPEN_FILES_SETTING, None) == "0"
