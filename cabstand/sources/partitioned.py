@@ -1,7 +1,8 @@
 """Writing one Parquet folder per value of a column, in memory that doesn't grow with the rows.
 
 Left alone, Spark sorts all of a task's rows by that column first, and holds them uncompressed to
-do so. Here a task keeps one file open per value instead, and buffers one row group for each.
+do so. Here a task keeps one file open per value instead, and buffers one row group for each. Where
+a task would meet too many values for that, `gathered` brings each value's rows together first.
 """
 
 import threading
@@ -10,11 +11,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstand.operators.joins import size_in_bytes
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Together these bound a task's buffered row groups at 512 MB.
 MAX_OPEN_FILES = 32
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Rows up to this size on disk fit one task's sort, so their values aren't counted.
+SORTABLE_BYTES = 16 * 1024 * 1024
 
 _running_writes = Counter()
 _earlier_values = {}
@@ -51,6 +57,21 @@ def _files_kept_open(spark: SparkSession) -> Iterator[None]:
                         spark.conf.set(OPEN_FILES_SETTING, earlier)
 
 
+def gathered(rows: DataFrame, by: str, values: int | None = None) -> DataFrame:
+    """The same rows, shuffled by a column only if a task has more values than it can keep open.
+
+    Adaptive execution cuts a frequent value into pieces, so no task gets all of it. Knowing how
+    many `values` there are in all saves counting them per task, if they are few.
+    """
+    own = int(rows.sparkSession.conf.get(OPEN_FILES_SETTING, "0"))
+    limit = own if own > 0 else MAX_OPEN_FILES
+    if (values is not None and values < limit) or size_in_bytes(rows) <= SORTABLE_BYTES:
+        return rows
+    per_task = rows.select(F.spark_partition_id(), by).toDF("task", "value").distinct()
+    crowded = per_task.groupBy("task").count().where(F.col("count") >= limit)
+    return rows if crowded.isEmpty() else rows.hint("rebalance", by)
+
+
 def write_partitioned(rows: DataFrame, folder: str, by: str, **options: str) -> None:
     """Add each row to `folder/<by>=<value>`, from the task that holds it.
 

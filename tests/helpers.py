@@ -111,8 +111,8 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def memory_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> int:
-    """Run an action; the most bytes that a task which wrote so many rows took to sort or group."""
+def metrics_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> list[dict]:
+    """Run an action; the metrics of each task that wrote at least so many rows."""
     java, context = spark._jvm, spark._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -129,8 +129,17 @@ def memory_of_writers(spark, action: Callable[[], object], rows: int = 1_000) ->
             log.stop()
         events = map(json.loads, Path(folder, "log").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    writers = [task for task in tasks if task["Output Metrics"]["Records Written"] >= rows]
-    return max(task["Peak Execution Memory"] for task in writers)
+    return [task for task in tasks if task["Output Metrics"]["Records Written"] >= rows]
+
+
+def memory_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> int:
+    """Run an action; the most bytes that a task which wrote so many rows took to sort or group."""
+    return max(task["Peak Execution Memory"] for task in metrics_of_writers(spark, action, rows))
+
+
+def heap_of(tasks: list[dict]) -> int:
+    """The most bytes that a task reserved, also for the sort of a writer that ran out of files."""
+    return max(task["Peak On Heap Execution Memory"] for task in tasks)
 
 
 def failing(rows: DataFrame, when: str = "true") -> DataFrame:

@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.plans.landing import land_all
 from cabstand.plans.maintenance import cascade_delete
@@ -8,7 +9,16 @@ from cabstand.sources import partitioned
 from cabstand.sources.partitioned import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
 from cabstand.sources.star_store import StarStore
 from cabstand.sources.tables import SlicedTable
-from tests.helpers import FAULT, failing, many_trips, memory_of_writers, rows_of, zones_frame
+from tests.helpers import (
+    FAULT,
+    failing,
+    heap_of,
+    many_trips,
+    memory_of_writers,
+    metrics_of_writers,
+    rows_of,
+    zones_frame,
+)
 
 
 def test_more_slices_than_open_files_lose_and_double_no_row(spark, tmp_path):
@@ -77,3 +87,33 @@ def test_a_spelled_out_default_returns_only_when_the_last_write_ends(spark, tmp_
             write_partitioned(failing(many_trips(session, 3)), str(tmp_path), "source_file")
         assert session.conf.get(OPEN_FILES_SETTING) == str(MAX_OPEN_FILES)
     assert session.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+@pytest.fixture
+def task_per_union_side(settings):
+    settings({"spark.sql.unionOutputPartitioning": "false"})
+
+
+@pytest.mark.usefixtures("task_per_union_side")
+@pytest.mark.parametrize("write", [SlicedTable.publish, SlicedTable.replace])
+def test_many_mixed_files_are_not_sorted_and_a_huge_one_is_split(spark, settings, tmp_path, write):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    table, huge = SlicedTable(spark, str(tmp_path)), many_trips(spark, 50_000, files=1)
+    trips = many_trips(spark, 120_000, MAX_OPEN_FILES + 8).union(huge).union(huge)
+    assert trips.rdd.getNumPartitions() == 3
+    table.publish(many_trips(spark, 2))
+    writers = metrics_of_writers(spark, lambda: write(table, trips))
+    assert heap_of(writers) == 0
+    assert max(task["Output Metrics"]["Records Written"] for task in writers) < 100_000
+    columns = "source_file", "trip_distance"
+    assert rows_of(table.read(), *columns) == rows_of(trips, *columns)
+
+
+@pytest.mark.usefixtures("task_per_union_side")
+def test_many_files_that_lie_apart_are_neither_sorted_nor_shuffled(spark, tmp_path):
+    table, some = SlicedTable(spark, str(tmp_path)), many_trips(spark, 110_000, MAX_OPEN_FILES - 1)
+    others = some.withColumn("source_file", F.concat(F.lit("other_"), "source_file"))
+    writers = metrics_of_writers(spark, lambda: table.publish(some.union(others)))
+    assert heap_of(writers) == 0
+    assert [task["Shuffle Read Metrics"]["Total Records Read"] for task in writers] == [0, 0]
+    assert len(table.editions()) == 2 * (MAX_OPEN_FILES - 1)
