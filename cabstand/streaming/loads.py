@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from cabstand.operators.concurrency import run_together
 from cabstand.plans import facts, star
 from cabstand.plans.warehouse import FILE_URI, load_warehouse, outstanding, publish_objects
-from cabstand.schemas import CORE_TRIP_SCHEMA
+from cabstand.schemas import CORE_TRIP_SCHEMA, SOURCE_FILE
 from cabstand.sources.star_store import StarStore
 from cabstand.sources.tables import SlicedTable
 from cabstand.streaming.runs import catch_up, watch
@@ -60,10 +60,11 @@ class StarFeed:
         if not self.store.facts.has_load(tag):
             star.merge_observed_dimensions(self.store, trips)
         screened = facts.screen(trips, *self.known_codes)
+        files = screened.select(SOURCE_FILE).distinct().count()
         run_together(
             self.store.spark,
-            lambda: self.store.quarantine.append(facts.rejected(screened), tag),
-            lambda: self.store.facts.append(facts.to_facts(facts.accepted(screened)), tag),
+            lambda: self.store.quarantine.append(facts.rejected(screened), tag, files),
+            lambda: self.store.facts.append(facts.to_facts(facts.accepted(screened)), tag, files),
         )
 
     def read(self) -> DataFrame:
