@@ -111,8 +111,8 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def metrics_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> list[dict]:
-    """Run an action; the metrics of each task that wrote at least so many rows."""
+def metrics_of_tasks(spark, action: Callable[[], object]) -> list[dict]:
+    """Run an action; the metrics of each of its tasks."""
     java, context = spark._jvm, spark._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -128,7 +128,17 @@ def metrics_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "log").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """Run an action; how many rows its tasks read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in metrics_of_tasks(spark, action))
+
+
+def metrics_of_writers(spark, action: Callable[[], object], rows: int = 1_000) -> list[dict]:
+    """Run an action; the metrics of each task that wrote at least so many rows."""
+    tasks = metrics_of_tasks(spark, action)
     return [task for task in tasks if task["Output Metrics"]["Records Written"] >= rows]
 
 
