@@ -49,12 +49,16 @@ class StoredObject:
 
 @dataclass(frozen=True)
 class Inspection:
-    """The `readable` objects, their rows by key, each file's schema, and the others' keys."""
+    """The `readable` objects, their rows by key, each file's schema, and the others' keys.
+
+    `source_files` has an entry for each file whose footer tells which source files it holds.
+    """
 
     readable: list[StoredObject]
     rows: Mapping[str, int]
     schemas: Mapping[str, StructType]
     unreadable: list[str]
+    source_files: Mapping[str, set[str | None]]
 
 
 def _plain_objects(store: str, entries: Iterable[FileEntry]) -> list[StoredObject]:
@@ -118,11 +122,13 @@ def inspect_objects(spark: SparkSession, objects: Sequence[StoredObject]) -> Ins
     found = map_together(spark, lambda example: stored_schema(spark, example), examples.values())
     schemas = dict(zip(examples, found))
     rows = {item.key: sum(footers[path].rows for path in item.files) for item in sound}
+    names = {visible: footers[path].source_files for path, visible in paths.items()}
     return Inspection(
         [replace(item, files=tuple(paths[path] for path in item.files)) for item in sound],
         rows,
         {visible: schemas[footers[path].layout] for path, visible in paths.items()},
         [item.key for item in objects if item.key not in rows],
+        {path: held for path, held in names.items() if held is not None},
     )
 
 

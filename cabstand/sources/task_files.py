@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+from cabstand.schemas import SOURCE_FILE
+
 _ADDRESS = re.compile(r"([a-z][a-z0-9+]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
 
@@ -24,10 +26,14 @@ class FileEntry(NamedTuple):
 
 
 class Footer(NamedTuple):
-    """What a Parquet file says of itself. Files with equal `layout`s can share a scan."""
+    """What a Parquet file says of itself. Files with equal `layout`s can share a scan.
+
+    `source_files` are those of its rows, null included, or None if only the rows can tell.
+    """
 
     layout: bytes
     rows: int
+    source_files: set[str | None] | None
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -98,4 +104,28 @@ def read_footer(path: str) -> Footer | None:
             return None
     columns = [metadata.schema.column(index) for index in range(metadata.num_columns)]
     layout = [(column.path, column.physical_type, str(column.logical_type)) for column in columns]
-    return Footer(hashlib.sha256(repr(layout).encode()).digest(), metadata.num_rows)
+    digest = hashlib.sha256(repr(layout).encode()).digest()
+    return Footer(digest, metadata.num_rows, _source_files(metadata, columns))
+
+
+def _source_files(
+    metadata: pq.FileMetaData, columns: list[pq.ColumnSchema]
+) -> set[str | None] | None:
+    """A file's source files, if the statistics show that no row group holds more than one."""
+    paths = [column.path.lower() for column in columns]
+    if SOURCE_FILE not in paths:
+        return {None} if metadata.num_rows else set()
+    position, names = paths.index(SOURCE_FILE), set()
+    if columns[position].logical_type.type != "STRING":
+        return None
+    for group in map(metadata.row_group, range(metadata.num_row_groups)):
+        statistics = group.column(position).statistics
+        if statistics is None or not statistics.has_null_count:
+            return None
+        if statistics.null_count:
+            names.add(None)
+        if statistics.null_count < group.num_rows:
+            if not statistics.has_min_max or statistics.min_raw != statistics.max_raw:
+                return None
+            names.add(statistics.min_raw.decode(errors="replace"))
+    return names

@@ -1,13 +1,25 @@
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cabstand.errors import ColumnCollision, UnreadableObjects
+from cabstand.plans.end_to_end import Lake
 from cabstand.plans.warehouse import LoadReport, load_status, load_warehouse, read_files
 from cabstand.sources.objects import list_objects, parquet_manifest
 from cabstand.sources.tables import SlicedTable
-from tests.helpers import FAULT, failing, files_below, rows_of, trip, trips_frame, write_parquet
+from tests.helpers import (
+    FAULT,
+    failing,
+    files_below,
+    many_trips,
+    rows_of,
+    rows_read,
+    trip,
+    trips_frame,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -135,3 +147,37 @@ def test_unreadable_objects_are_an_error_unless_tolerated(store, warehouse):
     status = load_status(warehouse, load_warehouse(str(store), warehouse, tolerant=True))
     expected = [("broken.parquet", "loaded", 500), *((key, "unreadable", 0) for key in corrupt)]
     assert rows_of(status) == sorted(expected)
+
+
+def test_landed_rows_are_read_once_on_their_way_to_the_warehouse(spark, tmp_path):
+    lake, source = Lake(spark, str(tmp_path / "the lake")), str(tmp_path / "source")
+    many_trips(spark, 300).write.parquet(source)
+    trips = spark.read.parquet(source)
+    # The source is read to list its files and to write them.
+    assert rows_read(spark, lambda: lake.land(trips)) == 2 * 300
+    assert rows_read(spark, lake.load_warehouse) == 300
+    assert rows_of(lake.warehouse.read()) == rows_of(trips)
+
+
+def test_only_files_whose_footers_hide_their_source_files_are_read_twice(spark, store, warehouse):
+    def write(key: str, names: list, **options) -> None:
+        table = pa.table({"Source_File": pa.array(names, pa.string())})
+        pq.write_table(table, store / key, **options)
+
+    write_parquet(store / "plain 100% [é]+.parquet", fare=[1.0, 1.0])
+    write_parquet(store / "no_rows.parquet", fare=pa.array([], pa.float64()))
+    write("nulls.parquet", [None, None])
+    write("_groups.parquet", ["", "", "août", None], row_group_size=2)
+    write("mixed.parquet", ["a", "b", "c"])
+    write("bare.parquet", ["d", None], write_statistics=False)
+    once, twice = 8, 5
+    assert rows_read(spark, lambda: load_warehouse(str(store), warehouse)) == once + 2 * twice
+    assert {key: note["files"] for key, note in warehouse.notes().items()} == {
+        "plain 100% [é]+.parquet": ["plain 100% [é]+.parquet"],
+        "no_rows.parquet": [],
+        "nulls.parquet": ["nulls.parquet"],
+        "_groups.parquet": ["", "_groups.parquet", "août"],
+        "mixed.parquet": ["a", "b", "c"],
+        "bare.parquet": ["bare.parquet", "d"],
+    }
+    assert warehouse.read().count() == once + twice
