Note a batch's vendors and files during its scan for seconds

Symptom: stream_star_load read every batch five times, and Spark decodes all columns of a streamed batch on each read.
Evidence: On 3 million trips, the scans for vendor ids and for the number of source files read 3,000,000 rows each, of 31,581,768 in all.
Fix: Observe both while the batch is scanned for the time dimension. Vendor ids outside 0 to 500 still get their own scan, so that list stays bounded. Batch loads of the star lose the vendor scan too; that was not measured.
Effect: at 1 GB of input CPU 753 -> 730 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.06 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2824 -> 2683 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 17.68 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 800 -> 827 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.06 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.operators.concurrency import run_together
+from cabstand.operators.observing import SeenValues
 from cabstand.plans import facts, star
 from cabstand.plans.warehouse import FILE_URI, load_warehouse, outstanding, publish_objects
 from cabstand.schemas import CORE_TRIP_SCHEMA, SOURCE_FILE
@@ -57,10 +58,13 @@ class StarFeed:
         A table that has taken the tag before is left alone, so a repeated batch doubles nothing and
         brings back nothing that was deleted since.
         """
+        screened, files = facts.screen(trips, *self.known_codes), None
         if not self.store.facts.has_load(tag):
-            star.merge_observed_dimensions(self.store, trips)
-        screened = facts.screen(trips, *self.known_codes)
-        files = screened.select(SOURCE_FILE).distinct().count()
+            # The number of files only plans the writes. Hashed, a null name counts as one too.
+            seen = SeenValues(trips, F.xxhash64(SOURCE_FILE))
+            star.merge_observed_dimensions(self.store, seen.rows)
+            if hashes := seen.get():
+                files = len(hashes)
         run_together(
             self.store.spark,
             lambda: self.store.quarantine.append(facts.rejected(screened), tag, files),
